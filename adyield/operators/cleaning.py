@@ -113,24 +113,34 @@ def classify(raw: DataFrame, tolerance: float = 0.02) -> DataFrame:
     )
     out = parsed.withColumn("reject_reason", reason)
     kept = F.col("reject_reason").isNull()
+    # _task holds spark_partition_id(), which is nondeterministic: filters that
+    # name it (see _is_kept) cannot be pushed below this projection, so they read
+    # the computed reject_reason instead of re-parsing every line in the scan.
     return out.withColumns(
         {
             "drift_flag": F.when(kept, drift_flag(tolerance, "v_")),
             "overflow": F.when(kept, overflow("v_")),
+            "_task": F.spark_partition_id(),
         }
     )
 
 
+def _is_kept(kept: bool = True) -> Column:
+    """Filter on the classification, evaluated after it (_task is never negative)."""
+    reason = F.col("reject_reason").isNull() if kept else F.col("reject_reason").isNotNull()
+    return reason & (F.col("_task") >= 0)
+
+
 def kept_lines(classified: DataFrame) -> DataFrame:
     """The typed kept lines of a classified frame, with drift_flag."""
-    return classified.filter(F.col("reject_reason").isNull()).select(
+    return classified.filter(_is_kept(True)).select(
         "file_id", *[F.col("v_" + c).alias(c) for c in TYPED_COLUMNS if c != "file_id"], "drift_flag"
     )
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """The rejected lines exactly as stored, with reject_reason."""
-    return classified.filter(F.col("reject_reason").isNotNull()).select(*RAW_COLUMNS, "reject_reason")
+    return classified.filter(_is_kept(False)).select(*RAW_COLUMNS, "reject_reason")
 
 
 def summary_aggs() -> list:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adyield.operators import cleaning, uploads
 from adyield.operators.audit import load_summary
-from adyield.session import broadcast_if_small
+from adyield.session import broadcast_if_small, spread
 from adyield.schema import LOAD_COLUMNS, RAW_COLUMNS
 from adyield.sources.snapshots import FactStore
 
@@ -57,12 +57,13 @@ def cleaning_summary_by_file(landing: DataFrame, raw: DataFrame) -> DataFrame:
 def _typed_for_load(classified: DataFrame, fail_on_overflow: bool) -> DataFrame:
     kept = cleaning.kept_lines(classified)
     if fail_on_overflow:
+        # The check rides on an output column, so it can never be pruned away.
         kept = kept.withColumn(
-            "drift_flag",
+            "event_date",
             F.when(
                 cleaning.overflow(),
                 F.raise_error(F.concat(F.lit("value overflows the fact schema in upload "), F.col("file_id").cast("string"))),
-            ).otherwise(F.col("drift_flag")),
+            ).otherwise(F.col("event_date")),
         )
     return cleaning.add_load_columns(cleaning.to_fact_types(kept))
 
@@ -79,6 +80,14 @@ class LoadResult:
 
 
 def _write(spark, store: FactStore, classified: DataFrame, name_hint: str | None, fail_on_overflow: bool) -> LoadResult:
+    classified = classified.persist()
+    try:
+        return _write_once(store, classified, name_hint, fail_on_overflow)
+    finally:
+        classified.unpersist()
+
+
+def _write_once(store: FactStore, classified: DataFrame, name_hint: str | None, fail_on_overflow: bool) -> LoadResult:
     seen = Observation("cleaning")
     observed = classified.observe(seen, *cleaning.summary_aggs())
     name = name_hint or None
@@ -109,23 +118,36 @@ def load_ads_file(spark: SparkSession, landing: DataFrame, raw: DataFrame, file_
         raise LoadError(f"upload {file_id} ({st['object_key']}) is not a CSV under raw/: ignored")
     if st["missing_columns"]:
         raise LoadError(f"upload {file_id} lacks columns {list(st['missing_columns'])}: failed_header")
-    lines = raw.filter(F.col("file_id") == F.lit(file_id)).select(*RAW_COLUMNS)
+    lines = spread(raw.filter(F.col("file_id") == F.lit(file_id)).select(*RAW_COLUMNS))
     return _write(spark, FactStore(spark, root), cleaning.classify(lines), snapshot, fail_on_overflow=True)
 
 
-def latest_loadable(landing: DataFrame, raw: DataFrame) -> DataFrame:
+def latest_of(outcomes: DataFrame) -> DataFrame:
     """Per object key, the 'loaded' upload with the latest uploaded_at (ties: larger file_id)."""
-    outcomes = uploads.upload_outcomes(landing, raw).filter(F.col("outcome") == "loaded")
+    loaded = outcomes.filter(F.col("outcome") == "loaded")
     w = Window.partitionBy("object_key").orderBy(F.col("uploaded_at").desc(), F.col("file_id").desc())
-    return outcomes.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    return loaded.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+
+
+def latest_loadable(landing: DataFrame, raw: DataFrame) -> DataFrame:
+    return latest_of(uploads.upload_outcomes(landing, raw))
 
 
 def load_ads_batch(spark: SparkSession, landing: DataFrame, raw: DataFrame, root: str) -> LoadResult:
     """Load every eligible upload in one snapshot: the latest loaded upload of each key.
 
-    Failed and ignored uploads contribute nothing (their outcomes come from
-    upload_outcomes); the old snapshot stays current until the new one commits.
+    The readable lines are classified once and kept for the run (persisted; a lost
+    block is recomputed from the deterministic plan).  Outcomes, the chosen uploads,
+    the snapshot and the quarantine all read that one classified frame.  Failed and
+    ignored uploads contribute nothing; the old snapshot stays current until the new
+    one commits.
     """
-    chosen = latest_loadable(landing, raw).select("file_id")
-    lines = raw.join(broadcast_if_small(chosen), "file_id", "left_semi")
-    return _write(spark, FactStore(spark, root), cleaning.classify(lines), None, fail_on_overflow=True)
+    status = uploads.header_status(landing)
+    classified = cleaning.classify(uploads.readable_lines(raw, landing)).persist()
+    try:
+        outcomes = uploads.outcomes_of(status, classified)
+        chosen = broadcast_if_small(latest_of(outcomes).select("file_id"))
+        lines = classified.join(chosen, "file_id", "left_semi")
+        return _write(spark, FactStore(spark, root), lines, None, fail_on_overflow=True)
+    finally:
+        classified.unpersist()

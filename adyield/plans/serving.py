@@ -76,15 +76,31 @@ class _Calendar:
         week_first = F.row_number().over(Window.partitionBy("platform", F.trunc("event_date", "week")).orderBy("event_date")) == 1
         per_day = per_day.withColumns({"days": F.lit(1), "week_firsts": week_first.cast("int")})
         self.channel_measures = ["spend", "revenue", "rows", "days", "week_firsts"]
-        self.channels = cut_lineage(_dense_running(per_day, ["platform"], self.d0, self.d1, self.channel_measures))
+        # Channels x calendar days: bounded by the calendar, not by fact rows.
+        self.channels = _dense_running(per_day, ["platform"], self.d0, self.d1, self.channel_measures)
         self.platforms = per_day.agg(F.collect_set("platform").alias("p")).scalar()
         self.fact = fact
 
-    def segments(self) -> DataFrame:
+    def segments_at(self, days: Column) -> DataFrame:
+        """Per segment, running spend, revenue and row counts at each of `days` (an array).
+
+        Each segment-day row carries its running total until the segment's next day
+        with data; it is emitted once for every requested day in that interval.  A
+        segment appears at a day only from its first day with data on; lookups
+        before that find nothing and count as zero.
+        """
         seg_day = segment_days(self.fact).select(
             *SEGMENT, "event_date", F.col("ad_spend").alias("spend"), "revenue", F.lit(1).alias("rows")
         )
-        return cut_lineage(_dense_running(seg_day, SEGMENT, self.d0, self.d1, ["spend", "revenue", "rows"]))
+        w = Window.partitionBy(*SEGMENT).orderBy("event_date")
+        upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        running = seg_day.select(
+            *SEGMENT, "event_date",
+            *[F.sum(m).over(upto).alias(m) for m in ("spend", "revenue", "rows")],
+            F.coalesce(F.date_sub(F.lead("event_date").over(w), 1), self.d1).alias("_until"),
+        )
+        hits = F.filter(F.col("_days"), lambda d: (d >= F.col("event_date")) & (d <= F.col("_until")))
+        return running.withColumn("_days", days).select(*SEGMENT, F.explode(hits).alias("day"), "spend", "revenue", "rows")
 
 
 def _clamped(scopes: DataFrame, cal: _Calendar) -> DataFrame:
@@ -121,33 +137,40 @@ def channel_figures(scopes: DataFrame, cal: _Calendar) -> DataFrame:
 
 
 def segment_figures(scopes: DataFrame, cal: _Calendar) -> DataFrame:
-    """Per scope: segments with rows and the size of the loose underperformer cut."""
-    running = cal.segments()
+    """Per scope: segments with rows and the size of the loose underperformer cut.
+
+    Running totals are looked up only at the scopes' boundary days (at most two per
+    scope, and never more than the calendar's days), so the lookup table has one row
+    per segment and boundary day in use.
+    """
+    bounds = _channel_pairs(scopes, cal)
+    days = bounds.select(F.explode(F.array("_lo", "_hi")).alias("d")).agg(F.array_sort(F.collect_set("d")).alias("q")).scalar()
+    running = cal.segments_at(days)
     segs = broadcast_if_small(running.select(*SEGMENT).distinct())
-    pairs = _channel_pairs(scopes, cal).join(segs, "platform")
-    pairs = _lookup(pairs, running, SEGMENT, F.col("_hi"), "hi", ["spend", "revenue", "rows"])
-    pairs = _lookup(pairs, running, SEGMENT, F.col("_lo"), "lo", ["spend", "revenue", "rows"])
+    pairs = bounds.join(segs, "platform")
+    m = ["spend", "revenue", "rows"]
+    pairs = _lookup(pairs, running, SEGMENT, F.col("_hi"), "hi", m)
+    pairs = _lookup(pairs, running, SEGMENT, F.col("_lo"), "lo", m)
     present = pairs.filter(F.col("rows_hi") - F.col("rows_lo") > 0).select(
         *SCOPE_KEY,
         (F.col("spend_hi") - F.col("spend_lo")).cast(SPEND_SUM).alias("total_spend"),
         (F.col("revenue_hi") - F.col("revenue_lo")).cast(REVENUE_SUM).alias("total_revenue"),
     )
-    present = cut_lineage(present.withColumn("roas", rounded_ratio(F.col("total_revenue"), F.col("total_spend"), 4)))
+    present = present.withColumn("roas", rounded_ratio(F.col("total_revenue"), F.col("total_spend"), 4))
     thresholds = present.groupBy(*SCOPE_KEY).agg(
         F.count("*").cast("bigint").alias("segments"),
         percentile_units(F.col("total_spend"), 2, 0.5).alias("_ms"),
         percentile_units(F.col("roas"), 4, 0.5).alias("_mr"),
     )
     loose = (F.col("total_spend") >= F.col("_ms")) & (F.col("roas") < F.col("_mr"))
-    counted = present.join(thresholds, SCOPE_KEY).groupBy(*SCOPE_KEY).agg(
+    return present.join(thresholds, SCOPE_KEY).groupBy(*SCOPE_KEY).agg(
         F.max("segments").alias("segments"), F.count_if(loose).cast("bigint").alias("loose")
     )
-    return counted
 
 
 def serve_report_requests(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """Per request: route, status and the number of rows its report returns under its scope."""
-    resolved = cut_lineage(resolve_requests(requests))
+    resolved = resolve_requests(requests)
     ok = resolved.filter(F.col("status") == 200)
     cal = _Calendar(fact)
     scopes = ok.select(*SCOPE_KEY).distinct()

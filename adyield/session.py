@@ -63,3 +63,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """df spread over at least the default parallelism before CPU-heavy row work.
+
+    Large inputs already arrive in many splits and pass through unchanged; only an
+    input with fewer partitions than task slots (one small file) is redistributed.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
