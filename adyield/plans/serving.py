@@ -64,25 +64,33 @@ def _lookup(pairs: DataFrame, running: DataFrame, keys: list, day: Column, tag:
 
 
 class _Calendar:
-    """Per-channel and per-segment running totals of one fact table."""
+    """Per-channel and per-segment running totals of one fact table.
+
+    The calendar bounds and the channel names are read once (two dates and a
+    list bounded by the number of channels) and used as literals, so the many
+    plans built on them do not each re-run a subquery.
+    """
 
     def __init__(self, fact: DataFrame):
-        bounds = fact.agg(F.min("event_date").alias("d0"), F.max("event_date").alias("d1"))
-        b = bounds.select(F.struct("d0", "d1")).scalar()
-        self.d0, self.d1 = b.getField("d0"), b.getField("d1")
         per_day = fact.groupBy("platform", "event_date").agg(
             F.sum("ad_spend").alias("spend"), F.sum("revenue").alias("revenue"), F.count("*").alias("rows")
         )
+        info = per_day.agg(
+            F.min("event_date").alias("d0"), F.max("event_date").alias("d1"), F.collect_set("platform").alias("p")
+        ).first()
+        self.empty = info["d0"] is None
+        self.d0 = F.lit(info["d0"] or DEFAULT_START)
+        self.d1 = F.lit(info["d1"] or DEFAULT_START)
+        self.platforms = F.array(*[F.lit(p) for p in sorted(info["p"] or [])]).cast("array<string>")
         week_first = F.row_number().over(Window.partitionBy("platform", F.trunc("event_date", "week")).orderBy("event_date")) == 1
         per_day = per_day.withColumns({"days": F.lit(1), "week_firsts": week_first.cast("int")})
         self.channel_measures = ["spend", "revenue", "rows", "days", "week_firsts"]
         # Channels x calendar days: bounded by the calendar, not by fact rows.
         self.channels = _dense_running(per_day, ["platform"], self.d0, self.d1, self.channel_measures)
-        self.platforms = per_day.agg(F.collect_set("platform").alias("p")).scalar()
         self.fact = fact
 
-    def segments_at(self, days: Column) -> DataFrame:
-        """Per segment, running spend, revenue and row counts at each of `days` (an array).
+    def segments_at(self, days: list) -> DataFrame:
+        """Per segment, running spend, revenue and row counts at each of `days`.
 
         Each segment-day row carries its running total until the segment's next day
         with data; it is emitted once for every requested day in that interval.  A
@@ -99,8 +107,9 @@ class _Calendar:
             *[F.sum(m).over(upto).alias(m) for m in ("spend", "revenue", "rows")],
             F.coalesce(F.date_sub(F.lead("event_date").over(w), 1), self.d1).alias("_until"),
         )
-        hits = F.filter(F.col("_days"), lambda d: (d >= F.col("event_date")) & (d <= F.col("_until")))
-        return running.withColumn("_days", days).select(*SEGMENT, F.explode(hits).alias("day"), "spend", "revenue", "rows")
+        wanted = F.array(*[F.lit(d) for d in days]).cast("array<date>")
+        hits = F.filter(wanted, lambda d: (d >= F.col("event_date")) & (d <= F.col("_until")))
+        return running.select(*SEGMENT, F.explode(hits).alias("day"), "spend", "revenue", "rows")
 
 
 def _clamped(scopes: DataFrame, cal: _Calendar) -> DataFrame:
@@ -120,7 +129,7 @@ def _channel_pairs(scopes: DataFrame, cal: _Calendar) -> DataFrame:
 def channel_figures(scopes: DataFrame, cal: _Calendar) -> DataFrame:
     """Per scope: channels, channel-days and channel-weeks with rows, and spend and revenue."""
     m = cal.channel_measures
-    running = broadcast_if_small(cal.channels)
+    running = cal.channels
     pairs = _channel_pairs(scopes, cal)
     pairs = _lookup(pairs, running, ["platform"], F.col("_hi"), "hi", m)
     pairs = _lookup(pairs, running, ["platform"], F.col("_lo"), "lo", m)
@@ -144,9 +153,10 @@ def segment_figures(scopes: DataFrame, cal: _Calendar) -> DataFrame:
     per segment and boundary day in use.
     """
     bounds = _channel_pairs(scopes, cal)
-    days = bounds.select(F.explode(F.array("_lo", "_hi")).alias("d")).agg(F.array_sort(F.collect_set("d")).alias("q")).scalar()
-    running = cal.segments_at(days)
-    segs = broadcast_if_small(running.select(*SEGMENT).distinct())
+    # The distinct boundary days in use: at most two per calendar day.
+    days = [r["d"] for r in bounds.select(F.explode(F.array("_lo", "_hi")).alias("d")).distinct().collect()]
+    running = cal.segments_at(sorted(days))
+    segs = running.select(*SEGMENT).distinct()
     pairs = bounds.join(segs, "platform")
     m = ["spend", "revenue", "rows"]
     pairs = _lookup(pairs, running, SEGMENT, F.col("_hi"), "hi", m)
