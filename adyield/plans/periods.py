@@ -47,8 +47,8 @@ def underperformers_per_period(fact: DataFrame, presets: DataFrame) -> DataFrame
         percentile_units(F.col("roas"), 4, 0.5).alias("median_roas"),
         percentile_units(F.col("roas"), 4, 0.25).alias("p25_roas"),
     )
-    # One thresholds row per preset: bounded by the preset table.
-    flagged = segs.join(broadcast_if_small(thresholds, 100_000), "preset_id")
+    # One thresholds row per preset; adaptive execution broadcasts it once measured.
+    flagged = segs.join(thresholds, "preset_id")
     spend_ok = F.col("total_spend") >= F.col("median_spend")
     loose = spend_ok & (F.col("roas") < F.col("median_roas"))
     strict = spend_ok & (F.col("roas") < F.col("p25_roas"))

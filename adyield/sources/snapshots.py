@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.schema import FACT_COLUMNS
+from adyield.schema import FACT_COLUMNS, FACT_SCHEMA
 
 
 class SnapshotError(RuntimeError):
@@ -98,10 +98,13 @@ class FactStore:
         after a failure cannot leave duplicate files behind.  Names already
         committed must not be passed again.
         """
-        counts = {r["snapshot"]: int(r["n"]) for r in df.groupBy("snapshot").count().withColumnRenamed("count", "n").collect()}
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(self.snapshots_dir)
+        counts = {}
         for name in names:
-            self.commit(name, counts.get(name, 0))
+            path = self.snapshot_path(name)
+            # Row counts come from the Parquet footers of the folder just written.
+            counts[name] = self.spark.read.parquet(path).count() if self._fs.exists(self._Path(path)) else 0
+            self.commit(name, counts[name])
         return counts
 
     def read_current(self) -> DataFrame:
@@ -109,7 +112,11 @@ class FactStore:
         cur = self.current()
         if cur is None:
             raise SnapshotError(f"no committed snapshot under {self.root}")
-        return self.spark.read.parquet(self.snapshot_path(cur[0]))
+        path = self.snapshot_path(cur[0])
+        if cur[1] == 0 and not self._fs.exists(self._Path(path)):
+            # A load whose upload kept no lines commits an empty table.
+            return self.spark.createDataFrame([], FACT_SCHEMA)
+        return self.spark.read.parquet(path)
 
 
 def replace_table(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
