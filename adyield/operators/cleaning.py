@@ -143,6 +143,12 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(_is_kept(False)).select(*RAW_COLUMNS, "reject_reason")
 
 
+def clean(raw: DataFrame, tolerance: float = 0.02) -> tuple[DataFrame, DataFrame]:
+    """(kept typed lines with drift_flag, rejected lines with reject_reason) from one classification."""
+    classified = classify(raw, tolerance)
+    return kept_lines(classified), rejected_lines(classified)
+
+
 def summary_aggs() -> list:
     return [
         F.count("*").cast("bigint").alias("seen"),

@@ -69,3 +69,8 @@ def route(name: str) -> Route:
 def run_report(fact: DataFrame, name: str, scope: Scope | None = None) -> DataFrame:
     """Run the named report under scope."""
     return route(name).build(fact, scope or Scope())
+
+
+def order_report(report: DataFrame, name: str) -> DataFrame:
+    """A report in its route's order: the sort key encodes nulls-first/last and descending keys."""
+    return report.orderBy(route(name).sort_key())

@@ -119,6 +119,17 @@ class FactStore:
         return self.spark.read.parquet(path)
 
 
+def create_table(spark: SparkSession, root: str, replace: bool = False) -> FactStore:
+    """Create the fact table at root as an empty snapshot if it has none (or always, with replace).
+
+    Replacing commits a new empty snapshot; earlier snapshots stay on storage.
+    """
+    store = FactStore(spark, root)
+    if replace or store.current() is None:
+        store.write(spark.createDataFrame([], FACT_SCHEMA))
+    return store
+
+
 def replace_table(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     """Replace the fact table at root with rows as a new full snapshot; one row: rows_written."""
     _, n = FactStore(spark, root).write(rows.select(*[c for c in FACT_COLUMNS if c in rows.columns]))

@@ -90,3 +90,8 @@ def test_canonicalize_columns_reports_missing_and_extra(spark):
     assert [(r.file_id, r.header_ok, list(r.missing_columns), list(r.extra_columns)) for r in rows] == [
         (1, False, ["CTR", "date"], ["notes"])
     ]
+
+
+def test_clean_splits_one_classification(spark):
+    kept, rejected = cleaning.clean(case_lines(spark))
+    assert kept.count() + rejected.count() == len(CASES)

@@ -158,3 +158,21 @@ def test_quarantine_stream_appends_each_upload_once(spark, scratch):
     run()
     got = sorted((r.file_id, r.reject_reason) for r in arrivals.read_quarantine(spark, table).collect())
     assert got == [(1, "incomplete"), (2, "negative")]
+
+
+def test_create_table_starts_empty_and_keeps_existing(spark, scratch):
+    root = os.path.join(scratch, "table")
+    snapshots.create_table(spark, root)
+    assert snapshots.read_current_snapshot(spark, root).count() == 0
+    snapshots.replace_table(spark, fact_rows(spark, EDGE_ROWS), root)
+    snapshots.create_table(spark, root)
+    assert snapshots.read_current_snapshot(spark, root).count() == 8
+    snapshots.create_table(spark, root, replace=True)
+    assert snapshots.read_current_snapshot(spark, root).count() == 0
+
+
+def test_order_report_matches_route_order(spark):
+    fact = fact_rows(spark, EDGE_ROWS)
+    shuffled = routes.run_report(fact, "roas-by-campaign").repartition(3)
+    ordered = routes.order_report(shuffled, "roas-by-campaign").collect()
+    assert ordered == routes.run_report(fact, "roas-by-campaign").collect()
