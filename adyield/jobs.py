@@ -177,6 +177,14 @@ def fact_ratio_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.fact_ratio_drift(_fact(spark, data_dir))
 
 
+def missing_channel_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.missing_channel_days(_fact(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.late_arrivals(_fact(spark, data_dir))
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.load_summary(_fact(spark, data_dir))
 

@@ -100,3 +100,35 @@ def load_summary(fact: DataFrame) -> DataFrame:
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
     )
+
+
+def missing_channel_days(fact: DataFrame) -> DataFrame:
+    """Per channel, the calendar days between its first and last day that have no rows.
+
+    Rolling and weekly reports skip such days rather than counting them as zero;
+    this lists them.  The calendar per channel is bounded by its date range, and the
+    days present come from a per-channel daily aggregate.
+    """
+    present = fact.groupBy("platform", "event_date").agg(F.count("*").alias("_n"))
+    spans = present.groupBy("platform").agg(F.min("event_date").alias("_a"), F.max("event_date").alias("_b"))
+    calendar = spans.select("platform", F.explode(F.sequence("_a", "_b")).alias("event_date"))
+    return calendar.join(present, ["platform", "event_date"], "left_anti").orderBy("platform", "event_date")
+
+
+def late_arrivals(fact: DataFrame, days: int = 7) -> DataFrame:
+    """Per channel and event month: rows, rows loaded more than `days` days after their event, and their share.
+
+    A late row changes reports that were already produced for its month; the share
+    shows how much a month's figures may still move.  Load days are taken in UTC.
+    """
+    load_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / F.lit(86400)).cast("int"))
+    late = F.datediff(load_day, F.col("event_date")) > F.lit(days)
+    per = fact.groupBy("platform", F.trunc("event_date", "month").alias("event_month")).agg(
+        F.count("*").cast("bigint").alias("rows"),
+        F.count_if(late).cast("bigint").alias("late_rows"),
+    )
+    from adyield.functions.exact import rounded_ratio
+
+    return per.withColumn(
+        "late_pct", rounded_ratio(F.col("late_rows") * F.lit(100), F.col("rows"), 2, scale=0)
+    ).orderBy("platform", "event_month")
