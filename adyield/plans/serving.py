@@ -21,7 +21,7 @@ from adyield.operators.scope import DEFAULT_END, DEFAULT_START, Scope
 from adyield.plans.dashboard import segment_days
 from adyield.plans.routes import SERVED, route
 from adyield.schema import REVENUE_SUM, SEGMENT, SPEND_SUM
-from adyield.session import cut_lineage
+from adyield.session import broadcast_if_small, cut_lineage
 from adyield.sources.exports import export_report_json
 
 SCOPE_KEY = ["_s", "_e", "_all", "_ch"]
@@ -107,9 +107,12 @@ class _Calendar:
             *[F.sum(m).over(upto).alias(m) for m in ("spend", "revenue", "rows")],
             F.coalesce(F.date_sub(F.lead("event_date").over(w), 1), self.d1).alias("_until"),
         )
-        wanted = F.array(*[F.lit(d) for d in days]).cast("array<date>")
-        hits = F.filter(wanted, lambda d: (d >= F.col("event_date")) & (d <= F.col("_until")))
-        return running.select(*SEGMENT, F.explode(hits).alias("day"), "spend", "revenue", "rows")
+        # Walk each row's validity interval and keep the requested days (a hashed
+        # set membership test); the intervals of one segment tile its calendar.
+        spans = running.select(
+            *SEGMENT, F.explode(F.sequence("event_date", "_until")).alias("day"), "spend", "revenue", "rows"
+        )
+        return spans.filter(F.col("day").isin(list(days)))
 
 
 def _clamped(scopes: DataFrame, cal: _Calendar) -> DataFrame:
@@ -148,25 +151,33 @@ def channel_figures(scopes: DataFrame, cal: _Calendar) -> DataFrame:
 def segment_figures(scopes: DataFrame, cal: _Calendar) -> DataFrame:
     """Per scope: segments with rows and the size of the loose underperformer cut.
 
-    Running totals are looked up only at the scopes' boundary days (at most two per
-    scope, and never more than the calendar's days), so the lookup table has one row
-    per segment and boundary day in use.
+    Each scope marks its two boundary days per channel, +1 at its last day and -1 at
+    the day before its first.  Joining the marks (one row per scope, channel and
+    boundary; size-checked before broadcasting) to the segments' running totals on
+    (channel, day) and summing sign x total per (scope, segment) gives each present
+    segment's totals in the scope; segments without rows in it sum to zero rows.
     """
     bounds = _channel_pairs(scopes, cal)
-    # The distinct boundary days in use: at most two per calendar day.
-    days = [r["d"] for r in bounds.select(F.explode(F.array("_lo", "_hi")).alias("d")).distinct().collect()]
+    marks = bounds.select(
+        *SCOPE_KEY, "platform",
+        F.explode(F.array(
+            F.struct(F.col("_hi").alias("day"), F.lit(1).alias("sign")),
+            F.struct(F.col("_lo").alias("day"), F.lit(-1).alias("sign")),
+        )).alias("m"),
+    ).select(*SCOPE_KEY, "platform", "m.day", "m.sign")
+    # The distinct boundary days in use: at most one per calendar day.
+    days = [r["day"] for r in marks.select("day").distinct().collect()]
     running = cal.segments_at(sorted(days))
-    segs = running.select(*SEGMENT).distinct()
-    pairs = bounds.join(segs, "platform")
-    m = ["spend", "revenue", "rows"]
-    pairs = _lookup(pairs, running, SEGMENT, F.col("_hi"), "hi", m)
-    pairs = _lookup(pairs, running, SEGMENT, F.col("_lo"), "lo", m)
-    present = pairs.filter(F.col("rows_hi") - F.col("rows_lo") > 0).select(
-        *SCOPE_KEY,
-        (F.col("spend_hi") - F.col("spend_lo")).cast(SPEND_SUM).alias("total_spend"),
-        (F.col("revenue_hi") - F.col("revenue_lo")).cast(REVENUE_SUM).alias("total_revenue"),
+    hits = running.join(broadcast_if_small(marks), ["platform", "day"])
+    signed = lambda c: F.sum(F.col("sign") * F.col(c))
+    per = hits.groupBy(*SCOPE_KEY, *SEGMENT).agg(
+        signed("rows").alias("rows"),
+        signed("spend").cast(SPEND_SUM).alias("total_spend"),
+        signed("revenue").cast(REVENUE_SUM).alias("total_revenue"),
+    )
+    present = per.filter(F.col("rows") > 0).withColumn(
+        "roas", rounded_ratio(F.col("total_revenue"), F.col("total_spend"), 4)
     )
-    present = present.withColumn("roas", rounded_ratio(F.col("total_revenue"), F.col("total_spend"), 4))
     thresholds = present.groupBy(*SCOPE_KEY).agg(
         F.count("*").cast("bigint").alias("segments"),
         percentile_units(F.col("total_spend"), 2, 0.5).alias("_ms"),
