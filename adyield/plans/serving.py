@@ -1,13 +1,13 @@
 """Answering logged report requests, and materialising report bundles.
 
 Requests are answered set-wise, never one Spark job per request.  Requests are
-reduced to their distinct scopes, and each scope's figures come from prefix sums:
-per channel and per segment, running totals over a dense day calendar (channels x
-days and segments x days rows, bounded by the calendar rather than by fact rows).
-A scope's total is then the difference of two equi-join lookups, at its last day
-and at the day before its first.  Only the segment-level routes (campaigns and the
-underperformer cut) pair scopes with segments, and only with the segments of the
-scope's channel; those pairs are exactly what a per-scope percentile needs.
+reduced to their distinct scopes, and each scope's figures come from running
+totals: per channel over a dense day calendar (channels x days, bounded by the
+calendar), and per segment at the scopes' boundary days only.  A scope's total is
+its running total at its last day minus the one at the day before its first: for
+channels two equi-join lookups, for segments one join of the scopes' boundary marks
+(+1 / -1 per channel and boundary) followed by a signed sum per (scope, segment).
+Per-scope percentiles then run over the segments present in each scope.
 """
 
 from __future__ import annotations
