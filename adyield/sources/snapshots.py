@@ -60,7 +60,8 @@ class FactStore:
         return name, int(rows)
 
     def has_snapshot(self, name: str) -> bool:
-        return any(c.split("~")[1] == name for c in self.commits())
+        """True when a snapshot called name, or an attempt of it (name-a<attempt>), is committed."""
+        return any(c.split("~")[1] == name or c.split("~")[1].startswith(name + "-a") for c in self.commits())
 
     def write(self, df: DataFrame, name: str | None = None) -> tuple[str, int]:
         """Write df as a new snapshot and make it current; returns (name, rows written).
@@ -94,11 +95,10 @@ class FactStore:
     def write_many(self, df: DataFrame, names: list[str]) -> dict[str, int]:
         """Write several snapshots in one job, keyed by df's 'snapshot' column, then commit them in order.
 
-        The write replaces only the snapshot folders it produces, so rerunning it
-        after a failure cannot leave duplicate files behind.  Names already
-        committed must not be passed again.
+        Names must be new (for example carry an attempt id): the write only adds
+        folders, and a folder left by a failed attempt is never committed or read.
         """
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(self.snapshots_dir)
+        df.write.mode("append").partitionBy("snapshot").parquet(self.snapshots_dir)
         counts = {}
         for name in names:
             path = self.snapshot_path(name)
