@@ -85,16 +85,19 @@ def preset_bounds(presets: DataFrame, preset_key: str, year: int) -> DataFrame:
     )
 
 
-def filter_period(fact: DataFrame, presets: DataFrame, preset_key: str, year: int = 2024) -> DataFrame:
-    """Fact rows inside a named period ('full_year' or 'q1'..'q4' of a year).
+def period_scope(presets: DataFrame, preset_key: str, year: int) -> Scope:
+    """The Scope of one named period; an unknown (or ambiguous) preset fails.
 
-    The bounds come from the presets table as a scalar subquery, so the range is a
-    plain filter on the scan; an unknown preset fails the job.
+    The preset table is read for that one row, so the period becomes literal dates
+    that Catalyst pushes into the fact scan (and uses for partition pruning).
     """
-    bounds = preset_bounds(presets, preset_key, year)
-    picked = bounds.select(
-        F.when(F.count("*") == 1, F.struct(F.min("start_date").alias("s"), F.min("end_date").alias("e")))
-        .otherwise(F.raise_error(F.lit(f"unknown period preset {preset_key!r} for {year}")))
-        .alias("b")
-    ).scalar()
-    return fact.filter(F.col("event_date").between(picked.getField("s"), picked.getField("e")))
+    rows = preset_bounds(presets, preset_key, year).limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"unknown period preset {preset_key!r} for {year}")
+    return Scope(rows[0]["start_date"], rows[0]["end_date"])
+
+
+def filter_period(fact: DataFrame, presets: DataFrame, preset_key: str, year: int = 2024) -> DataFrame:
+    """Fact rows inside a named period ('full_year' or 'q1'..'q4' of a year), unchanged."""
+    s = period_scope(presets, preset_key, year)
+    return filter_dates(fact, s.start, s.end)

@@ -76,6 +76,10 @@ class FactStore:
         if self._fs.exists(self._Path(target)):
             raise SnapshotError(f"snapshot folder already exists: {target}")
         seen = Observation(f"rows_{name}")
+        if "event_date" in df.columns:
+            # Sorting each file by date keeps row-group statistics narrow, so date
+            # scopes skip row groups on read; it adds no shuffle.
+            df = df.sortWithinPartitions("event_date")
         try:
             df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
         except Exception:
