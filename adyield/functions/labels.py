@@ -6,11 +6,11 @@ FORMAT_NUMBER, which would otherwise round half to even.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adyield.functions.exact import rounded_ratio
+
 DASH = "—"  # shown for a missing ratio or change
 DOT = " · "  # separates the parts of a segment label
 
@@ -25,9 +25,10 @@ def compact_money(c: Column) -> Column:
     v = c.cast("decimal(38,2)")
     big = F.abs(v) >= F.lit(1_000_000)
     mid = F.abs(v) >= F.lit(1_000)
+    # Exact quotients rounded once: decimal division would round to 6 places first.
     text = (
-        F.when(big, F.concat(_fixed(v / F.lit(Decimal(1_000_000)), 1), F.lit("M")))
-        .when(mid, F.concat(_fixed(v / F.lit(Decimal(1_000)), 1), F.lit("K")))
+        F.when(big, F.concat(rounded_ratio(v, F.lit(1_000_000), 1).cast("string"), F.lit("M")))
+        .when(mid, F.concat(rounded_ratio(v, F.lit(1_000), 1).cast("string"), F.lit("K")))
         .otherwise(_fixed(v, 0))
     )
     return F.when(v.isNull(), F.lit(DASH)).otherwise(F.concat(F.lit("$"), text))
