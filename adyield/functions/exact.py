@@ -25,11 +25,11 @@ def rounded_ratio(num: Column, den: Column, places: int, scale: int = 2) -> Colu
     """
     n = units(num, scale)
     d = units(den, scale)
-    q = F.call_function(
-        "div",
-        F.abs(n) * F.lit(2 * 10**places) + F.abs(d),
-        F.abs(d) * F.lit(2),
-    ).cast("decimal(38,0)")
+    a = F.abs(n) * F.lit(2 * 10**places) + F.abs(d)
+    b = F.abs(d) * F.lit(2)
+    # floor(a / b) in decimals: a - a % b is a multiple of b, so the division is
+    # exact and no 64-bit intermediate can overflow.
+    q = ((a - a % b) / b).cast("decimal(38,0)")
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     value = (signed * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(18,{places})")
     return F.when(d == 0, F.lit(None).cast(f"decimal(18,{places})")).otherwise(value)
