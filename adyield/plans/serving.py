@@ -22,7 +22,7 @@ from adyield.plans.dashboard import segment_days
 from adyield.plans.routes import SERVED, route
 from adyield.schema import REVENUE_SUM, SEGMENT, SPEND_SUM
 from adyield.session import broadcast_if_small, cut_lineage
-from adyield.sources.exports import export_report_json
+from adyield.sources.exports import write_report
 
 SCOPE_KEY = ["_s", "_e", "_all", "_ch"]
 
@@ -233,17 +233,18 @@ BUNDLE_ROUTES = SERVED
 
 
 def export_report_bundle(spark: SparkSession, fact: DataFrame, scope: Scope, out_dir: str) -> DataFrame:
-    """Write the five served reports for one scope as envelopes; one row per route with its count.
+    """Write the five served reports for one scope as envelope folders; one row per route with its count.
 
     The scope is applied once and rolled up to (segment, day) sums, checkpointed,
-    and every report reads that shared input.
+    and every report reads that shared input.  Each envelope is a manifest plus
+    its rows as JSON lines in report order, so no report is gathered into one task.
     """
     shared = cut_lineage(segment_days(fact, scope))
     counts = []
     for i, name in enumerate(BUNDLE_ROUTES):
         r = route(name)
-        env = export_report_json(spark, r.build(shared, None), name, scope, r.sort_key(), f"{out_dir}/{i}-{r.name}")
-        counts.append(env.select("route", "count"))
+        manifest = write_report(spark, r.build(shared, None), name, scope, r.sort_key(), f"{out_dir}/{i}-{r.name}")
+        counts.append(manifest.select("route", "count"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

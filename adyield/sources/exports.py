@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,10 +56,36 @@ def envelope(report: DataFrame, route: str, scope: Scope, sort_key: Column) -> D
     )
 
 
+MANIFEST_SCHEMA = "route string, start_date string, end_date string, channel string, count bigint"
+
+
+def write_report(spark: SparkSession, report: DataFrame, route: str, scope: Scope, sort_key: Column, path: str) -> DataFrame:
+    """Write a report as an envelope folder; return its manifest read back.
+
+    path/results holds the rows as JSON lines in report order (a distributed,
+    range-partitioned write; part files sort in row order) and path/manifest one
+    row with the route, applied bounds, channel and row count, counted on the same
+    pass as the write.
+    """
+    seen = Observation(f"report_{abs(hash(path))}")
+    ordered = report.orderBy(sort_key).observe(seen, F.count(F.lit(1)).alias("n"))
+    ordered.write.mode("errorifexists").options(**_JSON).json(f"{path}/results")
+    n = int(seen.get["n"])
+    manifest = spark.createDataFrame(
+        [(route, scope.start.isoformat(), scope.end.isoformat(), scope.channel, n)], MANIFEST_SCHEMA
+    )
+    manifest.coalesce(1).write.mode("errorifexists").json(f"{path}/manifest")
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{path}/manifest")
+
+
 def export_report_json(spark: SparkSession, report: DataFrame, route: str, scope: Scope, sort_key: Column, path: str) -> DataFrame:
-    """Write a report envelope (path/envelope) and its rows (path/results); return the envelope."""
-    report.write.mode("errorifexists").options(**_JSON).json(f"{path}/results")
+    """Write a report envelope folder and its single-document form (path/envelope); return the envelope.
+
+    The single document holds every row of the report in one value, so it is
+    built in one task; write_report alone is the form for very large reports.
+    """
+    write_report(spark, report, route, scope, sort_key, path)
     env = envelope(report, route, scope, sort_key)
     env.coalesce(1).write.mode("errorifexists").options(**_JSON).json(f"{path}/envelope")
-    schema = "route string, start_date string, end_date string, channel string, count bigint, results string"
+    schema = MANIFEST_SCHEMA + ", results string"
     return spark.read.schema(schema).json(f"{path}/envelope")
