@@ -165,6 +165,10 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.dataset_profile(_fact(spark, data_dir))
 
 
+def dataset_profile_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.dataset_profile_by_channel(_fact(spark, data_dir))
+
+
 def repeated_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.repeated_observation_keys(_fact(spark, data_dir))
 

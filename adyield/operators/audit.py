@@ -41,6 +41,24 @@ def dataset_profile(fact: DataFrame) -> DataFrame:
     )
 
 
+def dataset_profile_by_channel(fact: DataFrame) -> DataFrame:
+    """dataset_profile per channel: which channel's rows carry the repeated keys and copies."""
+    distinct_rows = fact.groupBy(*COPY_COLUMNS).agg(F.count("*").alias("n"))
+    per_key = distinct_rows.groupBy(*OBSERVATION_KEY).agg(
+        F.sum("n").alias("rows"), F.count("*").alias("distinct_rows")
+    )
+    return per_key.groupBy("platform").agg(
+        F.sum("rows").cast("bigint").alias("row_count"),
+        F.min("event_date").alias("first_date"),
+        F.max("event_date").alias("last_date"),
+        F.count_distinct("event_date").alias("days_with_data"),
+        F.count_distinct("campaign_type", "industry", "country").alias("segments"),
+        F.count_if(F.col("rows") > 1).cast("bigint").alias("repeated_keys"),
+        F.coalesce(F.sum(F.when(F.col("rows") > 1, F.col("rows"))), F.lit(0)).cast("bigint").alias("rows_in_repeated_keys"),
+        F.sum(F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_duplicates"),
+    ).orderBy("platform")
+
+
 def repeated_observation_keys(fact: DataFrame) -> DataFrame:
     """(event_date, segment) keys held by two or more rows, with rows, versions and sums."""
     versions = fact.groupBy(*VERSION_COLUMNS).agg(
