@@ -259,6 +259,10 @@ def cleaning_summary_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.cleaning_summary_by_file(_landing(spark, data_dir), _raw(spark, data_dir))
 
 
+def upload_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.upload_freshness(_landing(spark, data_dir), _raw(spark, data_dir))
+
+
 # Loads and snapshots.
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.replace_table(spark, _fact(spark, data_dir), work_dir(spark, "fact-table"))

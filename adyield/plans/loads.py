@@ -151,3 +151,25 @@ def load_ads_batch(spark: SparkSession, landing: DataFrame, raw: DataFrame, root
         return _write(spark, FactStore(spark, root), lines, None, fail_on_overflow=True)
     finally:
         classified.unpersist()
+
+
+def upload_freshness(landing: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per object key: its latest upload, that upload's outcome and the days its kept lines cover.
+
+    Shows which exports are stale or failing.  The readable lines are classified
+    once; outcomes and the per-upload date ranges are both aggregates of that pass.
+    """
+    status = uploads.header_status(landing)
+    classified = cleaning.classify(uploads.readable_lines(raw, landing))
+    outcomes = uploads.outcomes_of(status, classified)
+    w = Window.partitionBy("object_key").orderBy(F.col("uploaded_at").desc(), F.col("file_id").desc())
+    latest = outcomes.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    covered = cleaning.kept_lines(classified).groupBy("file_id").agg(
+        F.min("event_date").alias("first_date"),
+        F.max("event_date").alias("last_date"),
+        F.count_distinct("event_date").alias("days_covered"),
+    )
+    return latest.join(covered, "file_id", "left").select(
+        "object_key", F.col("file_id").alias("latest_file_id"), "uploaded_at", "outcome",
+        "first_date", "last_date", F.coalesce("days_covered", F.lit(0)).cast("bigint").alias("days_covered"),
+    ).orderBy("object_key")
