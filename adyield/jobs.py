@@ -87,6 +87,10 @@ def rolling_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rolling_roas(_fact(spark, data_dir))
 
 
+def rolling_roas_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rolling_roas_by_segment(_fact(spark, data_dir))
+
+
 def weekly_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_channel(_fact(spark, data_dir)).orderBy("platform", "week_start")
 

@@ -90,6 +90,21 @@ def rolling_roas(fact: DataFrame, scope: Scope | None = None, days: int = 7) ->
     return out.orderBy("platform", "event_date")
 
 
+def rolling_roas_by_segment(fact: DataFrame, scope: Scope | None = None, days: int = 7) -> DataFrame:
+    """Trailing `days`-calendar-day blended ROAS per campaign segment, per day with data.
+
+    Runs on (segment, day) sums, so a window partition is one segment's calendar:
+    bounded by the number of days however many rows the segment has.
+    """
+    daily = totals(apply_scope(fact, scope), SEGMENT + ["event_date"], conversions=False)
+    w = Window.partitionBy(*SEGMENT).orderBy(F.unix_date("event_date")).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        *SEGMENT, "event_date",
+        F.col("total_spend").alias("daily_spend"), F.col("total_revenue").alias("daily_revenue"),
+        rounded_ratio(F.sum("total_revenue").over(w), F.sum("total_spend").over(w), 4).cast(ROAS_OUT).alias("rolling_7d_roas"),
+    ).orderBy(*SEGMENT, "event_date")
+
+
 def week_start(date_col: str = "event_date"):
     """The Monday on or before a date."""
     return F.trunc(F.col(date_col), "week")
