@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,8 +102,3 @@ def flagged_spend_by_channel(fact: DataFrame, scope: Scope | None = None) -> Dat
         "channel_spend",
         rounded_ratio(F.col("c.s") * F.lit(100), F.col("channel_spend"), 2).alias("share_pct"),
     ).orderBy("cut", "platform")
-
-
-def page_count(n: int, size: int = 10) -> int:
-    """max(1, ceil(n / size)), the number of pages of a table of n rows."""
-    return max(1, math.ceil(n / size))
