@@ -38,34 +38,42 @@ def _presets(spark, data_dir):
 
 # Fact-table filters and reports.
 def filter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows inside the default date range (every row dated 1970-01-01..2100-01-01)."""
     return scope.filter_dates(_fact(spark, data_dir))
 
 
 def filter_channel(spark: SparkSession, data_dir: str, channel: str | None = None) -> DataFrame:
+    """Fact rows of one channel, matched exactly; no channel keeps every row."""
     return scope.filter_channel(_fact(spark, data_dir), channel)
 
 
 def filter_period(spark: SparkSession, data_dir: str, preset_key: str = "full_year", year: int = 2024) -> DataFrame:
+    """Fact rows of a named period (by default the full year 2024)."""
     return scope.filter_period(_fact(spark, data_dir), _presets(spark, data_dir), preset_key, year)
 
 
 def roas_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, revenue, conversions, blended ROAS and CPA per channel."""
     return reports.roas_by_channel(_fact(spark, data_dir))
 
 
 def roas_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel measures per campaign segment, worst ROAS first."""
     return reports.roas_by_campaign(_fact(spark, data_dir))
 
 
 def segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median segment spend and the median and 25th-percentile segment ROAS."""
     return cuts.segment_thresholds(_fact(spark, data_dir))
 
 
 def underperformers_loose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments at or above median spend with ROAS below the median ROAS."""
     return cuts.underperformers_loose(_fact(spark, data_dir))
 
 
 def underperformers_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments at or above median spend with ROAS below the 25th-percentile ROAS."""
     return cuts.underperformers_strict(_fact(spark, data_dir))
 
 
@@ -80,50 +88,62 @@ def join_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and revenue per channel and day with rows."""
     return reports.daily_channel(_fact(spark, data_dir)).orderBy("platform", "event_date")
 
 
 def rolling_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-calendar-day ROAS per channel and day."""
     return reports.rolling_roas(_fact(spark, data_dir))
 
 
 def rolling_roas_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-calendar-day ROAS per campaign segment and day."""
     return reports.rolling_roas_by_segment(_fact(spark, data_dir))
 
 
 def weekly_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, revenue and ROAS per channel and Monday-start week."""
     return reports.weekly_channel(_fact(spark, data_dir)).orderBy("platform", "week_start")
 
 
 def wow_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly ROAS with its change against the channel's previous week with data."""
     return reports.wow_efficiency(_fact(spark, data_dir))
 
 
 def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly spend and revenue over every channel."""
     return reports.weekly_totals(_fact(spark, data_dir))
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total spend, total revenue and unrounded blended ROAS."""
     return kpis.portfolio_kpis(_fact(spark, data_dir))
 
 
 def wasted_spend_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict-cut thresholds, flagged segments and their whole spend."""
     return kpis.wasted_spend_kpi(_fact(spark, data_dir))
 
 
 def flag_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every segment with whether the strict cut flags it."""
     return cuts.flag_segments(_fact(spark, data_dir))
 
 
 def campaign_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments numbered 1..n, worst ROAS first."""
     return kpis.campaign_rank(_fact(spark, data_dir))
 
 
 def campaign_page(spark: SparkSession, data_dir: str, page: int = 0, size: int = 10) -> DataFrame:
+    """One page of the flagged campaign table with the page count."""
     return kpis.campaign_page(_fact(spark, data_dir), None, page, size)
 
 
 def flagged_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cut and channel: flagged segments, their spend and its share."""
     return kpis.flagged_spend_by_channel(_fact(spark, data_dir))
 
 
@@ -133,142 +153,176 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel report as display labels."""
     return labels.label_report(_fact(spark, data_dir))
 
 
 def label_wow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week-over-week report as display labels."""
     return labels.label_wow_report(_fact(spark, data_dir))
 
 
 def label_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagged campaign table as display labels."""
     return labels.label_campaign_report(_fact(spark, data_dir))
 
 
 def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether channel, segment, daily and weekly reports agree per channel."""
     return reconcile.reconcile_report_totals(_fact(spark, data_dir))
 
 
 def approx_segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment thresholds from quantile sketches, for very many segments."""
     return cuts.approx_segment_thresholds(_fact(spark, data_dir))
 
 
 def approx_distinct_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct segments per channel."""
     return cuts.approx_distinct_segments(_fact(spark, data_dir))
 
 
 def approx_underperformers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both cuts against approximate thresholds."""
     return cuts.approx_underperformers(_fact(spark, data_dir))
 
 
 def run_report(spark: SparkSession, data_dir: str, name: str = "underperformers-strict") -> DataFrame:
+    """A named report under the full scope (by default the strict cut); unknown names fail."""
     return routes.run_report(_fact(spark, data_dir), name)
 
 
 # Audits of the fact table.
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, dates, days, channels, segments, repeated keys and copies of the fact table."""
     return audit.dataset_profile(_fact(spark, data_dir))
 
 
 def dataset_profile_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset profile per channel."""
     return audit.dataset_profile_by_channel(_fact(spark, data_dir))
 
 
 def repeated_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date-and-segment keys held by two or more rows."""
     return audit.repeated_observation_keys(_fact(spark, data_dir))
 
 
 def exact_duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows stored more than once under different ids."""
     return audit.exact_duplicate_observations(_fact(spark, data_dir))
 
 
 def fact_ratio_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose stored CTR, CPA or ROAS is more than 2% off the counts."""
     return audit.fact_ratio_drift(_fact(spark, data_dir))
 
 
 def missing_channel_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days inside each channel's date range without rows."""
     return audit.missing_channel_days(_fact(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded more than seven days after their event, per channel and month."""
     return audit.late_arrivals(_fact(spark, data_dir))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and first and last event date of the fact table."""
     return audit.load_summary(_fact(spark, data_dir))
 
 
 # Periods.
 def roas_by_channel_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel report for every named period."""
     return periods.roas_by_channel_per_period(_fact(spark, data_dir), _presets(spark, data_dir))
 
 
 def underperformers_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments and both cuts' counts and spend for every named period."""
     return periods.underperformers_per_period(_fact(spark, data_dir), _presets(spark, data_dir))
 
 
 def report_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciliation figures as (check_name, value) rows."""
     return periods.report_checkpoints(_fact(spark, data_dir), _presets(spark, data_dir))
 
 
 # Upload cleaning.
 def canonicalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and extra header names of every upload with a header."""
     return uploads.canonicalize_columns(_landing(spark, data_dir))
 
 
 def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each upload is ignored, failed (header or overflow) or loaded."""
     return uploads.upload_outcomes(_landing(spark, data_dir), _raw(spark, data_dir))
 
 
 def trim_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines with white space stripped around the date and dimensions."""
     return cleaning.trim_dimensions(_raw(spark, data_dir))
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines parsed to a date, whole counts and doubles."""
     return cleaning.coerce_types(cleaning.trim_dimensions(_raw(spark, data_dir)))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed lines with all 14 values present and finite."""
     return cleaning.drop_incomplete(coerce_types(spark, data_dir))
 
 
 def drop_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete lines with no value below zero."""
     return cleaning.drop_negative(drop_incomplete(spark, data_dir))
 
 
 def flag_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines with the ratio drift flag."""
     return cleaning.flag_metric_drift(drop_negative(spark, data_dir))
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines typed to the fact schema; overflowing uploads dropped whole."""
     return cleaning.enforce_constraints(flag_metric_drift(spark, data_dir))
 
 
 def add_load_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines with a unique id and the load's timestamp."""
     return cleaning.add_load_columns(enforce_constraints(spark, data_dir).drop("file_id"))
 
 
 def clean_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed kept lines of readable uploads with the drift flag."""
     return loads.clean_ads(_landing(spark, data_dir), _raw(spark, data_dir))
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines of readable uploads with the reason."""
     return loads.quarantine_rejects(_landing(spark, data_dir), _raw(spark, data_dir))
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines seen, kept, rejected per reason and flagged."""
     return loads.cleaning_summary(_landing(spark, data_dir), _raw(spark, data_dir))
 
 
 def cleaning_summary_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning counts per readable upload."""
     return loads.cleaning_summary_by_file(_landing(spark, data_dir), _raw(spark, data_dir))
 
 
 def upload_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per object key: latest upload, its outcome and the days it covers."""
     return loads.upload_freshness(_landing(spark, data_dir), _raw(spark, data_dir))
 
 
 # Loads and snapshots.
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact table as a new snapshot in a new table folder; rows written."""
     return snapshots.replace_table(spark, _fact(spark, data_dir), work_dir(spark, "fact-table"))
 
 
@@ -287,28 +341,34 @@ def load_ads_file(spark: SparkSession, data_dir: str, file_id: int | None = None
 
 
 def load_ads_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the latest good upload of every object key as one snapshot; the table."""
     return loads.load_ads_batch(spark, _landing(spark, data_dir), _raw(spark, data_dir), work_dir(spark, "fact-table")).table
 
 
 # Exports.
 def export_fact_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the eight-column row extract as JSON lines and read it back."""
     return exports.export_fact_json(spark, _fact(spark, data_dir), work_dir(spark, "fact-extract"))
 
 
 def export_report_json(spark: SparkSession, data_dir: str, route: str = "/roas-by-channel") -> DataFrame:
+    """Write one report envelope (by default the channel report) and return it."""
     r = routes.route(route)
     s = scope.Scope()
     return exports.export_report_json(spark, r.build(_fact(spark, data_dir), s), route, s, r.sort_key(), work_dir(spark, "report"))
 
 
 def export_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five served reports as envelope folders; rows per route."""
     return serving.export_report_bundle(spark, _fact(spark, data_dir), scope.Scope(), work_dir(spark, "bundle"))
 
 
 # Serving logged requests.
 def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and report row count of every logged request."""
     return serving.serve_report_requests(read_table(spark, data_dir, "report_requests"), _fact(spark, data_dir))
 
 
 def kpis_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio totals under the scope of every request answered with 200."""
     return serving.kpis_per_request(read_table(spark, data_dir, "report_requests"), _fact(spark, data_dir))
