@@ -72,7 +72,8 @@ def repeated_observation_keys(fact: DataFrame) -> DataFrame:
         F.sum("spend").cast(SPEND_SUM).alias("total_spend"),
         F.sum("revenue_sum").cast(REVENUE_SUM).alias("total_revenue"),
     )
-    return per_key.filter(F.col("row_count") >= 2).orderBy(*OBSERVATION_KEY)
+    # Unordered: the result grows with the data and no consumer needs an order.
+    return per_key.filter(F.col("row_count") >= 2)
 
 
 def exact_duplicate_observations(fact: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def rolling_roas_by_segment(fact: DataFrame, scope: Scope | None = None, days: i
         *SEGMENT, "event_date",
         F.col("total_spend").alias("daily_spend"), F.col("total_revenue").alias("daily_revenue"),
         rounded_ratio(F.sum("total_revenue").over(w), F.sum("total_spend").over(w), 4).cast(ROAS_OUT).alias("rolling_7d_roas"),
-    ).orderBy(*SEGMENT, "event_date")
+    )
 
 
 def week_start(date_col: str = "event_date"):
