@@ -176,3 +176,14 @@ def test_order_report_matches_route_order(spark):
     shuffled = routes.run_report(fact, "roas-by-campaign").repartition(3)
     ordered = routes.order_report(shuffled, "roas-by-campaign").collect()
     assert ordered == routes.run_report(fact, "roas-by-campaign").collect()
+
+
+def test_canonical_frame_renames_orders_and_names_missing(spark):
+    header = list(reversed(CSV_HEADER)) + ["notes"]
+    df = spark.createDataFrame([tuple(str(i) for i in range(len(header)))], ", ".join(f"`{h}` string" for h in header))
+    out = csv_files.canonical_frame(df)
+    assert out.columns == ["date_text", "platform", "campaign_type", "industry", "country", "impressions", "clicks",
+                           "ctr", "cpc", "ad_spend", "conversions", "cpa", "revenue", "roas"]
+    assert out.first().date_text == str(header.index("date"))
+    with pytest.raises(csv_files.HeaderError, match="CTR, ROAS"):
+        csv_files.canonical_frame(df.drop("ROAS", "CTR"))
