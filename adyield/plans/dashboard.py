@@ -40,23 +40,19 @@ class DashboardTables:
     campaigns: DataFrame
 
     def summary(self) -> DataFrame:
-        """One headline row: portfolio and waste KPIs and the size of each table."""
-        counts = [
-            self.channel_report.agg(F.count("*").alias("channels")),
-            self.weekly_totals.agg(F.count("*").alias("weeks")),
-            self.campaigns.agg(F.count("*").alias("segments"), F.count_if("is_flagged").alias("flagged_rows")),
-        ]
-        row = self.portfolio.select(
+        """One headline row: portfolio and waste KPIs and the size of each table.
+
+        The waste KPI comes from one struct-valued scalar subquery and each table
+        size from a count subquery, all over the shared pre-aggregate.
+        """
+        waste = self.waste.select(F.struct(*self.waste.columns)).scalar()
+        count = lambda df: df.select(F.count("*")).scalar()
+        return self.portfolio.select(
             "total_spend", "total_revenue", "blended_roas",
-            *[c.scalar().alias(n) for c, n in ((counts[0].select("channels"), "channels"), (counts[1].select("weeks"), "weeks"), (counts[2].select("segments"), "segments"))],
-        )
-        w = self.waste
-        return row.select(
-            "*",
-            w.select("median_spend").scalar().alias("median_spend"),
-            w.select("p25_roas").scalar().alias("p25_roas"),
-            w.select("flagged_segments").scalar().alias("flagged_segments"),
-            w.select("wasted_spend").scalar().alias("wasted_spend"),
+            count(self.channel_report).alias("channels"),
+            count(self.weekly_totals).alias("weeks"),
+            count(self.campaigns).alias("segments"),
+            *[waste.getField(c).alias(c) for c in self.waste.columns],
         )
 
 
