@@ -187,3 +187,15 @@ def test_canonical_frame_renames_orders_and_names_missing(spark):
     assert out.first().date_text == str(header.index("date"))
     with pytest.raises(csv_files.HeaderError, match="CTR, ROAS"):
         csv_files.canonical_frame(df.drop("ROAS", "CTR"))
+
+
+def test_refresh_stream_reads_uploaded_files(spark, scratch):
+    uploads_root, folder, root, ckpt = (os.path.join(scratch, n) for n in ("uploads", "notes", "table", "ckpt"))
+    base = ["2024-01-01", "Google Ads", "Search", "Fintech", "UAE", "1000", "50", "0.05", "2.00", "100.00", "5", "20.00", "400.00", "4.0"]
+    os.makedirs(f"{uploads_root}/file_id=7")
+    write_csv(f"{uploads_root}/file_id=7/a.csv", CSV_HEADER, [base, base, base[:9] + ["x"] + base[10:]])
+    read = lambda readable: csv_files.read_ads_csv(spark, uploads_root, readable)
+    _land(spark, folder, [notification(7, "raw/a.csv", 1)], int(time.time() * 1000) - 60000)
+    q = arrivals.refresh_on_arrival(spark, arrivals.notification_stream(spark, folder), read, root, ckpt, available_now=True)
+    q.awaitTermination()
+    assert snapshots.read_current_snapshot(spark, root).count() == 2
