@@ -199,3 +199,13 @@ def test_refresh_stream_reads_uploaded_files(spark, scratch):
     q = arrivals.refresh_on_arrival(spark, arrivals.notification_stream(spark, folder), read, root, ckpt, available_now=True)
     q.awaitTermination()
     assert snapshots.read_current_snapshot(spark, root).count() == 2
+
+
+def test_bounded_repeat_window_still_drops_close_repeats(spark, scratch):
+    folder, table, ckpt = (os.path.join(scratch, n) for n in ("notes", "q", "ckpt"))
+    lines = raw_frame(spark, [raw_line(1, revenue="")])
+    _land(spark, folder, [notification(1, "raw/a.csv", 1), notification(1, "raw/a.csv", 1)], int(time.time() * 1000) - 60000)
+    notes = arrivals.notification_stream(spark, folder, repeat_window="7 days")
+    q = arrivals.stream_quarantine(spark, notes, lines, table, ckpt, available_now=True)
+    q.awaitTermination()
+    assert arrivals.read_quarantine(spark, table).count() == 1
