@@ -77,6 +77,11 @@ def underperformers_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return cuts.underperformers_strict(_fact(spark, data_dir))
 
 
+def underperformers_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both cuts with each channel's own thresholds."""
+    return cuts.underperformers_per_channel(_fact(spark, data_dir))
+
+
 def join_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments at or above the median spend and below the median ROAS, via explicit thresholds."""
     fact = _fact(spark, data_dir)

@@ -104,6 +104,36 @@ def flag_segments(fact: DataFrame, scope: Scope | None = None) -> DataFrame:
     return out.orderBy(*campaign_order())
 
 
+def underperformers_per_channel(fact: DataFrame, scope: Scope | None = None) -> DataFrame:
+    """Both cuts with thresholds computed within each channel, one row per (cut, flagged segment).
+
+    Channels differ widely in typical ROAS, so a segment is judged against its own
+    channel's median spend and median or 25th-percentile ROAS.  The thresholds are
+    one row per channel, joined back on platform (adaptive execution broadcasts them).
+    """
+    segments = segment_totals(fact, scope)
+    per_channel = segments.groupBy("platform").agg(
+        percentile_units(F.col("total_spend"), 2, 0.5).alias("median_spend"),
+        percentile_units(F.col("roas"), 4, 0.5).alias("median_roas"),
+        percentile_units(F.col("roas"), 4, 0.25).alias("p25_roas"),
+    )
+    joined = segments.join(per_channel, "platform")
+    spend_ok = F.col("total_spend") >= F.col("median_spend")
+    tagged = joined.withColumn(
+        "cut",
+        F.explode(F.array_compact(F.array(
+            F.when(spend_ok & (F.col("roas") < F.col("median_roas")), F.lit("loose")),
+            F.when(spend_ok & (F.col("roas") < F.col("p25_roas")), F.lit("strict")),
+        ))),
+    )
+    threshold = F.when(F.col("cut") == "loose", F.col("median_roas")).otherwise(F.col("p25_roas"))
+    return tagged.select(
+        "cut", *SEGMENT, "total_spend", "total_revenue", "roas", "median_spend",
+        threshold.alias("roas_threshold"),
+        F.round(threshold - F.col("roas"), 4).cast(ROAS_OUT).alias("roas_gap"),
+    ).orderBy("cut", "platform", F.col("total_spend").desc(), *SEGMENT[1:])
+
+
 # Relative rank error of the approximate percentiles: 1 / accuracy.
 APPROX_ACCURACY = 10000
 
