@@ -147,6 +147,11 @@ def campaign_page(spark: SparkSession, data_dir: str, page: int = 0, size: int =
     return kpis.campaign_page(_fact(spark, data_dir), None, page, size)
 
 
+def spend_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-date spend per channel against the same days of the previous month."""
+    return kpis.spend_pacing(_fact(spark, data_dir))
+
+
 def flagged_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cut and channel: flagged segments, their spend and its share."""
     return kpis.flagged_spend_by_channel(_fact(spark, data_dir))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,3 +105,37 @@ def flagged_spend_by_channel(fact: DataFrame, scope: Scope | None = None) -> Dat
         "channel_spend",
         rounded_ratio(F.col("c.s") * F.lit(100), F.col("channel_spend"), 2).alias("share_pct"),
     ).orderBy("cut", "platform")
+
+
+def spend_pacing(fact: DataFrame, as_of=None) -> DataFrame:
+    """Month-to-date spend and revenue per channel against the same days of the previous month.
+
+    as_of defaults to the latest event date.  The previous window runs from the first
+    of the previous month to the same day of month (the month's last day when it is
+    shorter).  Both windows become literal date ranges pushed into the scan.
+    """
+    if as_of is None:
+        as_of = fact.agg(F.max("event_date")).first()[0]
+        if as_of is None:
+            return fact.sparkSession.createDataFrame(
+                [], "platform string, mtd_spend decimal(22,2), mtd_revenue decimal(24,2), "
+                "prior_spend decimal(22,2), prior_revenue decimal(24,2), spend_change_pct decimal(18,2)"
+            )
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    start = as_of.replace(day=1)
+    prior_start = (start - dt.timedelta(days=1)).replace(day=1)
+    prior_end = prior_start.replace(day=min(as_of.day, calendar.monthrange(prior_start.year, prior_start.month)[1]))
+    in_mtd = F.col("event_date").between(F.lit(start), F.lit(as_of))
+    in_prior = F.col("event_date").between(F.lit(prior_start), F.lit(prior_end))
+    rows = fact.filter(in_mtd | in_prior)
+    zero_s, zero_r = F.lit(0).cast(SPEND_SUM), F.lit(0).cast(REVENUE_SUM)
+    per = rows.groupBy("platform").agg(
+        F.coalesce(F.sum(F.when(in_mtd, F.col("ad_spend"))), zero_s).cast(SPEND_SUM).alias("mtd_spend"),
+        F.coalesce(F.sum(F.when(in_mtd, F.col("revenue"))), zero_r).cast(REVENUE_SUM).alias("mtd_revenue"),
+        F.coalesce(F.sum(F.when(in_prior, F.col("ad_spend"))), zero_s).cast(SPEND_SUM).alias("prior_spend"),
+        F.coalesce(F.sum(F.when(in_prior, F.col("revenue"))), zero_r).cast(REVENUE_SUM).alias("prior_revenue"),
+    )
+    return per.withColumn(
+        "spend_change_pct",
+        rounded_ratio((F.col("mtd_spend") - F.col("prior_spend")) * F.lit(100), F.col("prior_spend"), 2),
+    ).orderBy("platform")

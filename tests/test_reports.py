@@ -129,3 +129,19 @@ def test_flagged_spend_by_channel_shares(spark):
     assert out[("strict", "Google Ads")].share_pct == D("33.33")
     assert out[("loose", "Google Ads")].flagged_segments == 2
     assert out[("strict", "TikTok Ads")].share_pct is None
+
+
+def test_spend_pacing_clamps_the_prior_window_to_month_end(spark):
+    rows = [
+        ("2024-03-01", "Google Ads", "Search", "100.00", 1, "300.00"),
+        ("2024-03-31", "Google Ads", "Search", "50.00", 1, "100.00"),
+        ("2024-02-29", "Google Ads", "Search", "40.00", 1, "80.00"),
+        ("2024-02-01", "Google Ads", "Search", "60.00", 1, "90.00"),
+        ("2024-01-31", "Google Ads", "Search", "999.00", 1, "1.00"),
+        ("2024-02-10", "Meta Ads", "Video", "0.00", 0, "5.00"),
+    ]
+    out = {r.platform: r for r in kpis.spend_pacing(fact_rows(spark, rows), "2024-03-31").collect()}
+    g = out["Google Ads"]
+    assert (g.mtd_spend, g.prior_spend, g.spend_change_pct) == (D("150.00"), D("100.00"), D("50.00"))
+    m = out["Meta Ads"]
+    assert (m.mtd_spend, m.prior_spend, m.spend_change_pct) == (D("0.00"), D("0.00"), None)
