@@ -117,6 +117,11 @@ def wow_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.wow_efficiency(_fact(spark, data_dir))
 
 
+def channel_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's share of weekly spend and its change from the previous week."""
+    return reports.channel_share_shift(_fact(spark, data_dir))
+
+
 def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly spend and revenue over every channel."""
     return reports.weekly_totals(_fact(spark, data_dir))

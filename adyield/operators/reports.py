@@ -141,3 +141,24 @@ def weekly_totals(fact: DataFrame, scope: Scope | None = None) -> DataFrame:
     return out.select(
         "week_start", F.col("total_spend").alias("spend"), F.col("total_revenue").alias("revenue")
     ).orderBy("week_start")
+
+
+def channel_share_shift(fact: DataFrame, scope: Scope | None = None) -> DataFrame:
+    """Each channel's share of weekly spend, and its change from the channel's previous week with data.
+
+    Shares are percentages of the week's spend over all channels in scope, rounded
+    half away from zero to 2 places; the shift is the difference of the two rounded
+    shares (percentage points).  Both windows run on the weekly aggregate: a week
+    partition holds one row per channel and a channel partition one row per week.
+    """
+    weekly = weekly_channel(fact, scope)
+    week_total = F.sum("weekly_spend").over(Window.partitionBy("week_start"))
+    shares = weekly.withColumn(
+        "spend_share_pct", rounded_ratio(F.col("weekly_spend") * F.lit(100), week_total, 2).cast("decimal(18,2)")
+    )
+    prior = F.lag("spend_share_pct").over(Window.partitionBy("platform").orderBy("week_start"))
+    return shares.select(
+        "platform", "week_start", "weekly_spend", "spend_share_pct",
+        prior.alias("prior_share_pct"),
+        (F.col("spend_share_pct") - prior).cast("decimal(18,2)").alias("share_shift_pct"),
+    ).orderBy("platform", "week_start")
