@@ -85,3 +85,14 @@ def test_no_python_functions_in_plans(spark):
 def test_exact_rounding_of_cpa(spark):
     rows = [("2024-01-01", "Google Ads", "Search", "100.00", 3, "1.00")]
     assert reports.roas_by_channel(fact_rows(spark, rows)).first().cpa == Decimal("33.33")
+
+
+def _final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cut_reuses_the_segment_aggregate_for_its_thresholds(spark):
+    plan = _final_plan(cuts.underperformers_strict(facts(spark)))
+    assert "ReusedExchange" in plan
+
