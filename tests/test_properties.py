@@ -107,3 +107,11 @@ def test_spread_only_redistributes_inputs_with_few_partitions(spark):
     many = spark.range(100).repartition(slots * 2)
     assert spread(many).rdd.getNumPartitions() == slots * 2
     assert sorted(r.id for r in spread(one).collect()) == list(range(100))
+
+
+def test_weekly_totals_equal_weekly_channels_summed(spark):
+    fact = facts(spark)
+    summed = reports.weekly_channel(fact).groupBy("week_start").agg(
+        F.sum("weekly_spend").cast("decimal(22,2)").alias("spend"), F.sum("weekly_revenue").cast("decimal(24,2)").alias("revenue")
+    )
+    assert sorted(summed.collect()) == sorted(reports.weekly_totals(fact).collect())
