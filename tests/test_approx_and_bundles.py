@@ -80,3 +80,18 @@ def test_load_columns_unique_ids_one_timestamp(spark):
     rows = jobs.add_load_columns(spark, sf())
     agg = rows.agg(F.count("*").alias("n"), F.count_distinct("id").alias("ids"), F.count_distinct("loaded_at").alias("ts")).first()
     assert agg.n == agg.ids and agg.ts == 1
+
+
+def test_report_checkpoints_match_the_reports(spark):
+    fact = spark.read.parquet(os.path.join(sf(), "ad_facts.parquet"))
+    presets = spark.read.parquet(os.path.join(sf(), "period_presets.parquet"))
+    from adyield.plans.periods import report_checkpoints
+
+    got = {r.check_name: r.value for r in report_checkpoints(fact, presets).collect()}
+    q1 = presets.filter("preset_id = '2024_q1'").first()
+    assert got["segments_in_channel"] == reports.roas_by_campaign(fact, Scope(channel="Google Ads")).count()
+    assert got["segments_all"] == reports.roas_by_campaign(fact).count()
+    assert got["loose_all"] == cuts.underperformers_loose(fact).count()
+    assert got["loose_period"] == cuts.underperformers_loose(fact, Scope(q1.start_date, q1.end_date)).count()
+    for r in reports.roas_by_channel(fact).collect():
+        assert got["roas:" + r.platform] == r.roas
