@@ -115,3 +115,18 @@ def test_weekly_totals_equal_weekly_channels_summed(spark):
         F.sum("weekly_spend").cast("decimal(22,2)").alias("spend"), F.sum("weekly_revenue").cast("decimal(24,2)").alias("revenue")
     )
     assert sorted(summed.collect()) == sorted(reports.weekly_totals(fact).collect())
+
+
+def test_unknown_period_fails_and_known_period_is_inclusive(spark):
+    import pytest
+
+    from adyield.operators.scope import filter_period
+
+    fact = facts(spark)
+    presets = spark.read.parquet(os.path.join(data_root(), "sf0.01", "period_presets.parquet"))
+    with pytest.raises(ValueError, match="q5"):
+        filter_period(fact, presets, "q5", 2024)
+    q1 = filter_period(fact, presets, "q1", 2024)
+    bounds = q1.agg(F.min("event_date").alias("a"), F.max("event_date").alias("b")).first()
+    assert str(bounds.a) >= "2024-01-01" and str(bounds.b) <= "2024-03-31"
+    assert q1.count() == fact.filter(F.col("event_date").between("2024-01-01", "2024-03-31")).count()
