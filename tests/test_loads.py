@@ -209,3 +209,12 @@ def test_bounded_repeat_window_still_drops_close_repeats(spark, scratch):
     q = arrivals.stream_quarantine(spark, notes, lines, table, ckpt, available_now=True)
     q.awaitTermination()
     assert arrivals.read_quarantine(spark, table).count() == 1
+
+
+def test_fact_extract_lines_hold_exactly_eight_fields(spark, scratch):
+    path = os.path.join(scratch, "extract")
+    exports.export_fact_json(spark, fact_rows(spark, EDGE_ROWS), path)
+    lines = [json.loads(r.value) for r in spark.read.text(path).collect()]
+    assert len(lines) == 8
+    assert all(set(x) == {"event_date", "platform", "campaign_type", "industry", "country", "ad_spend", "conversions", "revenue"} for x in lines)
+    assert all(isinstance(x["ad_spend"], (int, float)) and isinstance(x["conversions"], int) for x in lines)
