@@ -145,3 +145,13 @@ def test_spend_pacing_clamps_the_prior_window_to_month_end(spark):
     assert (g.mtd_spend, g.prior_spend, g.spend_change_pct) == (D("150.00"), D("100.00"), D("50.00"))
     m = out["Meta Ads"]
     assert (m.mtd_spend, m.prior_spend, m.spend_change_pct) == (D("0.00"), D("0.00"), None)
+
+
+def test_empty_scope_page_and_rank(spark):
+    fact = fact_rows(spark, EDGE_ROWS)
+    empty = Scope(channel="Orbit Ads")
+    assert kpis.campaign_page(fact, empty).count() == 0
+    assert kpis.campaign_rank(fact, empty).count() == 0
+    assert cuts.segment_thresholds(fact, empty).first().asDict() == {
+        "segments": 0, "median_spend": None, "median_roas": None, "p25_roas": None,
+    }
