@@ -9,19 +9,17 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import tiktoken
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from adyield.llm.batches import column_function
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PART_CHARS = 1 << 16
-BATCH_ROWS = 256
 
 # Unicode white space, as the split pattern's \s has it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -69,28 +67,9 @@ def encode_text(text: str | None, encoding: tiktoken.Encoding) -> np.ndarray:
 
 def encode(text: Column | str, rank_file: str) -> Column:
     """Token ids (array<int>) of every text.  rank_file must exist on every machine."""
-
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_encoding(rank_file)
-        for texts in _small(batches):
-            yield pd.Series([encode_text(t, encoding) for t in texts], dtype=object)
-
-    return F.pandas_udf(ids, "array<int>")(text)
+    return column_function(lambda t: encode_text(t, load_encoding(rank_file)), "array<int>")(text)
 
 
 def decode(ids: Column | str, rank_file: str) -> Column:
     """The raw bytes that the ids stand for; no bytes for null."""
-
-    def raw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_encoding(rank_file)
-        for rows in _small(batches):
-            yield pd.Series([b"" if r is None else encoding.decode_bytes(r.tolist()) for r in rows], dtype=object)
-
-    return F.pandas_udf(raw, "binary")(ids)
-
-
-def _small(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """The same rows in small batches, so that few results are in memory at a time."""
-    for batch in batches:
-        for i in range(0, len(batch), BATCH_ROWS):
-            yield batch.iloc[i:i + BATCH_ROWS]
+    return column_function(lambda r: b"" if r is None else load_encoding(rank_file).decode_bytes(r.tolist()), "binary")(ids)

@@ -18,11 +18,11 @@ import math
 from collections import Counter
 from dataclasses import dataclass
 
-import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adyield.llm.batches import column_function
 from adyield.session import cut_lineage
 
 CUTOFF = 5
@@ -47,13 +47,9 @@ def text_pairs(text: str | None) -> tuple[list[int], list[int], list[int]]:
     return [h for h, _ in pairs], [w for _, w in pairs], list(pairs.values())
 
 
-def _pairs(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([text_pairs(t) for t in texts], columns=["h", "w", "n"])
-
-
 def neighbours(docs: DataFrame) -> DataFrame:
     """A row per document and distinct pair of neighbours (h, w), with its count n; docs keeps its other columns."""
-    pairs = F.pandas_udf(_pairs, "h array<long>, w array<long>, n array<int>")("text")
+    pairs = column_function(text_pairs, "h array<long>, w array<long>, n array<int>")("text")
     keep = [c for c in docs.columns if c != "text"]
     rows = docs.select(*keep, pairs.alias("_pairs")).select(*keep, F.explode(F.arrays_zip("_pairs.h", "_pairs.w", "_pairs.n")).alias("_pair"))
     return rows.select(*keep, F.col("_pair.h").alias("h"), F.col("_pair.w").alias("w"), F.col("_pair.n").cast("long").alias("n"))

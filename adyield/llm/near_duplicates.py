@@ -13,11 +13,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adyield.llm.batches import column_function
 from adyield.llm.components import connected_components
 from adyield.session import cut_lineage
 
@@ -79,22 +79,16 @@ def most_differing_bits(percent: int = SIMILAR_PERCENT, deviations: float = 6.0)
 
 
 def _signatures(words_per_shingle: int):
-    def run(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            shingles = shingle_set(text, words_per_shingle)
-            rows.append((len(shingles), *(signature(shingles) if len(shingles) else (None, None, None))))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands", "sketch"])
+    def sign(text: str | None) -> tuple:
+        shingles = shingle_set(text, words_per_shingle)
+        return (len(shingles), *(signature(shingles) if len(shingles) else (None, None, None)))
 
-    return F.pandas_udf(run, "n_shingles long, set_key binary, bands array<long>, sketch array<long>")
+    return column_function(sign, "n_shingles long, set_key binary, bands array<long>, sketch array<long>")
 
 
 def _confirmed(pairs: DataFrame, known: DataFrame, docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
-
-    def sets(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, words_per_shingle).view(np.int64) for t in texts], dtype=object)
-
+    sets = column_function(lambda text: shingle_set(text, words_per_shingle).view(np.int64), "array<long>")
     side = {x: known.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"}
     near = pairs.join(side["a"], "a").join(side["b"], "b").where(
         (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (_differing_bits("sketch_a", "sketch_b") <= most_differing_bits(percent))
@@ -102,7 +96,7 @@ def _confirmed(pairs: DataFrame, known: DataFrame, docs: DataFrame, words_per_sh
     near = cut_lineage(near.select("a", "b"))
     ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id")
-    full = texts.select("id", F.pandas_udf(sets, "array<long>")("text").alias("set"))
+    full = texts.select("id", sets("text").alias("set"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     both = near.join(full.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
         full.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adyield.llm.batches import column_function
 from adyield.llm.sampling import bounded_sample
 
 TRAINING_ROWS = 20_000
@@ -176,7 +177,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAI
     """
     rated = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
     picked = F.broadcast(bounded_sample(rated, "doc_id", max_rows))
-    features = F.pandas_udf(_feature_rows, "array<double>")
+    features = column_function(text_features, "array<double>")
     rows = docs.select("doc_id", "text").join(picked, "doc_id").select("doc_id", "_quality", features("text").alias("x")).toPandas()
     if rows.empty:
         return fit_additive_model(np.zeros((0, len(FEATURES))), np.zeros(0))
@@ -185,10 +186,6 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAI
     return fit_additive_model(x[order], (rows["_quality"].to_numpy()[order] > 0).astype(float))
 
 
-def _feature_rows(texts: pd.Series) -> pd.Series:
-    return pd.Series([text_features(t) for t in texts])
-
-
 def quality_score(text: Column | str, model: AdditiveModel) -> Column:
     """Quality of a text, from 0 to 1; null and empty texts get the score of an empty document."""
 

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adyield.llm.batches import column_function
 from adyield.llm.sampling import bounded_sample
 
 GRADES = 4
@@ -115,7 +116,7 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRA
     picked = F.broadcast(bounded_sample(rated, "doc_id", max_rows))
     known = docs.select("doc_id", "text").join(picked, "doc_id")
 
-    terms = F.pandas_udf(_distinct_terms, "array<string>")
+    terms = column_function(lambda text: list(text_terms(text)), "array<string>")
     toxic = (F.col("_toxic") > 0).cast("long")
     sizes = known.agg(F.count("*").alias("n"), F.sum(toxic).alias("toxic")).first()
     n, n_toxic = sizes["n"], sizes["toxic"] or 0
@@ -132,11 +133,10 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRA
     index = {r["term"]: i for i, r in enumerate(chosen)}
     marked = np.array([r["toxic"] > 0.5 * r["n"] for r in chosen], dtype=bool)
 
-    def encode(texts: pd.Series) -> pd.Series:
-        found = ([(index[t], c) for t, c in text_terms(text).items() if t in index] for text in texts)
-        return pd.Series([[v for pair in sorted(pairs) for v in pair] for pairs in found])
+    def encode(text: str | None) -> list[int]:
+        return [v for pair in sorted((index[t], c) for t, c in text_terms(text).items() if t in index) for v in pair]
 
-    rows = known.select("doc_id", "_toxic", F.pandas_udf(encode, "array<int>")("text").alias("terms")).toPandas().sort_values("doc_id")
+    rows = known.select("doc_id", "_toxic", column_function(encode, "array<int>")("text").alias("terms")).toPandas().sort_values("doc_id")
     pairs = [np.asarray(t, dtype=np.int64).reshape(-1, 2) for t in rows["terms"]]
     sparse = np.concatenate(pairs)
     row = np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
@@ -148,10 +148,6 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRA
     return SeverityModel(index, weights, thresholds)
 
 
-def _distinct_terms(texts: pd.Series) -> pd.Series:
-    return pd.Series([list(text_terms(t)) for t in texts])
-
-
 def severity(text: Column | str, model: SeverityModel) -> Column:
     """A struct per text: expected severity (0 to GRADES - 1), probability of any toxicity, and toxic (0 or 1).
 

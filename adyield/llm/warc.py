@@ -14,10 +14,11 @@ import html
 import re
 import uuid
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adyield.llm.batches import column_function
+
 RECORD_END = "\r\n\r\n"
 DERIVED_TYPE = (
     "array<struct<record_type:string,record_id:string,refers_to:string,target_uri:string,date:string,content_type:string,"
@@ -117,11 +118,7 @@ def derived_records(record: Column | str) -> Column:
 
     Null records, other record types and bytes that are no WARC record have no derivatives.
     """
-    return F.pandas_udf(_derive_all, DERIVED_TYPE)(record)
-
-
-def _derive_all(records: pd.Series) -> pd.Series:
-    return pd.Series([derive(r) for r in records], dtype=object)
+    return column_function(derive, DERIVED_TYPE)(record)
 
 
 def build_derivatives(responses: DataFrame, key: str) -> DataFrame:
