@@ -58,10 +58,15 @@ class SeverityModel:
                     if at is not None:
                         found[at] = found.get(at, 0) + n
             if found:
-                sums[i] = self.weights[list(found)] @ np.log1p(np.fromiter(found.values(), float))
+                sums[i] = self.weights[list(found)] @ use_weight(np.fromiter(found.values(), float))
         return _grade_probabilities(sums, self.thresholds)
 
 
+def use_weight(count: np.ndarray) -> np.ndarray:
+    """One use of a term counts fully, each further one less."""
+    return 1 + np.log(count)
+
+
 def _sigmoid(z):
     return 1.0 / (1.0 + np.exp(-np.clip(z, -30, 30)))
 
@@ -72,7 +77,7 @@ def _grade_probabilities(sums: np.ndarray, thresholds: np.ndarray) -> np.ndarray
 
 
 def fit_ordinal(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_terms: int, steps: int = 300, ridge: float = 1e-4, rate: float = 0.05
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_terms: int, steps: int = 600, ridge: float = 1e-4, rate: float = 0.05
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds by Adam on the likelihood; (rows, columns, values) is the sparse term matrix."""
     n, cuts = len(grades), GRADES - 1
@@ -144,7 +149,7 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRA
     is_toxic = rows["_toxic"].to_numpy() > 0
     steps = np.quantile(uses[is_toxic], np.arange(1, GRADES - 1) / (GRADES - 1))
     grades = np.where(is_toxic, 1 + np.searchsorted(steps, uses, side="left"), 0)
-    weights, thresholds = fit_ordinal(row, sparse[:, 0], np.log1p(sparse[:, 1]), grades, len(index))
+    weights, thresholds = fit_ordinal(row, sparse[:, 0], use_weight(sparse[:, 1]), grades, len(index))
     return SeverityModel(index, weights, thresholds)
 
 
