@@ -4,8 +4,9 @@ A document is the set of its word shingles.  Documents with equal sets form a cl
 document stands for it.  Its MinHash samples are cut into bands; two documents that share a band
 are candidates.  The samples are also folded into a parity bitmap (an odd sketch): each sample
 flips one bit, so equal samples cancel out, and the number of differing bits of two sketches tells
-how many samples differ.  That sorts out nearly all candidates that are not similar enough; the rest
-are confirmed on their full shingle sets.
+how many samples differ.  A second bitmap holds all shingles, which is sharper for small sets.  Both
+sort out nearly all candidates that are not similar enough; the rest are confirmed on their full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from adyield.session import cut_lineage
 BANDS, BAND_ROWS = 40, 5  # a pair with similarity 0.8 shares no band with a chance of about 1e-7
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
+FULL_BITS = 1024
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
@@ -56,8 +58,14 @@ def shingle_set(text: str | None, words_per_shingle: int) -> np.ndarray:
     return np.unique(out)
 
 
-def signature(shingles: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """A digest of the set, its band keys and its odd sketch (SKETCH_BITS bits as longs)."""
+def odd_sketch(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap, as longs, in which every hash has flipped one bit."""
+    odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def signature(shingles: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """A digest of the set, its band keys, and the odd sketches of its samples and of the full set."""
     low = np.full((SAMPLES, 1), 0xFFFFFFFF, dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(short), 2048):
@@ -67,8 +75,7 @@ def signature(shingles: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
     keys = bands[:, 0]
     for i in range(1, BAND_ROWS):
         keys = _mixed(keys + bands[:, i])
-    odd = np.bincount((samples % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return xxhash.xxh3_128_digest(shingles.tobytes()), keys.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return xxhash.xxh3_128_digest(shingles.tobytes()), keys.view(np.int64), odd_sketch(samples, SKETCH_BITS), odd_sketch(shingles, FULL_BITS)
 
 
 def most_differing_bits(percent: int = SIMILAR_PERCENT, deviations: float = 6.0) -> int:
@@ -81,33 +88,44 @@ def most_differing_bits(percent: int = SIMILAR_PERCENT, deviations: float = 6.0)
 def _signatures(words_per_shingle: int):
     def sign(text: str | None) -> tuple:
         shingles = shingle_set(text, words_per_shingle)
-        return (len(shingles), *(signature(shingles) if len(shingles) else (None, None, None)))
+        return (len(shingles), *(signature(shingles) if len(shingles) else (None,) * 4))
+
+    return column_function(sign, "n_shingles long, set_key binary, bands array<long>, sketch array<long>, full array<long>")
 
-    return column_function(sign, "n_shingles long, set_key binary, bands array<long>, sketch array<long>")
+
+def _differing_bits(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n)
+
+
+def _may_be_similar(a: str, b: str, percent: int, deviations: float = 6.0) -> Column:
+    """Whether sizes and sketches of two documents (structs n, sketch, full) allow the wanted similarity.
+
+    The bitmap of the full sets tells small sets apart best, that of the samples large ones.
+    """
+    # Similar sets differ in at most this many shingles; each flips one of FULL_BITS bits.
+    n, differing = float(FULL_BITS), (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100.0 - percent) / (100.0 + percent)
+    once, twice = F.pow(F.lit(1 - 2 / n), differing), F.pow(F.lit(1 - 4 / n), differing)
+    spread = F.sqrt(F.greatest(n / 4 * (1 - once * once) + n * (n - 1) / 4 * (twice - once * once), F.lit(0.0)))
+    return (
+        (100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n"))
+        & (_differing_bits(f"{a}.sketch", f"{b}.sketch") <= most_differing_bits(percent, deviations))
+        & (_differing_bits(f"{a}.full", f"{b}.full") <= n / 2 * (1 - once) + deviations * spread + 1)
+    )
 
 
-def _confirmed(pairs: DataFrame, known: DataFrame, docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
+def _confirmed(pairs: DataFrame, docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     sets = column_function(lambda text: shingle_set(text, words_per_shingle).view(np.int64), "array<long>")
-    side = {x: known.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"}
-    near = pairs.join(side["a"], "a").join(side["b"], "b").where(
-        (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (_differing_bits("sketch_a", "sketch_b") <= most_differing_bits(percent))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    full = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id").select("id", sets("text").alias("set"))
+    both = pairs.join(full.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
+        full.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"
     )
-    near = cut_lineage(near.select("a", "b"))
-    ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id")
-    full = texts.select("id", sets("text").alias("set"))
     common = F.size(F.array_intersect("set_a", "set_b"))
-    both = near.join(full.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
-        full.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"
+    return cut_lineage(
+        both.select("a", "b", (F.size("set_a") + F.size("set_b")).alias("sizes"), common.alias("common"))
+        .where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b").distinct()
     )
-    return both.select("a", "b", F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"), common.alias("common")).where(
-        100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))
-    ).select("a", "b").distinct()
-
-
-def _differing_bits(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n)
 
 
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -119,37 +137,50 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
     document; rows without an id are kept and stand alone.
     """
     docs = docs.select("doc_id", "text")
-    signed = docs.withColumn("s", _signatures(words_per_shingle)("text")).select("doc_id", "s.*")
-    signed = cut_lineage(signed)
+    signed = cut_lineage(docs.withColumn("s", _signatures(words_per_shingle)("text")).select("doc_id", "s.*"))
     usable = signed.where("doc_id is not null and n_shingles > 0")
     classes = usable.groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    known = usable.join(classes.select("set_key", F.col("first").alias("doc_id")), ["set_key", "doc_id"], "left_semi").select("doc_id", "n_shingles", "bands", "sketch")
+    known = usable.join(classes.select("set_key", F.col("first").alias("doc_id")), ["set_key", "doc_id"], "left_semi")
+    sketches = known.select("doc_id", F.struct(F.col("n_shingles").alias("n"), "sketch", "full").alias("s"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        side = {x: sketches.select(F.col("doc_id").alias(x), F.col("s").alias(f"s_{x}")) for x in "ab"}
+        likely = pairs.join(side["a"], "a").join(side["b"], "b").where(_may_be_similar("s_a", "s_b", percent))
+        return _confirmed(cut_lineage(likely.select("a", "b")), docs, words_per_shingle, percent)
+
+    def with_groups(rows: DataFrame, groups: DataFrame, column: str) -> DataFrame:
+        named = groups.select(F.col("node").alias(column), F.col("component").alias("_component"))
+        return rows.join(named, column, "left").withColumn(f"{column}_group", F.coalesce("_component", column)).drop("_component")
 
-    # First every member of a band is compared with the band's smallest document only.
     members = known.select("doc_id", F.explode("bands").alias("band"))
-    bands = members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"), F.count("*").alias("size")).where("hub != last")
-    members = cut_lineage(members.join(bands, "band").select("band", "hub", "size", "doc_id"))
-    links = cut_lineage(_confirmed(members.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), known, docs, words_per_shingle, percent))
+    bands = members.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
+    members = cut_lineage(members.join(bands, "band").select("band", "low", "high", "doc_id"))
+
+    # A large group must not be compared pair by pair.  First each document meets one other: the
+    # smallest that it shares a band with, then, if they are still apart, the largest.
+    links = similar(members.where("low != doc_id").groupBy("doc_id").agg(F.min("low").alias("a")).select("a", F.col("doc_id").alias("b")))
+    groups = connected_components(links)
+    apart = with_groups(with_groups(members, groups, "doc_id"), groups, "high").where("doc_id_group != high_group")
+    links = links.unionByName(similar(apart.groupBy("doc_id").agg(F.max("high").alias("b")).select(F.col("doc_id").alias("a"), "b")))
     groups = connected_components(links)
 
-    # Then members of the same band that are still in different groups are compared with each other.
-    grouped = members.where("size > 2 and hub != doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "hub", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    # Then only members of one band in different groups are left to compare.
+    grouped = with_groups(with_groups(members, groups, "doc_id"), groups, "low").select(
+        "band", "doc_id", F.col("doc_id_group").alias("component"), (F.col("doc_id_group") != F.col("low_group")).alias("apart")
     )
-    of_hub = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    grouped = grouped.join(of_hub, "hub", "left").withColumn("apart", F.col("component") != F.coalesce("hub_component", "hub"))
-    sketched = cut_lineage(grouped.join(known.select("doc_id", "sketch"), "doc_id").select("band", "doc_id", "component", "apart", "sketch"))
-    left, right = sketched.where("apart").alias("l"), sketched.alias("r")
+    mixed = grouped.where("apart").select("band").distinct()
+    rest = cut_lineage(grouped.join(mixed, "band", "left_semi").join(sketches, "doc_id"))
+    left, right = rest.where("apart").alias("l"), rest.alias("r")
     more = left.join(
         right,
-        (F.col("l.band") == F.col("r.band")) & (F.col("l.component") != F.col("r.component")) & (~F.col("r.apart") | (F.col("l.doc_id") < F.col("r.doc_id")))
-        & (_differing_bits("l.sketch", "r.sketch") <= most_differing_bits(percent)),
+        (F.col("l.band") == F.col("r.band")) & (F.col("l.component") != F.col("r.component"))
+        & (~F.col("r.apart") | (F.col("l.doc_id") < F.col("r.doc_id"))) & _may_be_similar("l.s", "r.s", percent),
     ).select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
-    more = cut_lineage(_confirmed(more, known, docs, words_per_shingle, percent))
+    more = _confirmed(cut_lineage(more), docs, words_per_shingle, percent)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
-    component = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select("set_key", F.coalesce("component", "first").alias("component"))
+    component = with_groups(classes, groups, "first").select("set_key", F.col("first_group").alias("component"))
     own = F.coalesce("component", "doc_id")
     return signed.join(component, "set_key", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"), F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept")
