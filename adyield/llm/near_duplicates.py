@@ -102,14 +102,15 @@ def _may_be_similar(a: str, b: str, percent: int, deviations: float = 6.0) -> Co
 
     The bitmap of the full sets tells small sets apart best, that of the samples large ones.
     """
-    # Similar sets differ in at most this many shingles; each flips one of FULL_BITS bits.
+    # Similar sets differ in at most this many shingles.  Each flips one of FULL_BITS bits, so never
+    # more bits differ than shingles, and in large sets fewer, as flips of the same bit cancel out.
     n, differing = float(FULL_BITS), (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100.0 - percent) / (100.0 + percent)
     once, twice = F.pow(F.lit(1 - 2 / n), differing), F.pow(F.lit(1 - 4 / n), differing)
     spread = F.sqrt(F.greatest(n / 4 * (1 - once * once) + n * (n - 1) / 4 * (twice - once * once), F.lit(0.0)))
     return (
         (100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n"))
         & (_differing_bits(f"{a}.sketch", f"{b}.sketch") <= most_differing_bits(percent, deviations))
-        & (_differing_bits(f"{a}.full", f"{b}.full") <= n / 2 * (1 - once) + deviations * spread + 1)
+        & (_differing_bits(f"{a}.full", f"{b}.full") <= F.least(differing + 1e-6, n / 2 * (1 - once) + deviations * spread + 1))
     )
 
 
@@ -171,14 +172,22 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
     mixed = grouped.where("apart").select("band").distinct()
     rest = cut_lineage(grouped.join(mixed, "band", "left_semi").join(sketches, "doc_id"))
     left, right = rest.where("apart").alias("l"), rest.alias("r")
-    more = left.join(
+    pairs = cut_lineage(left.join(
         right,
         (F.col("l.band") == F.col("r.band")) & (F.col("l.component") != F.col("r.component"))
         & (~F.col("r.apart") | (F.col("l.doc_id") < F.col("r.doc_id"))) & _may_be_similar("l.s", "r.s", percent),
-    ).select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
-    more = _confirmed(cut_lineage(more), docs, words_per_shingle, percent)
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    ).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), _differing_bits("l.s.full", "r.s.full").alias("bits")).distinct())
+    # The closest pair of each document joins most groups that belong together; the pairs that are
+    # still between two groups after that are all confirmed.
+    for every_pair in (False, False, True):
+        if pairs.isEmpty():
+            break
+        chosen = pairs.select("a", "b") if every_pair else pairs.groupBy("a").agg(F.min(F.struct("bits", "b")).alias("_nearest")).select("a", "_nearest.b")
+        more = _confirmed(chosen, docs, words_per_shingle, percent)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = connected_components(links)
+            pairs = cut_lineage(with_groups(with_groups(pairs, groups, "a"), groups, "b").where("a_group != b_group").select("a", "b", "bits"))
 
     component = with_groups(classes, groups, "first").select("set_key", F.col("first_group").alias("component"))
     own = F.coalesce("component", "doc_id")
