@@ -40,11 +40,6 @@ def pct_change(current: Column, prior: Column, places: int = 2) -> Column:
     return rounded_ratio((current - prior) * F.lit(100), prior, places, scale=4)
 
 
-def rounded(c: Column, places: int) -> Column:
-    """Round a decimal half away from zero (Spark's ROUND is HALF_UP on decimals)."""
-    return F.round(c, places)
-
-
 def percentile_units(c: Column, scale: int, q: float) -> Column:
     """Exact linear-interpolation percentile of a decimal column, as decimal(24,6).
 

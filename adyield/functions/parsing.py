@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 # Unicode white space as Python's str.strip sees it: Java's Unicode \s plus the
 # four ASCII information separators U+001C..U+001F.
 _WS = r"[\s\x{1C}-\x{1F}]"
-_TRIM = rf"(?U)^{_WS}+|{_WS}+$"
+_TRIM = rf"(?U)^{_WS}+|{_WS}+\z"
 
 # A number: optional sign, digits with an optional point, optional exponent; or
 # nan / inf / infinity in any case.  Nothing else is a number, not even white space.
-_NUMBER = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)$"
-_NAN = r"(?i)^[+-]?nan$"
+_NUMBER = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\z"
+_NAN = r"(?i)^[+-]?nan\z"
 
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_ws(c: Column) -> Column:
@@ -38,8 +38,11 @@ def is_finite(c: Column) -> Column:
 
 
 def truncate_count(d: Column) -> Column:
-    """A parsed double truncated toward zero as bigint; null unless finite and in range."""
-    return F.when(is_finite(d), d.try_cast("bigint"))
+    """A parsed double truncated toward zero as bigint, at most the type's limits; null unless finite."""
+    limit = 2.0**63
+    return F.when(
+        is_finite(d), F.when(d >= limit, F.lit((1 << 63) - 1)).when(d <= -limit, F.lit(-(1 << 63))).otherwise(d.try_cast("bigint"))
+    )
 
 
 def parse_iso_day(c: Column) -> Column:

@@ -102,6 +102,11 @@ def rolling_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rolling_roas(_fact(spark, data_dir))
 
 
+def segment_roas_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments whose rolling ROAS fell below their channel's median segment ROAS, and when first."""
+    return cuts.segment_roas_breaks(_fact(spark, data_dir))
+
+
 def rolling_roas_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-calendar-day ROAS per campaign segment and day."""
     return reports.rolling_roas_by_segment(_fact(spark, data_dir))
@@ -163,8 +168,8 @@ def flagged_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline row for the full scope (the tables themselves: plans.dashboard)."""
-    return dash.dashboard_tables(_fact(spark, data_dir)).summary()
+    """Every row of the dashboard's five tables for the full scope, as JSON with its table and position."""
+    return dash.dashboard_tables(_fact(spark, data_dir)).rows()
 
 
 def label_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,8 +306,8 @@ def flag_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines typed to the fact schema; overflowing uploads dropped whole."""
-    return cleaning.enforce_constraints(flag_metric_drift(spark, data_dir))
+    """Clean lines typed to the fact schema; overflowing uploads recorded as failed and dropped whole."""
+    return loads.enforce_constraints(spark, flag_metric_drift(spark, data_dir), work_dir(spark, "constraints"))
 
 
 def add_load_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,8 +321,9 @@ def clean_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected lines of readable uploads with the reason."""
-    return loads.quarantine_rejects(_landing(spark, data_dir), _raw(spark, data_dir))
+    """Write the rejected lines of readable uploads with the reason; returns them read back."""
+    rejects = loads.quarantine_rejects(_landing(spark, data_dir), _raw(spark, data_dir))
+    return loads.store_quarantine(spark, rejects, work_dir(spark, "fact-table"))
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,6 +341,11 @@ def upload_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.upload_freshness(_landing(spark, data_dir), _raw(spark, data_dir))
 
 
+def cpc_drift(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:
+    """Kept lines whose stated CPC is off spend divided by clicks by more than the tolerance."""
+    return cleaning.cpc_drift(clean_ads(spark, data_dir), tolerance)
+
+
 # Loads and snapshots.
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact table as a new snapshot in a new table folder; rows written."""
@@ -380,8 +391,8 @@ def export_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Serving logged requests.
 def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status and report row count of every logged request."""
-    return serving.serve_report_requests(read_table(spark, data_dir, "report_requests"), _fact(spark, data_dir))
+    """Write a response envelope for every logged request; status and report row count of each."""
+    return serving.write_responses(spark, read_table(spark, data_dir, "report_requests"), _fact(spark, data_dir), work_dir(spark, "responses"))
 
 
 def kpis_per_request(spark: SparkSession, data_dir: str) -> DataFrame:

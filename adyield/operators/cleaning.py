@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adyield.functions.parsing import is_finite, parse_iso_day, parse_number, strip_ws, truncate_count
-from adyield.session import broadcast_if_small
 from adyield.schema import (
     COUNTS, DIMENSIONS, INT_MAX, LOAD_COLUMNS, METRIC_LIMIT, METRIC_SCALE, METRIC_TYPE, METRICS, RAW_COLUMNS,
 )
@@ -93,6 +92,14 @@ def flag_metric_drift(typed: DataFrame, tolerance: float = 0.02) -> DataFrame:
     return typed.withColumn("drift_flag", drift_flag(tolerance))
 
 
+def cpc_drift(kept: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Kept lines whose stated CPC disagrees with spend and clicks, with the recomputed actual_cpc."""
+    actual = F.when(F.col("clicks") == 0, F.lit(0.0)).otherwise(F.col("ad_spend") / F.col("clicks"))
+    return kept.filter(_drift(F.col("ad_spend"), F.col("clicks"), F.col("cpc"), tolerance)).select(
+        "file_id", "event_date", *DIMENSIONS, "clicks", "ad_spend", "cpc", actual.alias("actual_cpc")
+    )
+
+
 def overflow(prefix: str = "") -> Column:
     """True when a count or a rounded metric does not fit its fact column type."""
     c = lambda name: F.col(prefix + name)
@@ -182,17 +189,18 @@ def to_fact_types(kept: DataFrame) -> DataFrame:
     return kept.select("file_id", *cols).select("file_id", *LOAD_COLUMNS)
 
 
+def overflowing_uploads(kept: DataFrame) -> DataFrame:
+    """The uploads (file_id) with a value that the fact schema cannot hold."""
+    return kept.filter(overflow()).select("file_id").distinct()
+
+
 def enforce_constraints(kept: DataFrame, overflow_files: DataFrame | None = None) -> DataFrame:
     """Kept lines typed to the fact schema; every upload holding an overflow is dropped whole.
 
-    The uploads to drop are found by a per-upload aggregate (one row per upload,
-    partially aggregated), then removed with a broadcast anti join, so a single huge
-    upload is never gathered into one window partition.
+    overflow_files lists those uploads, if the caller has already found them.
     """
-    if overflow_files is None:
-        overflow_files = kept.filter(overflow()).select("file_id").distinct()
-    good = kept.join(broadcast_if_small(overflow_files), "file_id", "left_anti")
-    return to_fact_types(good)
+    bad = overflowing_uploads(kept) if overflow_files is None else overflow_files.select("file_id")
+    return to_fact_types(kept.join(bad, "file_id", "left_anti"))
 
 
 def add_load_columns(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adyield.functions.exact import percentile_units
-from adyield.operators.reports import campaign_order, segment_totals
+from adyield.operators.reports import campaign_order, rolling_roas_by_segment, segment_totals
 from adyield.operators.scope import Scope, apply_scope
 from adyield.schema import ROAS_OUT, SEGMENT, THRESHOLD
 
@@ -193,3 +193,18 @@ def approx_distinct_segments(fact: DataFrame, scope: Scope | None = None, rsd: f
         .agg(F.approx_count_distinct(key, rsd).cast("bigint").alias("approx_segments"))
         .orderBy("platform")
     )
+
+
+def segment_roas_breaks(fact: DataFrame, scope: Scope | None = None) -> DataFrame:
+    """Segments with a rolling seven-day ROAS below their channel's median segment ROAS.
+
+    One row per such segment: the median, the first day below it with that day's
+    rolling ROAS, and the number of days below it.
+    """
+    medians = segment_totals(fact, scope).groupBy("platform").agg(percentile_units(F.col("roas"), 4, 0.5).alias("channel_median_roas"))
+    below = rolling_roas_by_segment(fact, scope).join(medians, "platform").filter(F.col("rolling_7d_roas") < F.col("channel_median_roas"))
+    return below.groupBy(*SEGMENT, "channel_median_roas").agg(
+        F.min("event_date").alias("first_break_date"),
+        F.min_by("rolling_7d_roas", "event_date").alias("rolling_7d_roas"),
+        F.count("*").cast("bigint").alias("days_below"),
+    )

@@ -25,7 +25,7 @@ def portfolio_kpis(fact: DataFrame, scope: Scope | None = None) -> DataFrame:
     return agg.withColumn(
         "blended_roas",
         F.when(F.col("total_spend") == 0, F.lit(0.0)).otherwise(
-            F.try_divide(F.col("total_revenue"), F.col("total_spend")).cast("double")
+            F.col("total_revenue").cast("double") / F.col("total_spend").cast("double")
         ),
     )
 

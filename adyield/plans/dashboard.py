@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adyield.operators import cuts, kpis, reports
+from adyield.operators.ranking import number_rows
 from adyield.operators.scope import Scope, apply_scope
 from adyield.schema import SEGMENT
 from adyield.session import cut_lineage
@@ -39,6 +40,22 @@ class DashboardTables:
     waste: DataFrame
     campaigns: DataFrame
 
+    def rows(self) -> DataFrame:
+        """Every row of the five tables: table_name, position in the table's order, and the row as JSON."""
+        tables = {
+            "channel_report": (self.channel_report, [F.col("roas").desc_nulls_first(), F.col("platform")]),
+            "weekly_totals": (self.weekly_totals, [F.col("week_start")]),
+            "portfolio": (self.portfolio, [F.col("total_spend")]),
+            "waste": (self.waste, [F.col("wasted_spend")]),
+            "campaigns": (self.campaigns, reports.campaign_order()),
+        }
+        out = None
+        for name, (table, order) in tables.items():
+            values = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}).alias("row_values")
+            part = number_rows(table, order).select(F.lit(name).alias("table_name"), "position", values)
+            out = part if out is None else out.unionByName(part)
+        return out
+
     def summary(self) -> DataFrame:
         """One headline row: portfolio and waste KPIs and the size of each table.
 

@@ -8,6 +8,7 @@ the snapshot is never committed and the previous one stays current.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from adyield.operators import cleaning, uploads
 from adyield.operators.audit import load_summary
-from adyield.session import broadcast_if_small, spread
 from adyield.schema import LOAD_COLUMNS, RAW_COLUMNS
 from adyield.sources.snapshots import FactStore
 
@@ -49,7 +49,7 @@ def cleaning_summary_by_file(landing: DataFrame, raw: DataFrame) -> DataFrame:
     """Cleaning counts per readable upload, with its object key."""
     per_file = cleaning.cleaning_summary_by_file(classified_lines(landing, raw))
     keys = uploads.readable_files(uploads.header_status(landing))
-    return per_file.join(broadcast_if_small(keys), "file_id").select(
+    return per_file.join(keys, "file_id").select(
         "file_id", "object_key", "seen", "kept", "incomplete", "negative", "flagged"
     ).orderBy("file_id")
 
@@ -79,28 +79,36 @@ class LoadResult:
         return load_summary(self.table)
 
 
-def _write(spark, store: FactStore, classified: DataFrame, name_hint: str | None, fail_on_overflow: bool) -> LoadResult:
-    classified = classified.persist()
-    try:
-        return _write_once(store, classified, name_hint, fail_on_overflow)
-    finally:
-        classified.unpersist()
-
+def _write(store: FactStore, lines: DataFrame, classified: DataFrame, name: str | None = None, outcomes: DataFrame | None = None) -> LoadResult:
+    """Write lines as a snapshot, the rejects of all classified lines and the outcomes; commit last.
 
-def _write_once(store: FactStore, classified: DataFrame, name_hint: str | None, fail_on_overflow: bool) -> LoadResult:
+    Whatever fails, the snapshot that was current before stays current.
+    """
     seen = Observation("cleaning")
-    observed = classified.observe(seen, *cleaning.summary_aggs())
-    name = name_hint or None
-    rows = _typed_for_load(observed, fail_on_overflow)
     try:
-        snap, n = store.write(rows, name)
+        snap, n = store.stage(_typed_for_load(lines.observe(seen, *cleaning.summary_aggs()), fail_on_overflow=True), name)
+        cleaning.rejected_lines(classified).write.parquet(f"{store.root}/_quarantine/{snap}")
+        if outcomes is not None:
+            outcomes.write.parquet(f"{store.root}/_outcomes/{snap}")
+        store.commit(snap, n)
     except Exception as exc:
         raise LoadError(f"load failed, the current snapshot is unchanged: {exc}") from exc
-    cleaning_rejects = cleaning.rejected_lines(classified)
-    cleaning_rejects.write.mode("errorifexists").parquet(f"{store.root}/_quarantine/{snap}")
     counts = {k: int(v) for k, v in seen.get.items()}
-    table = store.read_current().select(*LOADED_COLUMNS)
-    return LoadResult(snap, n, counts, table)
+    return LoadResult(snap, n, counts, store.read_current().select(*LOADED_COLUMNS))
+
+
+def store_quarantine(spark: SparkSession, rejects: DataFrame, root: str) -> DataFrame:
+    """Write rejected lines beside the fact table at root; returns them read back."""
+    path = f"{root}/_quarantine/{uuid.uuid4().hex}"
+    rejects.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def enforce_constraints(spark: SparkSession, kept: DataFrame, root: str) -> DataFrame:
+    """Kept lines typed to the fact schema, less the uploads with an overflow, which are recorded under root."""
+    path = f"{root}/_outcomes/{uuid.uuid4().hex}"
+    cleaning.overflowing_uploads(kept).withColumn("outcome", F.lit("failed_overflow")).write.parquet(path)
+    return cleaning.enforce_constraints(kept, spark.read.parquet(path))
 
 
 def load_ads_file(spark: SparkSession, landing: DataFrame, raw: DataFrame, file_id: int, root: str,
@@ -118,8 +126,11 @@ def load_ads_file(spark: SparkSession, landing: DataFrame, raw: DataFrame, file_
         raise LoadError(f"upload {file_id} ({st['object_key']}) is not a CSV under raw/: ignored")
     if st["missing_columns"]:
         raise LoadError(f"upload {file_id} lacks columns {list(st['missing_columns'])}: failed_header")
-    lines = spread(raw.filter(F.col("file_id") == F.lit(file_id)).select(*RAW_COLUMNS))
-    return _write(spark, FactStore(spark, root), cleaning.classify(lines), snapshot, fail_on_overflow=True)
+    lines = cleaning.classify(raw.filter(F.col("file_id") == F.lit(file_id)).select(*RAW_COLUMNS)).persist()
+    try:
+        return _write(FactStore(spark, root), lines, lines, snapshot)
+    finally:
+        lines.unpersist()
 
 
 def latest_of(outcomes: DataFrame) -> DataFrame:
@@ -129,26 +140,22 @@ def latest_of(outcomes: DataFrame) -> DataFrame:
     return loaded.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
-def latest_loadable(landing: DataFrame, raw: DataFrame) -> DataFrame:
-    return latest_of(uploads.upload_outcomes(landing, raw))
-
-
 def load_ads_batch(spark: SparkSession, landing: DataFrame, raw: DataFrame, root: str) -> LoadResult:
     """Load every eligible upload in one snapshot: the latest loaded upload of each key.
 
     The readable lines are classified once and kept for the run (persisted; a lost
     block is recomputed from the deterministic plan).  Outcomes, the chosen uploads,
     the snapshot and the quarantine all read that one classified frame.  Failed and
-    ignored uploads contribute nothing; the old snapshot stays current until the new
-    one commits.
+    ignored uploads contribute no rows, but their outcome is recorded under _outcomes/
+    and the rejects of every eligible upload under _quarantine/.  The old snapshot
+    stays current until all of that is written.
     """
     status = uploads.header_status(landing)
     classified = cleaning.classify(uploads.readable_lines(raw, landing)).persist()
     try:
         outcomes = uploads.outcomes_of(status, classified)
-        chosen = broadcast_if_small(latest_of(outcomes).select("file_id"))
-        lines = classified.join(chosen, "file_id", "left_semi")
-        return _write(spark, FactStore(spark, root), lines, None, fail_on_overflow=True)
+        lines = classified.join(latest_of(outcomes).select("file_id"), "file_id", "left_semi")
+        return _write(FactStore(spark, root), lines, classified, outcomes=outcomes)
     finally:
         classified.unpersist()
 

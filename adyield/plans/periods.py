@@ -1,8 +1,8 @@
 """Reports for every named period (full years and quarters) in one run.
 
-Fact rows are first rolled up to one row per key and day, then joined to the
-broadcast preset table on the date range and rolled up again per preset; the join
-touches the small daily aggregate, never the fact rows.
+Fact rows are first rolled up to one row per key and day, then joined on the date to
+the days of each preset and rolled up again per preset; the join touches the small
+daily aggregate, never the fact rows.
 """
 
 from __future__ import annotations
@@ -15,16 +15,14 @@ from adyield.operators.cuts import underperformers_loose
 from adyield.operators.reports import roas_by_campaign, roas_by_channel, with_ratios
 from adyield.operators.scope import Scope
 from adyield.schema import REVENUE_SUM, SEGMENT, SPEND_SUM
-from adyield.session import broadcast_if_small
 
 
 def _per_preset(fact: DataFrame, presets: DataFrame, keys: list) -> DataFrame:
     daily = fact.groupBy(*keys, "event_date").agg(
         F.sum("ad_spend").alias("s"), F.sum("revenue").alias("r"), F.sum("conversions").alias("c")
     )
-    p = broadcast_if_small(presets.select("preset_id", F.col("start_date").alias("_s"), F.col("end_date").alias("_e")), 100_000)
-    joined = daily.join(p, F.col("event_date").between(F.col("_s"), F.col("_e")))
-    return joined.groupBy("preset_id", *keys).agg(
+    days = presets.select("preset_id", F.explode(F.sequence("start_date", "end_date")).alias("event_date"))
+    return daily.join(days, "event_date").groupBy("preset_id", *keys).agg(
         F.sum("s").cast(SPEND_SUM).alias("total_spend"),
         F.sum("r").cast(REVENUE_SUM).alias("total_revenue"),
         F.sum("c").cast("bigint").alias("total_conversions"),

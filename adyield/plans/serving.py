@@ -21,7 +21,7 @@ from adyield.operators.scope import DEFAULT_END, DEFAULT_START, Scope
 from adyield.plans.dashboard import segment_days
 from adyield.plans.routes import SERVED, route
 from adyield.schema import REVENUE_SUM, SEGMENT, SPEND_SUM
-from adyield.session import broadcast_if_small, cut_lineage
+from adyield.session import cut_lineage
 from adyield.sources.exports import write_report
 
 SCOPE_KEY = ["_s", "_e", "_all", "_ch"]
@@ -152,8 +152,7 @@ def segment_figures(scopes: DataFrame, cal: _Calendar) -> DataFrame:
     """Per scope: segments with rows and the size of the loose underperformer cut.
 
     Each scope marks its two boundary days per channel, +1 at its last day and -1 at
-    the day before its first.  Joining the marks (one row per scope, channel and
-    boundary; size-checked before broadcasting) to the segments' running totals on
+    the day before its first.  Joining the marks to the segments' running totals on
     (channel, day) and summing sign x total per (scope, segment) gives each present
     segment's totals in the scope; segments without rows in it sum to zero rows.
     """
@@ -168,7 +167,7 @@ def segment_figures(scopes: DataFrame, cal: _Calendar) -> DataFrame:
     # The distinct boundary days in use: at most one per calendar day.
     days = [r["day"] for r in marks.select("day").distinct().collect()]
     running = cal.segments_at(sorted(days))
-    hits = running.join(broadcast_if_small(marks), ["platform", "day"])
+    hits = running.join(marks, ["platform", "day"])
     signed = lambda c: F.sum(F.col("sign") * F.col(c))
     per = hits.groupBy(*SCOPE_KEY, *SEGMENT).agg(
         signed("rows").alias("rows"),
@@ -212,6 +211,27 @@ def serve_report_requests(requests: DataFrame, fact: DataFrame) -> DataFrame:
     return answered.select("request_id", "route", "status", count.cast("bigint").alias("row_count")).orderBy("request_id")
 
 
+RESPONSE_SCHEMA = "request_id bigint, route string, status int, row_count bigint"
+
+
+def write_responses(spark: SparkSession, requests: DataFrame, fact: DataFrame, path: str) -> DataFrame:
+    """Answer every request and write one JSON line each under path; returns the answers read back.
+
+    An envelope holds the route and status, then either the applied bounds, the channel
+    and the number of report rows, or the error, with the valid routes if the route is unknown.
+    """
+    scopes = resolve_requests(requests).select("request_id", "_s", "_e", F.when(~F.col("_all"), F.col("_ch")).alias("_channel"))
+    served = lambda c: F.when(F.col("status") == 200, c)
+    envelopes = serve_report_requests(requests, fact).join(scopes, "request_id").select(
+        "request_id", "route", "status",
+        served(F.col("_s")).alias("start_date"), served(F.col("_e")).alias("end_date"), served(F.col("_channel")).alias("channel"), "row_count",
+        F.when(F.col("status") == 404, F.lit("unknown route")).when(F.col("status") == 500, F.lit("invalid date")).alias("error"),
+        F.when(F.col("status") == 404, F.array(*[F.lit(r) for r in SERVED])).alias("valid_routes"),
+    )
+    envelopes.write.json(path)
+    return spark.read.schema(RESPONSE_SCHEMA).json(path)
+
+
 def kpis_per_request(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """Portfolio totals and blended ROAS under the scope of every request answered with 200."""
     ok = resolve_requests(requests).filter(F.col("status") == 200)
@@ -225,7 +245,7 @@ def kpis_per_request(requests: DataFrame, fact: DataFrame) -> DataFrame:
         "request_id",
         spend.alias("total_spend"),
         revenue.alias("total_revenue"),
-        F.when(spend == 0, F.lit(0.0)).otherwise(F.try_divide(revenue, spend).cast("double")).alias("blended_roas"),
+        F.when(spend == 0, F.lit(0.0)).otherwise(revenue.cast("double") / spend.cast("double")).alias("blended_roas"),
     ).orderBy("request_id")
 
 

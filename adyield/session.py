@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -53,23 +52,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df reliably in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast df only when it is measured to hold at most max_rows rows.
-
-    Beyond the bound the join is left to Spark (a shuffle join, with adaptive
-    skew splitting), so the broadcast never grows with the data unchecked.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """df spread over at least the default parallelism before CPU-heavy row work.
-
-    Large inputs already arrive in many splits and pass through unchanged; only an
-    input with fewer partitions than task slots (one small file) is redistributed.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

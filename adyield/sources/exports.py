@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,9 +65,9 @@ def write_report(spark: SparkSession, report: DataFrame, route: str, scope: Scop
     """Write a report as an envelope folder; return its manifest read back.
 
     path/results holds the rows as JSON lines in report order (a distributed,
-    range-partitioned write; part files sort in row order) and path/manifest one
-    row with the route, applied bounds, channel and row count, counted on the same
-    pass as the write.
+    range-partitioned write; part files sort in row order), path/manifest one row
+    with the route, applied bounds, channel and row count, counted on the same pass as
+    the write, and path/envelope the whole envelope as one JSON document.
     """
     seen = Observation(f"report_{abs(hash(path))}")
     ordered = report.orderBy(sort_key).observe(seen, F.count(F.lit(1)).alias("n"))
@@ -75,17 +77,25 @@ def write_report(spark: SparkSession, report: DataFrame, route: str, scope: Scop
         [(route, scope.start.isoformat(), scope.end.isoformat(), scope.channel, n)], MANIFEST_SCHEMA
     )
     manifest.coalesce(1).write.mode("errorifexists").json(f"{path}/manifest")
+    write_document(report, route, scope, sort_key, n, f"{path}/envelope")
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{path}/manifest")
 
 
-def export_report_json(spark: SparkSession, report: DataFrame, route: str, scope: Scope, sort_key: Column, path: str) -> DataFrame:
-    """Write a report envelope folder and its single-document form (path/envelope); return the envelope.
+def write_document(report: DataFrame, route: str, scope: Scope, sort_key: Column, count: int, path: str) -> None:
+    """Write one JSON document: route, bounds, channel, count and the rows as an array, a row per line.
 
-    The single document holds every row of the report in one value, so it is
-    built in one task; write_report alone is the form for very large reports.
+    One task sorts the rows and writes them one after the other; they are never held in one value.
     """
+    head = {"route": route, "start_date": scope.start.isoformat(), "end_date": scope.end.isoformat(), "channel": scope.channel, "count": count}
+    place = F.row_number().over(Window.orderBy(sort_key)).cast("long")
+    rows = report.select(place.alias("line"), F.to_json(F.struct(*report.columns), _JSON).alias("value"))
+    rows = rows.withColumn("value", F.when(F.col("line") > 1, F.concat(F.lit(","), "value")).otherwise(F.col("value")))
+    frame = [(0, json.dumps(head, ensure_ascii=False)[:-1] + ', "results": ['), (count + 1, "]}")]
+    ends = report.sparkSession.createDataFrame(frame, "line long, value string")
+    ends.unionByName(rows).repartition(1).sortWithinPartitions("line").select("value").write.text(path)
+
+
+def export_report_json(spark: SparkSession, report: DataFrame, route: str, scope: Scope, sort_key: Column, path: str) -> DataFrame:
+    """Write a report as an envelope folder; return the envelope as one row, its rows as JSON text."""
     write_report(spark, report, route, scope, sort_key, path)
-    env = envelope(report, route, scope, sort_key)
-    env.coalesce(1).write.mode("errorifexists").options(**_JSON).json(f"{path}/envelope")
-    schema = MANIFEST_SCHEMA + ", results string"
-    return spark.read.schema(schema).json(f"{path}/envelope")
+    return envelope(report, route, scope, sort_key)

@@ -64,10 +64,15 @@ class FactStore:
         return any(c.split("~")[1] == name or c.split("~")[1].startswith(name + "-a") for c in self.commits())
 
     def write(self, df: DataFrame, name: str | None = None) -> tuple[str, int]:
-        """Write df as a new snapshot and make it current; returns (name, rows written).
+        """Write df as a new snapshot and make it current; returns (name, rows written)."""
+        name, rows = self.stage(df, name)
+        self.commit(name, rows)
+        return name, rows
+
+    def stage(self, df: DataFrame, name: str | None = None) -> tuple[str, int]:
+        """Write df as a new snapshot that is not current yet; returns (name, rows written).
 
-        When the write fails, the partial folder written by this call is removed and
-        the previous snapshot stays current.
+        When the write fails, the partial folder written by this call is removed.
         """
         name = name or f"s{uuid.uuid4().hex[:16]}"
         if "~" in name:
@@ -86,9 +91,7 @@ class FactStore:
             if self._fs.exists(self._Path(target)):
                 self._fs.delete(self._Path(target), True)
             raise
-        rows = int(seen.get["rows"])
-        self.commit(name, rows)
-        return name, rows
+        return name, int(seen.get["rows"])
 
     def commit(self, name: str, rows: int) -> None:
         """Make the fully written snapshot `name` current."""

@@ -95,3 +95,9 @@ def test_canonicalize_columns_reports_missing_and_extra(spark):
 def test_clean_splits_one_classification(spark):
     kept, rejected = cleaning.clean(case_lines(spark))
     assert kept.count() + rejected.count() == len(CASES)
+
+
+def test_cpc_drift_lists_lines_off_spend_per_click(spark):
+    lines = raw_frame(spark, [raw_line(1), raw_line(2, cpc="2.10"), raw_line(3, clicks="0", ctr="0", cpc="1"), raw_line(4, clicks="0", ctr="0", cpc="0")])
+    found = {r.file_id: (r.cpc, r.actual_cpc) for r in cleaning.cpc_drift(cleaning.kept_lines(cleaning.classify(lines))).collect()}
+    assert found == {2: (2.1, 2.0), 3: (1.0, 0.0)}

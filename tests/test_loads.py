@@ -57,6 +57,29 @@ def test_batch_load_takes_latest_good_upload_per_key(spark, scratch):
     result = loads.load_ads_batch(spark, notes, lines, root)
     # a.csv: upload 2 (2 lines) is newest; b.csv: upload 4 overflows, so upload 3 stands.
     assert result.rows_written == 3
+    recorded = {r.file_id: r.outcome for r in spark.read.parquet(f"{root}/_outcomes/{result.snapshot}").collect()}
+    assert recorded == {1: "loaded", 2: "loaded", 3: "loaded", 4: "failed_overflow"}
+
+
+def test_failed_quarantine_leaves_the_old_table_current(spark, scratch):
+    root = os.path.join(scratch, "table")
+    notes = notifications(spark, [notification(1, "raw/a.csv", 1)])
+    first = loads.load_ads_file(spark, notes, raw_frame(spark, [raw_line(1)]), 1, root)
+    lines = raw_frame(spark, [raw_line(1), raw_line(1), raw_line(1, revenue="x")])
+    spark.range(1).write.parquet(f"{root}/_quarantine/taken")
+    with pytest.raises(loads.LoadError):
+        loads.load_ads_file(spark, notes, lines, 1, root, snapshot="taken")
+    assert snapshots.FactStore(spark, root).current() == (first.snapshot, 1)
+
+
+def test_batch_quarantines_rejects_of_failed_uploads(spark, scratch):
+    root = os.path.join(scratch, "table")
+    notes = notifications(spark, [notification(1, "raw/a.csv", 1), notification(2, "raw/b.csv", 2)])
+    lines = raw_frame(spark, [raw_line(1), raw_line(2, clicks="1e19"), raw_line(2, clicks="-1e19"), raw_line(2, clicks="12\n")])
+    result = loads.load_ads_batch(spark, notes, lines, root)
+    rejects = spark.read.parquet(f"{root}/_quarantine/{result.snapshot}").collect()
+    assert result.rows_written == 1
+    assert sorted((r.clicks, r.reject_reason) for r in rejects) == [("-1e19", "negative"), ("12\n", "incomplete")]
 
 
 def write_csv(path, header, rows):
@@ -98,6 +121,8 @@ def test_report_envelope_keeps_order_and_nulls(spark, scratch):
     results = json.loads(env.results)
     assert [x["platform"] for x in results] == ["TikTok Ads", "Meta Ads", "Google Ads"]
     assert results[0]["roas"] is None and results[1]["roas"] == 4.8
+    document = json.loads("".join(r.value for r in spark.read.text(os.path.join(scratch, "env", "envelope"), wholetext=True).collect()))
+    assert document["count"] == len(document["results"]) == 3 and document["results"] == results and document["channel"] is None
 
 
 def test_unknown_report_lists_valid_names(spark):

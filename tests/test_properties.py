@@ -97,18 +97,6 @@ def test_cut_reuses_the_segment_aggregate_for_its_thresholds(spark):
     assert "ReusedExchange" in plan
 
 
-
-def test_spread_only_redistributes_inputs_with_few_partitions(spark):
-    from adyield.session import spread
-
-    slots = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() >= slots
-    many = spark.range(100).repartition(slots * 2)
-    assert spread(many).rdd.getNumPartitions() == slots * 2
-    assert sorted(r.id for r in spread(one).collect()) == list(range(100))
-
-
 def test_weekly_totals_equal_weekly_channels_summed(spark):
     fact = facts(spark)
     summed = reports.weekly_channel(fact).groupBy("week_start").agg(

@@ -1,9 +1,12 @@
 """Reports on small hand-worked fact tables."""
 
+import datetime as dt
+import json
 from decimal import Decimal as D
 
 from adyield.operators import cuts, kpis, reports
 from adyield.operators.scope import Scope
+from adyield.plans import dashboard, serving
 from factrows import EDGE_ROWS, fact_rows
 
 
@@ -155,3 +158,56 @@ def test_empty_scope_page_and_rank(spark):
     assert cuts.segment_thresholds(fact, empty).first().asDict() == {
         "segments": 0, "median_spend": None, "median_roas": None, "p25_roas": None,
     }
+
+
+SEARCH = ("Google Ads", "Search", "Retail", "India")
+VIDEO = ("Google Ads", "Video", "Retail", "India")
+
+
+def _day(i, day, segment, spend, revenue):
+    """A made-up fact row with only the columns that the reports read."""
+    return (i, dt.date(2024, 1, day), *segment, D(spend), D(revenue), 1)
+
+
+def _facts(spark, rows):
+    return spark.createDataFrame(
+        rows, "id long, event_date date, platform string, campaign_type string, industry string, country string, ad_spend decimal(12,2), revenue decimal(14,2), conversions int"
+    )
+
+
+def test_segment_breaks_below_the_channel_median(spark):
+    rows = [_day(1, 1, SEARCH, 100, 500), _day(2, 2, SEARCH, 100, 100), _day(3, 1, VIDEO, 100, 100), _day(4, 20, VIDEO, 100, 500)]
+    # Both segments earn 3.0 over all days, so that is the median.
+    found = {r.campaign_type: r for r in cuts.segment_roas_breaks(_facts(spark, rows)).collect()}
+    assert set(found) == {"Video"}
+    assert (found["Video"].first_break_date, found["Video"].rolling_7d_roas, found["Video"].days_below) == (dt.date(2024, 1, 1), D("1.0000"), 1)
+
+
+def test_tiny_blended_ratio_keeps_its_digits(spark):
+    row = kpis.portfolio_kpis(_facts(spark, [_day(1, 1, SEARCH, "9999999999.99", "0.01")])).first()
+    assert row.blended_roas == 0.01 / 9999999999.99
+
+
+def test_dashboard_rows_equal_each_report(spark):
+    fact = fact_rows(spark, EDGE_ROWS)
+    rows = dashboard.dashboard_tables(fact).rows().orderBy("table_name", "position").collect()
+    of = lambda name: [json.loads(r.row_values) for r in rows if r.table_name == name]
+    assert [r["platform"] for r in of("channel_report")] == [r.platform for r in reports.roas_by_channel(fact).collect()]
+    assert [r["country"] for r in of("campaigns")] == [r.country for r in reports.roas_by_campaign(fact).collect()]
+    assert len(of("weekly_totals")) == reports.weekly_totals(fact).count() and len(of("portfolio")) == len(of("waste")) == 1
+
+
+def test_every_request_gets_an_envelope(spark, scratch):
+    """Made-up requests: each route, an unknown one, a bad date, reversed dates and an empty channel."""
+    fact = _facts(spark, [_day(1, 3, SEARCH, 100, 500), _day(2, 10, SEARCH, 100, 100), _day(3, 10, VIDEO, 50, 100)])
+    asked = [
+        (1, "/roas-by-channel", None, None, None), (2, "/roas-by-campaign", "2024-01-01", "2024-01-05", None),
+        (3, "/underperformers", None, None, "Google Ads"), (4, "/rolling-roas", "2024-01-03", None, None), (5, "/wow-efficiency", None, None, None),
+        (6, "/nothing", None, None, None), (7, "/rolling-roas", "soon", None, None), (8, "/rolling-roas", "2024-02-01", "2024-01-01", None),
+        (9, "/roas-by-channel", None, None, ""),
+    ]
+    requests = spark.createDataFrame(asked, "request_id long, route string, start_date string, end_date string, channel string")
+    answers = {r.request_id: (r.status, r.row_count) for r in serving.write_responses(spark, requests, fact, f"{scratch}/answers").collect()}
+    assert answers == {1: (200, 1), 2: (200, 1), 3: (200, 0), 4: (200, 2), 5: (200, 2), 6: (404, None), 7: (500, None), 8: (200, 0), 9: (200, 0)}
+    written = {r["request_id"]: r for r in map(json.loads, (r.value for r in spark.read.text(f"{scratch}/answers").collect()))}
+    assert "/rolling-roas" in written[6]["valid_routes"] and written[7]["error"] == "invalid date" and written[2]["end_date"] == "2024-01-05"
