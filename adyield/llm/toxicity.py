@@ -134,7 +134,8 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRA
         .where(F.col("n") >= MIN_DOCUMENTS)
         .withColumn("lift", (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share + 1))
     )
-    chosen = counted.orderBy(F.desc(F.abs("lift")), "term").limit(MAX_TERMS).collect()
+    # Terms that clean documents use as often tell nothing, and would fill the driver's memory.
+    chosen = counted.where("lift > 0").orderBy(F.desc("lift"), "term").limit(MAX_TERMS).collect()
     index = {r["term"]: i for i, r in enumerate(chosen)}
     marked = np.array([r["toxic"] > 0.5 * r["n"] for r in chosen], dtype=bool)
 
@@ -142,10 +143,9 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRA
         return [v for pair in sorted((index[t], c) for t, c in text_terms(text).items() if t in index) for v in pair]
 
     rows = known.select("doc_id", "_toxic", column_function(encode, "array<int>")("text").alias("terms")).toPandas().sort_values("doc_id")
-    pairs = [np.asarray(t, dtype=np.int64).reshape(-1, 2) for t in rows["terms"]]
-    sparse = np.concatenate(pairs)
-    row = np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
-    uses = np.bincount(row, sparse[:, 1] * marked[sparse[:, 0]], len(pairs))
+    sparse = np.concatenate(rows["terms"].to_list()).astype(np.int64).reshape(-1, 2)
+    row = np.repeat(np.arange(len(rows)), [len(t) // 2 for t in rows["terms"]])
+    uses = np.bincount(row, sparse[:, 1] * marked[sparse[:, 0]], len(rows))
     is_toxic = rows["_toxic"].to_numpy() > 0
     steps = np.quantile(uses[is_toxic], np.arange(1, GRADES - 1) / (GRADES - 1))
     grades = np.where(is_toxic, 1 + np.searchsorted(steps, uses, side="left"), 0)
