@@ -50,9 +50,9 @@ def parse_headers(head: bytes) -> tuple[str, list[tuple[str, str]]]:
     return first, fields
 
 
-def visible_text(page: str) -> str:
-    """The text of an HTML page: a line per block, without markup, scripts, styles and comments."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page.replace("\n", " ").replace("\r", " ")))))
+def visible_text(shown: str) -> str:
+    """The text of HTML without hidden parts: a line per block, without markup."""
+    text = html.unescape(TAG.sub("", BREAK.sub("\n", shown.replace("\n", " ").replace("\r", " "))))
     return "\n".join(line for line in (" ".join(part.split()) for part in text.split("\n")) if line)
 
 
@@ -80,12 +80,13 @@ def derive(record: bytes | None) -> list[dict]:
     is_html = "html" in kind.lower()
     payload = warc.get("warc-payload-digest") or digest(body)
     title = TITLE.search(page) if is_html else None
-    links = [one_line(html.unescape(a or b or c)) for a, b, c in LINK.findall(HIDDEN.sub(" ", page))] if is_html else []
+    shown = HIDDEN.sub(" ", page) if is_html else ""
+    links = [one_line(html.unescape(a or b or c)) for a, b, c in LINK.findall(shown)]
     about = [("http-status", status), *((f"http-header-{n}", v) for n, v in http), ("title", one_line(html.unescape(title[1])) if title else "")]
     about += [("outlink", link) for link in dict.fromkeys(links) if link]
     blocks = {
         "metadata": ("application/warc-fields", "".join(f"{n}: {one_line(v)}\r\n" for n, v in about if v)),
-        "conversion": ("text/plain; charset=utf-8", visible_text(page) if is_html else page if kind.lower().startswith("text/") else ""),
+        "conversion": ("text/plain; charset=utf-8", visible_text(shown) if is_html else page if kind.lower().startswith("text/") else ""),
     }
     return [_record(name, content_type, text, warc, payload) for name, (content_type, text) in blocks.items()]
 
