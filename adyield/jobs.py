@@ -9,10 +9,12 @@ Report jobs run with the default scope: every date and every channel.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.operators import audit, cleaning, cuts, kpis, labels, reports, scope, uploads
+from adyield.operators import audit, cleaning, cuts, kpis, labels, moves, reports, scope, uploads
 from adyield.plans import dashboard as dash
 from adyield.plans import loads, periods, reconcile, routes, serving
 from adyield.session import work_dir
@@ -167,6 +169,16 @@ def flagged_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.flagged_spend_by_channel(_fact(spark, data_dir))
 
 
+def reallocation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the spend of each strictly flagged segment would earn most in the same market."""
+    return moves.reallocation_targets(_fact(spark, data_dir))
+
+
+def spend_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elasticity of revenue and marginal ROAS per segment."""
+    return moves.spend_response(_fact(spark, data_dir))
+
+
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the dashboard's five tables for the full scope, as JSON with its table and position."""
     return dash.dashboard_tables(_fact(spark, data_dir)).rows()
@@ -371,6 +383,12 @@ def load_ads_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_ads_batch(spark, _landing(spark, data_dir), _raw(spark, data_dir), work_dir(spark, "fact-table")).table
 
 
+def reload_impact(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+    """Report rows that the uploads from `since` on (by default, the latest loaded upload) have changed."""
+    landing, raw = _landing(spark, data_dir), _raw(spark, data_dir)
+    return loads.reload_impact(spark, landing, raw, work_dir(spark, "reload"), since)
+
+
 # Exports.
 def export_fact_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight-column row extract as JSON lines and read it back."""

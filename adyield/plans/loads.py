@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adyield.operators import cleaning, uploads
+from adyield.operators import cleaning, moves, uploads
 from adyield.operators.audit import load_summary
 from adyield.schema import LOAD_COLUMNS, RAW_COLUMNS
 from adyield.sources.snapshots import FactStore
@@ -160,6 +161,22 @@ def load_ads_batch(spark: SparkSession, landing: DataFrame, raw: DataFrame, root
         classified.unpersist()
 
 
+def reload_impact(spark: SparkSession, landing: DataFrame, raw: DataFrame, root: str, since: datetime | None = None) -> DataFrame:
+    """Report rows that differ between a load of all uploads and one of those before `since`.
+
+    By default `since` is the time of the latest upload that loads.  Both tables are written under root.
+    """
+    new = load_ads_batch(spark, landing, raw, f"{root}/new")
+    if since is None:
+        outcomes = spark.read.parquet(f"{root}/new/_outcomes/{new.snapshot}")
+        latest = outcomes.filter("outcome = 'loaded'").agg(F.max("uploaded_at").alias("at"))
+        before = F.col("uploaded_at") < latest.scalar()
+    else:
+        before = F.col("uploaded_at") < F.lit(since)
+    old = load_ads_batch(spark, landing.filter(before), raw, f"{root}/old")
+    return moves.reload_impact(old.table, new.table)
+
+
 def upload_freshness(landing: DataFrame, raw: DataFrame) -> DataFrame:
     """Per object key: its latest upload, that upload's outcome and the days its kept lines cover.
 
