@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
+from statistics import linear_regression
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,9 @@ from adyield.llm.batches import column_function
 from adyield.session import cut_lineage
 
 CUTOFF = 5
+# Types seen r times become rarer as r to this power: where one count alone gives no slope, and at
+# least, as a flatter line would discount nothing.
+ZIPF_SLOPE, FLATTEST_SLOPE = -2.0, -1.001
 
 
 def _token(word: bytes) -> int:
@@ -58,16 +62,21 @@ def neighbours(docs: DataFrame) -> DataFrame:
 def good_turing(counts: dict[int, int]) -> list[float]:
     """The share of their counts that types seen 1 to CUTOFF times keep.
 
-    counts tells how many types were seen r times.  Where it gives no share between 0 and 1,
-    as in very small corpora, nothing is discounted.
+    counts tells how many types were seen r times.  Copied texts make some r far more common than
+    their neighbours, so the shares follow a line through the logarithms (Simple Good-Turing): every
+    r is discounted, and what is kept of it rises with r.
     """
-    n = [counts.get(r, 0) for r in range(CUTOFF + 2)]
-    rest = (CUTOFF + 1) * n[CUTOFF + 1] / n[1] if n[1] else 1.0
-    shares = []
-    for r in range(1, CUTOFF + 1):
-        share = ((r + 1) * n[r + 1] / (r * n[r]) - rest) / (1 - rest) if n[r] and rest < 1 else 1.0
-        shares.append(share if 0 < share < 1 else 1.0)
-    return shares
+    seen = sorted(counts)
+    points = []
+    for i, r in enumerate(seen):
+        # Types are spread over the gap between the neighbouring counts.
+        before = seen[i - 1] if i else 0
+        after = seen[i + 1] if i + 1 < len(seen) else 2 * r - before
+        points.append((math.log(r), math.log(2 * counts[r] / (after - before))))
+    slope = linear_regression(*zip(*points)).slope if len(points) > 1 else ZIPF_SLOPE
+    power = min(slope, FLATTEST_SLOPE) + 1
+    rest = (CUTOFF + 1) ** power
+    return [((1 + 1 / r) ** power - rest) / (1 - rest) for r in range(1, CUTOFF + 1)]
 
 
 def _discounted(count: str, shares: list[float]) -> Column:
@@ -78,7 +87,8 @@ def _discounted(count: str, shares: list[float]) -> Column:
 
 
 def _seen_times(table: DataFrame) -> dict[int, int]:
-    return {r["c"]: r["n"] for r in table.where(F.col("c") <= CUTOFF + 1).groupBy("c").agg(F.count("*").alias("n")).collect()}
+    """How many rows have each count; N tokens have at most sqrt(2 N) different counts."""
+    return {r["c"]: r["n"] for r in table.groupBy("c").agg(F.count("*").alias("n")).collect()}
 
 
 @dataclass

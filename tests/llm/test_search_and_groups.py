@@ -168,3 +168,19 @@ def test_language_model_is_normalised_and_counts_are_right(spark):
         want += math.log10(p / (totals[h] + 1))
     assert rows[1].score == pytest.approx(want) and (rows[1].n_tokens, rows[1].n_known) == (4, 3)
     assert rows[2].n_tokens == 1 and rows[2].score == pytest.approx(math.log10(gains[katz.START][katz.END] / (len(texts) + 1)))
+
+
+def test_kept_counts_rise_on_a_corpus_with_copies(spark):
+    """Made-up texts, a third of them stored four times."""
+    rng = random.Random(12)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(30)) for _ in range(90)]
+    docs = spark.createDataFrame([(t,) for t in texts + texts[:30] * 3], "text string")
+    pairs = Counter()
+    for text in texts + texts[:30] * 3:
+        for h, w, n in zip(*katz.text_pairs(text)):
+            pairs[h, w] += n
+    kept = {pairs[r.h, r.w]: 10**r.gain for r in katz.train(docs).pairs.collect()}
+    few = [kept[r] for r in range(1, katz.CUTOFF + 2)]
+    assert few == sorted(few) and all(0 < k < r for r, k in enumerate(few[:-1], 1))
+    for counts in ({1: 9}, {4: 9}, {1: 5, 2: 5, 3: 5}, {1: 1, 9: 400}):
+        assert all(0 < share < 1 for share in katz.good_turing(counts))
