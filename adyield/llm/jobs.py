@@ -77,10 +77,10 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log10 probability of every document by a model trained on nine tenths of them."""
+    """Log10 probability of every document by a model of three-word runs trained on nine tenths of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = fold("doc_id", 10) == 0
-    model = katz.train(docs.where(~held_out))
+    model = katz.train(docs.where(~held_out), order=3)
     return katz.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

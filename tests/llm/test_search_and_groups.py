@@ -177,10 +177,49 @@ def test_kept_counts_rise_on_a_corpus_with_copies(spark):
     docs = spark.createDataFrame([(t,) for t in texts + texts[:30] * 3], "text string")
     pairs = Counter()
     for text in texts + texts[:30] * 3:
-        for h, w, n in zip(*katz.text_pairs(text)):
+        for h, w, n in zip(*katz.text_runs(text, 2)):
             pairs[h, w] += n
     kept = {pairs[r.h, r.w]: 10**r.gain for r in katz.train(docs).pairs.collect()}
     few = [kept[r] for r in range(1, katz.CUTOFF + 2)]
     assert few == sorted(few) and all(0 < k < r for r, k in enumerate(few[:-1], 1))
     for counts in ({1: 9}, {4: 9}, {1: 5, 2: 5, 3: 5}, {1: 1, 9: 400}):
         assert all(0 < share < 1 for share in katz.good_turing(counts))
+
+
+def test_longer_runs_back_off_to_shorter_ones(spark):
+    """Made-up texts, against a plain recursion; the first two new ones hold the same pairs in another order."""
+    rng = random.Random(13)
+    texts = ["a b a c a"] * 3 + [" ".join(f"w{int(rng.paretovariate(0.8))}" for _ in range(20)) for _ in range(120)]
+    model = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"), order=3)
+    counts = {1: Counter(), 2: Counter(), 3: Counter()}
+    for text in texts:
+        path = [katz.START] * 2 + [katz._token(w.encode()) for w in text.split()] + [katz.END]
+        for i in range(2, len(path)):
+            for size in counts:
+                counts[size][tuple(path[i - size + 1:i + 1])] += 1
+    shares = {size: katz.good_turing(Counter(c.values())) for size, c in counts.items()}
+    after = defaultdict(list)
+    for c in counts.values():
+        for run in c:
+            after[run[:-1]].append(run)
+
+    def kept(run):
+        c = counts[len(run)][run]
+        return c * (shares[len(run)][c - 1] if c <= katz.CUTOFF else 1)
+
+    def p(run):
+        seen = after[run[:-1]]
+        total = sum(counts[len(run)][r] for r in seen) + 1
+        if run in seen:
+            return kept(run) / total
+        rest = total - sum(kept(r) for r in seen)
+        if len(run) == 1:
+            return rest / total
+        return rest / total / (1 - sum(p(r[1:]) for r in seen)) * p(run[1:])
+
+    new = ["a b a c a", "a c a b a", "w1 w1 w2 unheard w1 w3", texts[-1], ""]
+    found = {r.doc_id: r.score for r in katz.score(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), model).collect()}
+    for i, text in enumerate(new):
+        path = [katz.START] * 2 + [katz._token(w.encode()) for w in text.split()] + [katz.END]
+        assert found[i] == pytest.approx(sum(math.log10(p(tuple(path[k - 2:k + 1]))) for k in range(2, len(path))))
+    assert found[0] > found[1] + 0.1
