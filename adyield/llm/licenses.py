@@ -1,9 +1,9 @@
 """License scans with template markup.
 
 A template is the wording of a notice in which <<beginOptional>> ... <<endOptional>> marks text that
-may be missing and <<var;name=...;words=N>> stands for up to N words of any kind.  It is compiled to an
-automaton over words; a place in a text is accepted where all mandatory words follow exactly.
-Plain phrases are searched besides.
+may be missing, <<oneOf;...;...>> stands for one of several wordings and <<var;name=...;words=N>> for up
+to N words of any kind.  It is compiled to an automaton over words; a place in a text is accepted where
+all mandatory words follow exactly.  Plain phrases are searched besides.
 """
 
 from __future__ import annotations
@@ -18,22 +18,57 @@ from pyspark.sql import functions as F
 # Fixed phrases and the label that each of them gives.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Wording of common notices, by label.
+BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+ISC_OPENING = (
+    "Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies"
+)
+MIT_OPENING = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of <<var;name=software;words=8>> and associated documentation files "
+    "<<beginOptional>>(the \"Software\")<<endOptional>>, to deal in the <<var;name=software;words=3>> without restriction"
+)
+
+# Wording of common notices and the whole mandatory wording of short licenses, by label.
 TEMPLATES = {
     "apache-2.0": "licensed under the Apache License<<beginOptional>>, Version 2.0<<endOptional>>"
     "<<beginOptional>> (the \"License\"); you may not use this file except in compliance with the License<<endOptional>>",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "bsd": f"{BSD_OPENING}: <<var;name=bullet;words=1>> Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "<<var;name=bullet;words=1>> Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution. "
+    "<<beginOptional>><<var;name=bullet;words=1>> All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by <<var;name=organization;words=20>><<endOptional>>"
+    "<<beginOptional>><<var;name=bullet;words=1>> Neither the name of <<var;name=organization;words=20>> nor the names of <<var;name=owner;words=4>> contributors may be used "
+    "to endorse or promote products derived from this software without specific prior written permission. <<endOptional>>"
+    "THIS SOFTWARE IS PROVIDED BY <<var;name=holder;words=20>> \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, "
+    "THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var;name=holder;words=20>> BE LIABLE FOR ANY DIRECT, "
+    "INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; "
+    "OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) "
+    "ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE",
+    "bsd-opening": BSD_OPENING,
     "cc-by-nc": "licensed under <<beginOptional>>a <<endOptional>><<beginOptional>>the <<endOptional>>CC BY-NC<<beginOptional>>-<<var;name=terms;words=1>><<endOptional>> <<var;name=version;words=2>>",
     "cc-by-notice": "licensed under <<beginOptional>>a <<endOptional>>Creative Commons Attribution<<var;name=terms;words=4>> License",
     "gpl-notice": "licensed under the <<beginOptional>>terms of the <<endOptional>>GNU <<beginOptional>>Lesser <<endOptional>><<beginOptional>>Affero <<endOptional>>"
     "General Public License<<beginOptional>>, version <<var;name=version;words=1>><<endOptional>>",
-    "isc": "Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose with or without fee is hereby granted, "
-    "provided that the above copyright notice and this permission notice appear in all copies",
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of <<var;name=software;words=8>> and associated documentation files "
-    "<<beginOptional>>(the \"Software\")<<endOptional>>, to deal in the <<var;name=software;words=3>> without restriction",
+    "isc": f"{ISC_OPENING}. THE SOFTWARE IS PROVIDED \"AS IS\" AND <<var;name=holder;words=20>> <<oneOf;DISCLAIMS;DISCLAIM>> ALL WARRANTIES WITH REGARD TO THIS SOFTWARE "
+    "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var;name=holder;words=20>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, "
+    "OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, "
+    "ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE",
+    "isc-opening": ISC_OPENING,
+    "mit": f"{MIT_OPENING}, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+    "and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+    "The above copyright notice and this permission notice <<beginOptional>>(including the next paragraph) <<endOptional>>shall be included in all copies or substantial portions "
+    "of the Software. THE Software IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, "
+    "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "<<oneOf;NONINFRINGEMENT;NON-INFRINGEMENT>>. IN NO EVENT SHALL <<var;name=holder;words=20>> BE LIABLE FOR ANY CLAIM, "
+    "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE Software "
+    "OR THE USE OR OTHER DEALINGS IN THE Software",
     "mit-notice": "<<beginOptional>>released <<endOptional>><<beginOptional>>licensed <<endOptional>><<beginOptional>>distributed <<endOptional>>under the <<beginOptional>>terms of the <<endOptional>>MIT License",
+    "mit-opening": MIT_OPENING,
 }
 
+# Opening words count only where the whole license does not follow.
+OPENINGS = {"bsd-opening": "bsd", "isc-opening": "isc", "mit-opening": "mit"}
+
 SEPARATORS = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 MARKUP = re.compile(r"<<(.*?)>>", re.S)
 
@@ -57,6 +92,14 @@ class TemplateAutomaton:
                 open_at.append(len(self.words))
             elif part == "endOptional":
                 self.free.setdefault(open_at.pop(), []).append(len(self.words))
+            elif part.startswith("oneOf;"):
+                start, ends = len(self.words), []
+                for choice in part.split(";")[1:]:
+                    self.free.setdefault(start, []).append(len(self.words))
+                    ends.append(len(self.words) + len(license_words(choice)))
+                    self.words += [*license_words(choice), b""]  # no word leads from one choice into the next
+                for end in ends:
+                    self.free.setdefault(end, []).append(len(self.words))
             else:
                 size = int(dict(f.split("=", 1) for f in part.split(";")[1:]).get("words", 1))
                 start = len(self.words)
@@ -122,10 +165,12 @@ def scan_text(text: str | None) -> dict:
             spans.append((word, word + size))
             phrase_labels.add(label)
             at = joined.find(needle, at + 1)
+    whole = set()
     for label, (anchor, automaton) in automata().items():
         if anchor in joined:
             for at, word in enumerate(words):
-                if word in automaton.first and (end := automaton.match(words, at)) > at:
+                if word in automaton.first and (OPENINGS.get(label), at) not in whole and (end := automaton.match(words, at)) > at:
+                    whole.add((label, at))
                     labels.add(label)
                     spans.append((at, end))
     covered, last = 0, 0

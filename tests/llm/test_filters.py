@@ -67,12 +67,56 @@ def test_license_phrases_templates_and_places():
     assert (found["n_words"], found["n_base"], found["first_word"], found["last_word"]) == (9, 3, 1, 7)
     assert found["base_labels"] == "cc-by,reserved"
     text = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"
-    assert licenses.scan_text(text)["labels"] == "mit"
+    assert licenses.scan_text(text)["labels"] == "mit-opening"
     assert licenses.scan_text(text.replace("free of charge", "for a fee"))["labels"] == ""
     assert licenses.scan_text("Licensed under the Apache License, Version 2.0")["score"] == 1.0
     assert licenses.scan_text(None)["n_words"] == licenses.scan_text("")["n_words"] == 0
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def test_only_whole_licenses_get_their_label():
+    """The changes to the license texts are made up."""
+    for label, text in {"mit": MIT, "isc": ISC, "bsd": BSD}.items():
+        found = licenses.scan_text(text)
+        assert (found["labels"], found["score"]) == (label, 1.0)
+        for changed in (text.replace("IN NO EVENT", "IN ANY EVENT"), text[:text.index("AS IS")]):
+            assert licenses.scan_text(changed)["labels"] == f"{label}-opening"
+        assert licenses.scan_text(f"{text} {text[:400]}")["labels"] == f"{label},{label}-opening"
+    for old, new in {"conditions:": "conditions: The Software shall not be used for war.", "AND NONINFRINGEMENT": "AND"}.items():
+        assert licenses.scan_text(MIT.replace(old, new))["labels"] == "mit-opening"
+    assert licenses.scan_text(MIT.replace("NONINF", "NON-INF"))["labels"] == "mit"
+
+
 def test_license_scan_of_odd_rows(corpus):
     docs, _ = corpus
     rows = docs.select("doc_id", licenses.scan_licenses("text").alias("f")).collect()
