@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adyield.llm import byte_bpe, decontamination, near_duplicates, quality, toxicity
 from adyield.llm.jobs import tokenizer_file
-from adyield.session import work_dir
+from adyield.session import cut_lineage, work_dir
 from adyield.sources.tables import read_table
 
 
@@ -29,13 +29,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word shingles."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return _without(docs, groups.where("not kept"))
+    keyed = _with_keys(docs)
+    return _without(keyed, near_duplicates.near_duplicate_groups(_by_key(keyed)).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return _without(docs, decontamination.contaminated_documents(docs, read_table(spark, data_dir, "benchmark")))
+    keyed = _with_keys(docs)
+    return _without(keyed, decontamination.contaminated_documents(_by_key(keyed), read_table(spark, data_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +44,25 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return docs.withColumn("token_ids", byte_bpe.encode("text", tokenizer_file()))
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """docs less the rows whose doc_id is in rejected; rows without an id stay."""
-    ids = rejected.select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(ids, docs["doc_id"] == ids["_rejected"], "left_anti")
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """docs with _key: the doc_id, or a number of its own from 2**62 up for each row that has none."""
+    keyed = docs.withColumn("_key", F.col("doc_id"))
+    nameless = docs.where("doc_id is null")
+    if nameless.isEmpty():
+        return keyed
+    # Written down, because these numbers depend on the order in which rows are read.
+    nameless = cut_lineage(nameless.withColumn("_key", F.lit(1 << 62) + F.monotonically_increasing_id()))
+    return keyed.where("doc_id is not null").unionByName(nameless)
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("_key").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents less the rows whose _key is a doc_id of rejected."""
+    keys = rejected.select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(keys, "_key", "left_anti").drop("_key")
 
 
 STAGES = [
