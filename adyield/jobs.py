@@ -245,6 +245,11 @@ def exact_duplicate_observations(spark: SparkSession, data_dir: str) -> DataFram
     return audit.exact_duplicate_observations(_fact(spark, data_dir))
 
 
+def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every copy of the rows stored more than once under different ids."""
+    return audit.exact_duplicate_rows(_fact(spark, data_dir))
+
+
 def fact_ratio_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose stored CTR, CPA or ROAS is more than 2% off the counts."""
     return audit.fact_ratio_drift(_fact(spark, data_dir))

@@ -89,6 +89,16 @@ def exact_duplicate_observations(fact: DataFrame) -> DataFrame:
     return groups.filter(F.col("copies") >= 2).withColumn("ids", F.array_sort("ids"))
 
 
+def exact_duplicate_rows(fact: DataFrame) -> DataFrame:
+    """Every row that equals another in all columns but id, with the number of such rows.
+
+    The long form of exact_duplicate_observations: no value or task grows with a group of copies.
+    """
+    groups = fact.groupBy(*COPY_COLUMNS).agg(F.count("*").cast("bigint").alias("copies")).filter(F.col("copies") >= 2)
+    same = [F.col(f"row.{c}").eqNullSafe(F.col(f"copied.{c}")) for c in COPY_COLUMNS]
+    return fact.alias("row").join(groups.alias("copied"), same).select("row.*", "copied.copies")
+
+
 def _drifts(num: Column, den: Column, stated: Column, tolerance: Decimal) -> Column:
     """|num/den - stated| > tolerance * max(|num/den|, 1e-9), with num/den = 0 when den = 0.
 

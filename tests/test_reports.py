@@ -4,9 +4,10 @@ import datetime as dt
 import json
 from decimal import Decimal as D
 
-from adyield.operators import cuts, kpis, reports
+from adyield.operators import audit, cuts, kpis, reports
 from adyield.operators.scope import Scope
 from adyield.plans import dashboard, serving
+from adyield.schema import FACT_COLUMNS, FACT_SCHEMA
 from factrows import EDGE_ROWS, fact_rows
 
 
@@ -211,3 +212,12 @@ def test_every_request_gets_an_envelope(spark, scratch):
     assert answers == {1: (200, 1), 2: (200, 1), 3: (200, 0), 4: (200, 2), 5: (200, 2), 6: (404, None), 7: (500, None), 8: (200, 0), 9: (200, 0)}
     written = {r["request_id"]: r for r in map(json.loads, (r.value for r in spark.read.text(f"{scratch}/answers").collect()))}
     assert "/rolling-roas" in written[6]["valid_routes"] and written[7]["error"] == "invalid date" and written[2]["end_date"] == "2024-01-05"
+
+
+def test_every_copy_is_a_row(spark):
+    """Three copies, two copies that hold a null, and a row of its own."""
+    rows = [tuple(r) for r in fact_rows(spark, [EDGE_ROWS[0]] * 3 + [EDGE_ROWS[2]] * 2 + [EDGE_ROWS[3]]).collect()]
+    rows[3:5] = [(*r[:-2], None, r[-1]) for r in rows[3:5]]
+    found = audit.exact_duplicate_rows(spark.createDataFrame(rows, FACT_SCHEMA))
+    assert found.columns == [*FACT_COLUMNS, "copies"]
+    assert sorted((r.id, r.copies) for r in found.collect()) == [(1, 3), (2, 3), (3, 3), (4, 2), (5, 2)]
