@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm import byte_bpe, decontamination, katz, licenses, near_duplicates, quality, sharding, topk, toxicity
+from adyield.llm import byte_bpe, decontamination, katz, licenses, merkle, near_duplicates, quality, sharding, topk, toxicity
 from adyield.llm.sampling import fold
 from adyield.sources.tables import read_table
 
@@ -84,3 +84,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return katz.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents by language, tried on rows of which every seventh was tampered with."""
+    docs = read_table(spark, data_dir, "documents")
+    leaf = lambda n_chars: merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(tampered, leaf(F.col("n_chars") + 1)).alias("tampered"))
+    proven = merkle.merkle_manifest(rows, "leaf", "lang", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda entry: F.substring(entry, 2, 64)), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.folded_root(F.coalesce("tampered", "leaf"), "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
