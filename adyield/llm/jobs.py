@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm import byte_bpe, decontamination, katz, licenses, merkle, near_duplicates, quality, sharding, topk, toxicity
+from adyield.llm import byte_bpe, decontamination, katz, licenses, merkle, near_duplicates, quality, sharding, topk, toxicity, vector_codes
 from adyield.llm.sampling import fold
+from adyield.session import cut_lineage
 from adyield.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -98,3 +99,16 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
         merkle.folded_root(F.coalesce("tampered", "leaf"), "proof").alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all embeddings, with their errors and those of all vectors of the same label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", topk.whole_number_vector("embedding").alias("vector"))
+    coded, books = vector_codes.compress_vectors(vectors)
+    digits = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    coded = cut_lineage(coded.select("vec_id", "label", F.array_join(digits, "").alias("code"), "error"))
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return coded.alias("v").join(labels.alias("l"), F.col("v.label").eqNullSafe(F.col("l.label"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.sha2(F.lit(",".join(map(str, books.entries.ravel().tolist()))), 256).alias("codebooks_sha256"),
+    )
