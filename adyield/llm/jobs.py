@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm import byte_bpe, decontamination, katz, licenses, merkle, near_duplicates, quality, sharding, topk, toxicity, vector_codes
+from adyield.llm import byte_bpe, decontamination, katz, licenses, merkle, near_duplicates, ngram_join, quality, sharding, topk, toxicity, vector_codes
 from adyield.llm.sampling import fold
 from adyield.session import cut_lineage
 from adyield.sources.tables import read_table
@@ -112,3 +112,8 @@ def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", "code", "error", "label_error",
         F.sha2(F.lit(",".join(map(str, books.entries.ravel().tolist()))), 256).alias("codebooks_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their runs of five words."""
+    return ngram_join.jaccard_groups(read_table(spark, data_dir, "documents"))
