@@ -18,11 +18,11 @@ def _slot(key: Column, parts: int) -> Column:
 def likely_among(keys: DataFrame, key: str) -> Column:
     """A condition that holds for every row whose `key` is in keys (column `key`), and for few others.
 
-    It rests on a bitmap of eight bits per key, within fixed bounds.  With more keys than the largest
+    It rests on a bitmap of 32 bits per key, within fixed bounds.  With more keys than the largest
     bitmap is made for, more other rows pass; those wanted always do.
     """
     parts = LEAST_PARTS
-    wanted = keys.count() * 8
+    wanted = keys.count() * 32
     while parts * PART_BITS < wanted and parts < MOST_PARTS:
         parts *= 2
     slots = keys.select(_slot(F.col(key), parts).alias("slot"))

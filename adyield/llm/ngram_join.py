@@ -48,7 +48,7 @@ def least_common(n: int, percent: int) -> int:
 
 def _listed(n: int, percent: int) -> int:
     """How many of a set's n-grams must be on the list of another set, among those listed."""
-    return (100 - percent) * n // 100 + 1
+    return (100 - percent) * n // 200 + 1
 
 
 def summary(text: str | None, words: int, percent: int) -> tuple:
@@ -105,16 +105,18 @@ def divide_skip(lists: list[np.ndarray], needed: int, skip: int) -> Iterator[tup
     still reach `needed`.
     """
     lists = sorted(lists, key=len)
-    short, long = lists[: len(lists) - skip], lists[len(lists) - skip:]
-    for number, copies in groupby(heapq.merge(*(x.tolist() for x in short))):
-        count = sum(1 for _ in copies)
-        for left in range(len(long), 0, -1):
-            if count + left < needed:
-                break
-            at = np.searchsorted(long[left - 1], number)
-            count += at < len(long[left - 1]) and long[left - 1][at] == number
-        if count >= needed:
-            yield number, int(count)
+    merged = groupby(heapq.merge(*(x.tolist() for x in lists[: len(lists) - skip])))
+    counted = [(number, sum(1 for _ in copies)) for number, copies in merged]
+    number, count = np.array([c for c in counted if c[1] + skip >= needed], dtype=np.int64).reshape(-1, 2).T
+    for left in range(skip, 0, -1):
+        likely = count + left >= needed
+        number, count = number[likely], count[likely]
+        if not len(number):
+            return
+        longest = lists[left - skip - 1]
+        at = np.minimum(np.searchsorted(longest, number), len(longest) - 1)
+        count = count + (longest[at] == number)
+    yield from ((n, c) for n, c in zip(number.tolist(), count.tolist()) if c >= needed)
 
 
 def block_links(sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -134,7 +136,11 @@ def block_links(sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list
         if len(own) < needed:
             continue
         # Sets before this one have looked for it, and connected ones need no more links.
-        lists = [x[(x > a) & (parts[x] != parts[a])] for x in (on_list[ends[g] - lengths[g]:ends[g]] for g in own)]
+        open_to = (parts != parts[a]) & (100 * np.minimum(sizes, sizes[a]) >= percent * np.maximum(sizes, sizes[a]))
+        open_to[:a] = False
+        if not open_to.any():
+            continue
+        lists = [x[open_to[x]] for x in (on_list[ends[g] - lengths[g]:ends[g]] for g in own)]
         lists = [x for x in lists if len(x)]
         if len(lists) < needed:
             continue
