@@ -6,7 +6,7 @@ leaves of one more tree, whose root stands for the whole dataset.
 The trees are built by time-forward processing.  A node's label is its level and its place there.
 Digests are messages to the parent's label and wait in a priority queue ordered by label, so a node
 is reached when all its inputs have arrived.  The queue is external: Spark writes the messages that
-leave a block of 2**BLOCK_LEVELS neighbouring nodes as a table, which the next pass reads sorted by
+leave a block of 2**block_levels neighbouring nodes as a table, which the next pass reads sorted by
 label.  A sweep in reverse order then delivers to each node what lies above it: the siblings on the
 way to the root.  A task holds one block at a time, however large a group is.
 """
@@ -72,49 +72,49 @@ def siblings(nodes: dict[tuple[int, int], str], levels: int, above: list[str]) -
     return proofs
 
 
-def _levels(nodes: pa.Table) -> int:
+def _levels(nodes: pa.Table, block_levels: int) -> int:
     """How many levels lie between these nodes and the top of their block: fewer where the tree ends."""
-    return min(BLOCK_LEVELS, (nodes["nodes"][0].as_py() - 1).bit_length())
+    return min(block_levels, (nodes["nodes"][0].as_py() - 1).bit_length())
 
 
-def _block_top(nodes: pa.Table) -> pa.Table:
+def _block_top(nodes: pa.Table, block_levels: int) -> pa.Table:
     nodes = nodes.sort_by("place")
-    levels = _levels(nodes)
+    levels = _levels(nodes, block_levels)
     top = rise(nodes["digest"].to_pylist(), levels)[levels, 0]
-    left = -(-nodes["nodes"][0].as_py() >> BLOCK_LEVELS)
-    row = {"tree": nodes["tree"][0].as_py(), "nodes": max(left, 1), "place": nodes["place"][0].as_py() >> BLOCK_LEVELS, "digest": top}
+    left = -(-nodes["nodes"][0].as_py() >> block_levels)
+    row = {"tree": nodes["tree"][0].as_py(), "nodes": max(left, 1), "place": nodes["place"][0].as_py() >> block_levels, "digest": top}
     return pa.Table.from_pylist([row], pa.schema([("tree", pa.int64()), ("nodes", pa.int64()), ("place", pa.int64()), ("digest", pa.string())]))
 
 
-def _block_proofs(nodes: pa.Table, above: pa.Table) -> pa.Table:
+def _block_proofs(nodes: pa.Table, above: pa.Table, block_levels: int) -> pa.Table:
     nodes, top = nodes.sort_by("place"), above.to_pylist()[0]
-    levels = _levels(nodes)
+    levels = _levels(nodes, block_levels)
     proofs = siblings(rise(nodes["digest"].to_pylist(), levels), levels, top["proof"])
     out = nodes.append_column("subroot", pa.array([top["subroot"]] * len(nodes), pa.string()))
     out = out.append_column("root", pa.array([top["root"]] * len(nodes), pa.string()))
     return out.append_column("proof", pa.array(proofs, pa.list_(pa.string())))
 
 
-def _passes(leaves: DataFrame) -> list[DataFrame]:
+def _passes(leaves: DataFrame, block_levels: int) -> list[DataFrame]:
     """The leaves, then the tops of their blocks, and so on up to one node per tree."""
     passes = [leaves]
     while (passes[-1].agg(F.max("nodes")).first()[0] or 1) > 1:
         below = passes[-1].select("tree", "nodes", "place", "digest")
-        blocks = below.groupBy("tree", F.shiftright("place", BLOCK_LEVELS).alias("block"))
-        passes.append(cut_lineage(blocks.applyInArrow(_block_top, NODE_TYPE)))
+        blocks = below.groupBy("tree", F.shiftright("place", block_levels).alias("block"))
+        passes.append(cut_lineage(blocks.applyInArrow(lambda nodes: _block_top(nodes, block_levels), NODE_TYPE)))
     return passes
 
 
-def _proofs(passes: list[DataFrame], above: DataFrame) -> DataFrame:
+def _proofs(passes: list[DataFrame], above: DataFrame, block_levels: int) -> DataFrame:
     """The leaves with subroot, root and proof, given those of each tree's top node."""
     for nodes in reversed(passes[:-1]):
         found = T.StructType([*nodes.schema.fields, *T.StructType.fromDDL(PROOF_TYPE).fields])
-        blocks = nodes.groupBy("tree", F.shiftright("place", BLOCK_LEVELS).alias("block"))
-        above = blocks.cogroup(above.groupBy("tree", "place")).applyInArrow(_block_proofs, found)
+        blocks = nodes.groupBy("tree", F.shiftright("place", block_levels).alias("block"))
+        above = blocks.cogroup(above.groupBy("tree", "place")).applyInArrow(lambda nodes, top: _block_proofs(nodes, top, block_levels), found)
     return above
 
 
-def merkle_manifest(rows: DataFrame, leaf: str, group: str, order: str) -> DataFrame:
+def merkle_manifest(rows: DataFrame, leaf: str, group: str, order: str, block_levels: int = BLOCK_LEVELS) -> DataFrame:
     """rows with subroot, root and proof, which replace columns of these names.
 
     leaf names the column with each row's digest.  Rows form a tree per value of `group`, in the order
@@ -135,18 +135,18 @@ def merkle_manifest(rows: DataFrame, leaf: str, group: str, order: str) -> DataF
     leaves = leaves.alias("l").join(trees.alias("t"), F.col("l.group").eqNullSafe(F.col("t.group"))).select(
         "tree", "nodes", (F.col("position") - F.col("first")).alias("place"), "digest", "row"
     )
-    passes = _passes(leaves)
+    passes = _passes(leaves, block_levels)
     subroots = passes[-1].select(
         F.lit(0).cast("long").alias("tree"), F.lit(trees.count()).cast("long").alias("nodes"), (F.col("tree") - 1).alias("place"), "digest"
     )
-    top = _passes(subroots)
+    top = _passes(subroots, block_levels)
     root = top[-1].select("tree", "place", F.lit(None).cast("string").alias("subroot"), F.col("digest").alias("root"), F.array().cast("array<string>").alias("proof"))
-    of_groups = root.withColumn("digest", F.col("root")) if len(top) == 1 else _proofs(top, root)
+    of_groups = root.withColumn("digest", F.col("root")) if len(top) == 1 else _proofs(top, root, block_levels)
     above = of_groups.select((F.col("place") + 1).alias("tree"), F.lit(0).cast("long").alias("place"), F.col("digest").alias("subroot"), "root", "proof")
     if len(passes) == 1:
         found = leaves.join(above.drop("place"), "tree")
     else:
-        found = _proofs(passes, above)
+        found = _proofs(passes, above, block_levels)
     return found.select("row.*", "subroot", "root", "proof")
 
 
