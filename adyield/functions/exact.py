@@ -8,7 +8,7 @@ from zero, as the reports require.  Everything stays a native expression.
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,12 +40,74 @@ def pct_change(current: Column, prior: Column, places: int = 2) -> Column:
     return rounded_ratio((current - prior) * F.lit(100), prior, places, scale=4)
 
 
-def percentile_units(c: Column, scale: int, q: float) -> Column:
-    """Exact linear-interpolation percentile of a decimal column, as decimal(24,6).
+def change_contribution(revenue: Column, spend: Column, prior_revenue: Column, prior_spend: Column,
+                        total_spend: Column, prior_total_spend: Column, prior_total_revenue: Column, places: int = 6) -> Column:
+    """What one part adds to the change of a whole's revenue / spend, rounded half away from zero.
 
-    The values are fed to PERCENTILE as whole units (bigint), which a double holds
-    exactly, so with q a multiple of 1/4 the interpolation is exact too.  Nulls are
-    ignored; no input gives null.
+    With R = prior_total_revenue / prior_total_spend it is
+    (revenue - R spend) / total_spend - (prior_revenue - R prior_spend) / prior_total_spend; over all
+    parts this adds up to the change of the whole.  Money has two decimals and both totals are above 0.
+    The product total_spend * prior_total_spend**2, in cents, must fit into 38 digits.
     """
-    raw = F.percentile(units(c, scale).cast("bigint"), F.lit(q))
-    return (raw.cast("decimal(38,2)") / F.lit(10**scale)).cast("decimal(24,6)")
+    s, p, v = units(total_spend, 2), units(prior_total_spend, 2), units(prior_total_revenue, 2)
+    whole = lambda c: c.cast("decimal(38,0)")
+    scaled = lambda r, a: whole(whole(units(r, 2) * p - v * units(a, 2)) * F.lit(10**places))
+    now, before = scaled(revenue, spend), scaled(prior_revenue, prior_spend)
+    of_now, of_before = whole(s * p), whole(p * p)
+    # Whole quotients first; the two remainders then share the divisor s * p * p.
+    quotient = whole((now - now % of_now) / of_now) - whole((before - before % of_before) / of_before)
+    divisor = whole(of_now * p)
+    rest = whole(whole((now % of_now) * p) - whole((before % of_before) * s))
+    carry = F.when(rest >= divisor, 1).when(rest >= 0, 0).when(rest >= -divisor, -1).otherwise(-2)
+    floor, rest = quotient + carry, whole(rest - carry * divisor)
+    up = F.when(floor >= 0, rest >= divisor - rest).otherwise(rest > divisor - rest)
+    return (whole(floor + up.cast("int")) * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(24,{places})")
+
+
+# Relative rank error of the sketch that brackets a percentile, and the width of the bracket beyond it.
+SKETCH_ERROR = 10_000
+MARGIN = 3 / SKETCH_ERROR
+
+
+def exact_percentiles(df: DataFrame, wanted: dict[str, tuple[str, int, float]], keys: list[str] | None = None) -> DataFrame:
+    """Exact interpolated percentiles per key: keys, rows (their number) and one column per name.
+
+    wanted maps a name to a decimal column, its scale and a quantile, a multiple of 1/4.  Nulls are
+    ignored; without values the percentile is null.  Values must stay below 2**53 units of their scale.  A mergeable sketch first brackets each percentile.
+    Values outside the bracket, and those equal to one of its ends, are only counted.  What lies
+    between is a few ten-thousandths of the rows, however often single values repeat, and only that is
+    gathered and sorted.  The next value on either side serves where the sketch rounds a rank otherwise.  With keys, no key may be null.
+    """
+    keys = keys or []
+    values = df.select(*keys, *(units(F.col(c), scale).cast("bigint").alias(f"_{name}") for name, (c, scale, _) in wanted.items()))
+    ends = lambda q: F.array(F.lit(max(0.0, q - MARGIN)), F.lit(min(1.0, q + MARGIN)))
+    brackets = values.groupBy(*keys).agg(*(F.percentile_approx(f"_{name}", ends(q), SKETCH_ERROR).alias(f"_{name}_ends") for name, (_, _, q) in wanted.items()))
+    if keys:
+        values = values.join(brackets, keys)
+    else:
+        bracket = brackets.select(F.struct("*")).scalar()
+        values = values.withColumn("_ends", bracket).select("*", "_ends.*")
+    counts = [F.count("*").alias("rows")]
+    for name in wanted:
+        value, low, high = F.col(f"_{name}"), F.col(f"_{name}_ends")[0], F.col(f"_{name}_ends")[1]
+        counts.append(F.struct(
+            F.count(value).alias("n"), F.count_if(value < low).alias("below"), F.count_if(value == low).alias("at_low"), F.count_if((value == high) & (high > low)).alias("at_high"), F.min(low).alias("low"),
+            F.min(high).alias("high"), F.max(F.when(value < low, value)).alias("under"), F.min(F.when(value > high, value)).alias("over"),
+            F.sort_array(F.collect_list(F.when((value > low) & (value < high), value))).alias("between"),
+        ).alias(name))
+    found = values.groupBy(*keys).agg(*counts)
+
+    def percentile(name: str, scale: int, q: float) -> Column:
+        c = F.col(name)
+        quarters = (c["n"] - 1) * F.lit(round(4 * q))
+        first = F.shiftright(quarters, 2).cast("int") - c["below"].cast("int")
+
+        def at(place: Column) -> Column:
+            after, size = (place - c["at_low"]).cast("int"), F.size(c["between"])
+            value = F.when(place < 0, c["under"]).when(after < 0, c["low"]).when(after < size, F.get(c["between"], after))
+            return value.when(after < size + c["at_high"], c["high"]).otherwise(F.coalesce(c["over"], c["high"])).cast("decimal(38,0)")
+
+        value = at(first) * 4 + (at(first + 1) - at(first)) * (quarters % 4)
+        return F.when(c["n"] > 0, (value.cast("decimal(36,0)") * F.lit(Decimal("0.25").scaleb(-scale))).cast("decimal(24,6)")).alias(name)
+
+    return found.select(*keys, "rows", *(percentile(name, scale, q) for name, (_, scale, q) in wanted.items()))

@@ -4,17 +4,19 @@ Every job takes (spark, data_dir), where data_dir holds the Parquet tables
 ad_facts, ad_rows_raw, landing_files, report_requests and period_presets, and
 returns the result as a DataFrame.  Jobs that write (snapshots, exports) put their
 output in a new folder under the shared folder named by spark.checkpoint.dir.
-Report jobs run with the default scope: every date and every channel.
+Report jobs take a Scope (within); by default they cover every date and every channel.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adyield.operators import audit, cleaning, cuts, kpis, labels, moves, reports, scope, uploads
+from adyield.operators.scope import Scope
 from adyield.plans import dashboard as dash
 from adyield.plans import loads, periods, reconcile, routes, serving
 from adyield.session import work_dir
@@ -54,109 +56,116 @@ def filter_period(spark: SparkSession, data_dir: str, preset_key: str = "full_ye
     return scope.filter_period(_fact(spark, data_dir), _presets(spark, data_dir), preset_key, year)
 
 
-def roas_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def roas_by_channel(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Spend, revenue, conversions, blended ROAS and CPA per channel."""
-    return reports.roas_by_channel(_fact(spark, data_dir))
+    return reports.roas_by_channel(_fact(spark, data_dir), within)
 
 
-def roas_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+def roas_by_campaign(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """The channel measures per campaign segment, worst ROAS first."""
-    return reports.roas_by_campaign(_fact(spark, data_dir))
+    return reports.roas_by_campaign(_fact(spark, data_dir), within)
 
 
-def segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_thresholds(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Median segment spend and the median and 25th-percentile segment ROAS."""
-    return cuts.segment_thresholds(_fact(spark, data_dir))
+    return cuts.segment_thresholds(_fact(spark, data_dir), within)
 
 
-def underperformers_loose(spark: SparkSession, data_dir: str) -> DataFrame:
+def underperformers_loose(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Segments at or above median spend with ROAS below the median ROAS."""
-    return cuts.underperformers_loose(_fact(spark, data_dir))
+    return cuts.underperformers_loose(_fact(spark, data_dir), within)
 
 
-def underperformers_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def underperformers_strict(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Segments at or above median spend with ROAS below the 25th-percentile ROAS."""
-    return cuts.underperformers_strict(_fact(spark, data_dir))
+    return cuts.underperformers_strict(_fact(spark, data_dir), within)
 
 
-def underperformers_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def underperformers_per_channel(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Both cuts with each channel's own thresholds."""
-    return cuts.underperformers_per_channel(_fact(spark, data_dir))
+    return cuts.underperformers_per_channel(_fact(spark, data_dir), within)
 
 
-def join_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments at or above the median spend and below the median ROAS, via explicit thresholds."""
-    fact = _fact(spark, data_dir)
-    segments = reports.segment_totals(fact)
-    t = cuts.thresholds_scalar(segments)
-    return cuts.join_thresholds(segments, t.getField("median_spend"), t.getField("median_roas")).select(
+def join_thresholds(spark: SparkSession, data_dir: str, min_spend: Decimal | None = None, max_roas: Decimal | None = None,
+                    within: Scope | None = None) -> DataFrame:
+    """Segments with at least min_spend and a ROAS below max_roas; by default the medians of all segments."""
+    segments = reports.segment_totals(_fact(spark, data_dir), within)
+    medians = cuts.thresholds_scalar(segments)
+    least = medians.getField("median_spend") if min_spend is None else min_spend
+    most = medians.getField("median_roas") if max_roas is None else max_roas
+    return cuts.join_thresholds(segments, least, most).select(
         "platform", "campaign_type", "industry", "country", "total_spend", "total_revenue", "roas", "roas_gap"
     )
 
 
-def daily_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_channel(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Spend and revenue per channel and day with rows."""
-    return reports.daily_channel(_fact(spark, data_dir)).orderBy("platform", "event_date")
+    return reports.daily_channel(_fact(spark, data_dir), within).orderBy("platform", "event_date")
 
 
-def rolling_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_roas(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Trailing seven-calendar-day ROAS per channel and day."""
-    return reports.rolling_roas(_fact(spark, data_dir))
+    return reports.rolling_roas(_fact(spark, data_dir), within)
 
 
-def segment_roas_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_roas_breaks(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Segments whose rolling ROAS fell below their channel's median segment ROAS, and when first."""
-    return cuts.segment_roas_breaks(_fact(spark, data_dir))
+    return cuts.segment_roas_breaks(_fact(spark, data_dir), within)
 
 
-def rolling_roas_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_roas_by_segment(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Trailing seven-calendar-day ROAS per campaign segment and day."""
-    return reports.rolling_roas_by_segment(_fact(spark, data_dir))
+    return reports.rolling_roas_by_segment(_fact(spark, data_dir), within)
 
 
-def weekly_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_channel(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Spend, revenue and ROAS per channel and Monday-start week."""
-    return reports.weekly_channel(_fact(spark, data_dir)).orderBy("platform", "week_start")
+    return reports.weekly_channel(_fact(spark, data_dir), within).orderBy("platform", "week_start")
 
 
-def wow_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+def wow_efficiency(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Weekly ROAS with its change against the channel's previous week with data."""
-    return reports.wow_efficiency(_fact(spark, data_dir))
+    return reports.wow_efficiency(_fact(spark, data_dir), within)
 
 
-def channel_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def roas_change_drivers(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
+    """What each segment added to its channel's week-over-week change of ROAS."""
+    return reports.roas_change_drivers(_fact(spark, data_dir), within)
+
+
+def channel_share_shift(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Each channel's share of weekly spend and its change from the previous week."""
-    return reports.channel_share_shift(_fact(spark, data_dir))
+    return reports.channel_share_shift(_fact(spark, data_dir), within)
 
 
-def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_totals(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Weekly spend and revenue over every channel."""
-    return reports.weekly_totals(_fact(spark, data_dir))
+    return reports.weekly_totals(_fact(spark, data_dir), within)
 
 
-def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_kpis(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Total spend, total revenue and unrounded blended ROAS."""
-    return kpis.portfolio_kpis(_fact(spark, data_dir))
+    return kpis.portfolio_kpis(_fact(spark, data_dir), within)
 
 
-def wasted_spend_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+def wasted_spend_kpi(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Strict-cut thresholds, flagged segments and their whole spend."""
-    return kpis.wasted_spend_kpi(_fact(spark, data_dir))
+    return kpis.wasted_spend_kpi(_fact(spark, data_dir), within)
 
 
-def flag_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_segments(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Every segment with whether the strict cut flags it."""
-    return cuts.flag_segments(_fact(spark, data_dir))
+    return cuts.flag_segments(_fact(spark, data_dir), within)
 
 
-def campaign_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_rank(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Segments numbered 1..n, worst ROAS first."""
-    return kpis.campaign_rank(_fact(spark, data_dir))
+    return kpis.campaign_rank(_fact(spark, data_dir), within)
 
 
-def campaign_page(spark: SparkSession, data_dir: str, page: int = 0, size: int = 10) -> DataFrame:
+def campaign_page(spark: SparkSession, data_dir: str, page: int = 0, size: int = 10, within: Scope | None = None) -> DataFrame:
     """One page of the flagged campaign table with the page count."""
-    return kpis.campaign_page(_fact(spark, data_dir), None, page, size)
+    return kpis.campaign_page(_fact(spark, data_dir), within, page, size)
 
 
 def spend_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,64 +173,64 @@ def spend_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.spend_pacing(_fact(spark, data_dir))
 
 
-def flagged_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_spend_by_channel(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Per cut and channel: flagged segments, their spend and its share."""
-    return kpis.flagged_spend_by_channel(_fact(spark, data_dir))
+    return kpis.flagged_spend_by_channel(_fact(spark, data_dir), within)
 
 
-def reallocation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def reallocation_targets(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Where the spend of each strictly flagged segment would earn most in the same market."""
-    return moves.reallocation_targets(_fact(spark, data_dir))
+    return moves.reallocation_targets(_fact(spark, data_dir), within)
 
 
-def spend_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_response(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Elasticity of revenue and marginal ROAS per segment."""
-    return moves.spend_response(_fact(spark, data_dir))
+    return moves.spend_response(_fact(spark, data_dir), within)
 
 
-def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_tables(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Every row of the dashboard's five tables for the full scope, as JSON with its table and position."""
-    return dash.dashboard_tables(_fact(spark, data_dir)).rows()
+    return dash.dashboard_tables(_fact(spark, data_dir), within).rows()
 
 
-def label_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_report(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """The channel report as display labels."""
-    return labels.label_report(_fact(spark, data_dir))
+    return labels.label_report(_fact(spark, data_dir), within)
 
 
-def label_wow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_wow_report(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """The week-over-week report as display labels."""
-    return labels.label_wow_report(_fact(spark, data_dir))
+    return labels.label_wow_report(_fact(spark, data_dir), within)
 
 
-def label_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_campaign_report(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """The flagged campaign table as display labels."""
-    return labels.label_campaign_report(_fact(spark, data_dir))
+    return labels.label_campaign_report(_fact(spark, data_dir), within)
 
 
-def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_report_totals(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Whether channel, segment, daily and weekly reports agree per channel."""
-    return reconcile.reconcile_report_totals(_fact(spark, data_dir))
+    return reconcile.reconcile_report_totals(_fact(spark, data_dir), within)
 
 
-def approx_segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_segment_thresholds(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Segment thresholds from quantile sketches, for very many segments."""
-    return cuts.approx_segment_thresholds(_fact(spark, data_dir))
+    return cuts.approx_segment_thresholds(_fact(spark, data_dir), within)
 
 
-def approx_distinct_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_segments(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Estimated distinct segments per channel."""
-    return cuts.approx_distinct_segments(_fact(spark, data_dir))
+    return cuts.approx_distinct_segments(_fact(spark, data_dir), within)
 
 
-def approx_underperformers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_underperformers(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Both cuts against approximate thresholds."""
-    return cuts.approx_underperformers(_fact(spark, data_dir))
+    return cuts.approx_underperformers(_fact(spark, data_dir), within)
 
 
-def run_report(spark: SparkSession, data_dir: str, name: str = "underperformers-strict") -> DataFrame:
+def run_report(spark: SparkSession, data_dir: str, name: str = "underperformers-strict", within: Scope | None = None) -> DataFrame:
     """A named report under the full scope (by default the strict cut); unknown names fail."""
-    return routes.run_report(_fact(spark, data_dir), name)
+    return routes.run_report(_fact(spark, data_dir), name, within)
 
 
 # Audits of the fact table.
@@ -400,16 +409,16 @@ def export_fact_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_fact_json(spark, _fact(spark, data_dir), work_dir(spark, "fact-extract"))
 
 
-def export_report_json(spark: SparkSession, data_dir: str, route: str = "/roas-by-channel") -> DataFrame:
+def export_report_json(spark: SparkSession, data_dir: str, route: str = "/roas-by-channel", within: Scope | None = None) -> DataFrame:
     """Write one report envelope (by default the channel report) and return it."""
     r = routes.route(route)
-    s = scope.Scope()
+    s = within or Scope()
     return exports.export_report_json(spark, r.build(_fact(spark, data_dir), s), route, s, r.sort_key(), work_dir(spark, "report"))
 
 
-def export_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_report_bundle(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Write the five served reports as envelope folders; rows per route."""
-    return serving.export_report_bundle(spark, _fact(spark, data_dir), scope.Scope(), work_dir(spark, "bundle"))
+    return serving.export_report_bundle(spark, _fact(spark, data_dir), within or Scope(), work_dir(spark, "bundle"))
 
 
 # Serving logged requests.

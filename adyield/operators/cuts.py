@@ -11,27 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adyield.functions.exact import percentile_units
+from adyield.functions.exact import exact_percentiles
 from adyield.operators.reports import campaign_order, rolling_roas_by_segment, segment_totals
 from adyield.operators.scope import Scope, apply_scope
 from adyield.schema import ROAS_OUT, SEGMENT, THRESHOLD
 
 
-def thresholds_of(segments: DataFrame, spend_q: float = 0.5, roas_qs=(0.5, 0.25)) -> DataFrame:
-    """One row: segments, median_spend and the ROAS percentiles of segment rows.
+# The cut-off values of the cuts: column, scale and quantile of each.
+THRESHOLDS = {"median_spend": ("total_spend", 2, 0.5), "median_roas": ("roas", 4, 0.5), "p25_roas": ("roas", 4, 0.25)}
 
-    Percentiles are exact (linear interpolation) over total_spend and over the
-    already rounded, non-null segment roas.  Use quantiles that are multiples of 1/4
-    for exact results; other quantiles are exact to double precision.
+
+def thresholds_of(segments: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """segments, median_spend, median_roas and p25_roas of segment rows, in all or per key.
+
+    Percentiles are exact (linear interpolation) over total_spend and over the already rounded,
+    non-null segment roas; no task gathers all segments.
     """
-    names = {0.5: "median_roas", 0.25: "p25_roas"}
-    aggs = [
-        F.count("*").alias("segments"),
-        percentile_units(F.col("total_spend"), 2, spend_q).alias("median_spend"),
-    ]
-    for q in roas_qs:
-        aggs.append(percentile_units(F.col("roas"), 4, q).alias(names.get(q, f"p{round(q * 100)}_roas")))
-    return segments.agg(*aggs)
+    return exact_percentiles(segments, THRESHOLDS, keys).withColumnRenamed("rows", "segments")
 
 
 def segment_thresholds(fact: DataFrame, scope: Scope | None = None) -> DataFrame:
@@ -112,12 +108,7 @@ def underperformers_per_channel(fact: DataFrame, scope: Scope | None = None) ->
     one row per channel, joined back on platform (adaptive execution broadcasts them).
     """
     segments = segment_totals(fact, scope)
-    per_channel = segments.groupBy("platform").agg(
-        percentile_units(F.col("total_spend"), 2, 0.5).alias("median_spend"),
-        percentile_units(F.col("roas"), 4, 0.5).alias("median_roas"),
-        percentile_units(F.col("roas"), 4, 0.25).alias("p25_roas"),
-    )
-    joined = segments.join(per_channel, "platform")
+    joined = segments.join(thresholds_of(segments, ["platform"]), "platform")
     spend_ok = F.col("total_spend") >= F.col("median_spend")
     tagged = joined.withColumn(
         "cut",
@@ -201,7 +192,7 @@ def segment_roas_breaks(fact: DataFrame, scope: Scope | None = None) -> DataFram
     One row per such segment: the median, the first day below it with that day's
     rolling ROAS, and the number of days below it.
     """
-    medians = segment_totals(fact, scope).groupBy("platform").agg(percentile_units(F.col("roas"), 4, 0.5).alias("channel_median_roas"))
+    medians = exact_percentiles(segment_totals(fact, scope), {"channel_median_roas": THRESHOLDS["median_roas"]}, ["platform"]).drop("rows")
     below = rolling_roas_by_segment(fact, scope).join(medians, "platform").filter(F.col("rolling_7d_roas") < F.col("channel_median_roas"))
     return below.groupBy(*SEGMENT, "channel_median_roas").agg(
         F.min("event_date").alias("first_break_date"),

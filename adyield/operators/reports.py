@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.exact import pct_change, rounded_ratio
+from adyield.functions.exact import change_contribution, pct_change, rounded_ratio
 from adyield.operators.scope import Scope, apply_scope
 from adyield.schema import CPA_OUT, REVENUE_SUM, ROAS_OUT, SEGMENT, SPEND_SUM
 
@@ -134,6 +134,37 @@ def wow_efficiency(fact: DataFrame, scope: Scope | None = None) -> DataFrame:
     return out.orderBy("platform", "week_start")
 
 
+def roas_change_drivers(fact: DataFrame, scope: Scope | None = None) -> DataFrame:
+    """How much each segment added to its channel's change of weekly ROAS, or took from it.
+
+    A week is compared with the channel's previous week with rows; both need spend.  A segment with
+    rows in either week adds what it earned above the channel's prior ROAS, per unit of the channel's
+    spend, less the same of the prior week: it counts if it earns better or worse than before, and if
+    spend moves to or from it.  A channel's contributions of a week add up to its change of ROAS.
+    """
+    scoped = apply_scope(fact, scope).withColumn("week_start", week_start())
+    weekly = totals(scoped, [*SEGMENT, "week_start"], conversions=False)
+    by_week = Window.partitionBy("platform").orderBy("week_start")
+    channels = weekly.groupBy("platform", "week_start").agg(F.sum("total_spend").alias("s"), F.sum("total_revenue").alias("r")).withColumns({
+        "next_week": F.lead("week_start").over(by_week), "prior_s": F.lag("s").over(by_week), "prior_r": F.lag("r").over(by_week),
+    })
+    # Each segment week counts as the current week, and as the prior one of the channel's next week.
+    money = ["spend", "revenue", "prior_spend", "prior_revenue"]
+    none = F.lit(0)
+    sides = weekly.join(channels.select("platform", "week_start", "next_week"), ["platform", "week_start"]).select(*SEGMENT, F.explode(F.array(
+        F.struct("week_start", F.col("total_spend").alias("spend"), F.col("total_revenue").alias("revenue"), none.alias("prior_spend"), none.alias("prior_revenue")),
+        F.struct(F.col("next_week").alias("week_start"), none.alias("spend"), none.alias("revenue"), F.col("total_spend").alias("prior_spend"), F.col("total_revenue").alias("prior_revenue")),
+    )).alias("side")).select(*SEGMENT, "side.*")
+    pairs = sides.groupBy("platform", "week_start", *SEGMENT[1:]).agg(
+        *(F.sum(c).cast(REVENUE_SUM if "revenue" in c else SPEND_SUM).alias(c) for c in money)
+    )
+    compared = channels.where("s > 0 and prior_s > 0").select("platform", "week_start", "s", "prior_s", "prior_r")
+    contribution = change_contribution(*(F.col(c) for c in ("revenue", "spend", "prior_revenue", "prior_spend", "s", "prior_s", "prior_r")))
+    return pairs.join(compared, ["platform", "week_start"]).select(
+        "platform", "week_start", *SEGMENT[1:], *money, contribution.alias("roas_contribution")
+    )
+
+
 def weekly_totals(fact: DataFrame, scope: Scope | None = None) -> DataFrame:
     """Weekly spend and revenue summed over every channel in scope."""
     scoped = apply_scope(fact, scope).withColumn("week_start", week_start())

@@ -8,6 +8,7 @@ campaign table all read that much smaller frame.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,19 +43,26 @@ class DashboardTables:
 
     def rows(self) -> DataFrame:
         """Every row of the five tables: table_name, position in the table's order, and the row as JSON."""
+        roas = F.col("roas")
         tables = {
-            "channel_report": (self.channel_report, [F.col("roas").desc_nulls_first(), F.col("platform")]),
-            "weekly_totals": (self.weekly_totals, [F.col("week_start")]),
-            "portfolio": (self.portfolio, [F.col("total_spend")]),
-            "waste": (self.waste, [F.col("wasted_spend")]),
-            "campaigns": (self.campaigns, reports.campaign_order()),
+            "channel_report": (self.channel_report, {"last": roas.isNotNull(), "number": -roas, "platform": F.col("platform")}),
+            "weekly_totals": (self.weekly_totals, {"day": F.col("week_start")}),
+            "portfolio": (self.portfolio, {}),
+            "waste": (self.waste, {}),
+            "campaigns": (self.campaigns, {"last": roas.isNull(), "number": roas, **{k: F.col(k) for k in SEGMENT}}),
         }
-        out = None
-        for name, (table, order) in tables.items():
-            values = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}).alias("row_values")
-            part = number_rows(table, order).select(F.lit(name).alias("table_name"), "position", values)
-            out = part if out is None else out.unionByName(part)
-        return out
+        types = {"last": "boolean", "number": "decimal(24,4)", "day": "date", **dict.fromkeys(SEGMENT, "string")}
+        parts = [
+            table.select(
+                F.lit(name).alias("table_name"), F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}).alias("row_values"),
+                *(order.get(k, F.lit(None)).cast(t).alias(f"_{k}") for k, t in types.items()),
+            )
+            for name, (table, order) in tables.items()
+        ]
+        # One numbering serves all tables: each table's rows follow one another.
+        numbered = number_rows(reduce(DataFrame.unionByName, parts), ["table_name", *(f"_{k}" for k in types)], "_place")
+        first = numbered.groupBy("table_name").agg(F.min("_place").alias("_first"))
+        return numbered.join(F.broadcast(first), "table_name").select("table_name", (F.col("_place") - F.col("_first") + 1).alias("position"), "row_values")
 
     def summary(self) -> DataFrame:
         """One headline row: portfolio and waste KPIs and the size of each table.

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adyield.functions.exact import percentile_units
-from adyield.operators.cuts import underperformers_loose
-from adyield.operators.reports import roas_by_campaign, roas_by_channel, with_ratios
-from adyield.operators.scope import Scope
+from adyield.operators.cuts import flag_columns, thresholds_of
+from adyield.operators.reports import with_ratios
+from adyield.operators.scope import Scope, apply_scope
 from adyield.schema import REVENUE_SUM, SEGMENT, SPEND_SUM
+from adyield.session import cut_lineage
 
 
 def _per_preset(fact: DataFrame, presets: DataFrame, keys: list) -> DataFrame:
@@ -40,11 +40,7 @@ def roas_by_channel_per_period(fact: DataFrame, presets: DataFrame) -> DataFrame
 def underperformers_per_period(fact: DataFrame, presets: DataFrame) -> DataFrame:
     """Per preset: segments, spend, and how many segments and how much spend each cut flags."""
     segs = with_ratios(_per_preset(fact, presets, SEGMENT))
-    thresholds = segs.groupBy("preset_id").agg(
-        percentile_units(F.col("total_spend"), 2, 0.5).alias("median_spend"),
-        percentile_units(F.col("roas"), 4, 0.5).alias("median_roas"),
-        percentile_units(F.col("roas"), 4, 0.25).alias("p25_roas"),
-    )
+    thresholds = thresholds_of(segs, ["preset_id"]).drop("segments")
     # One thresholds row per preset; adaptive execution broadcasts it once measured.
     flagged = segs.join(thresholds, "preset_id")
     spend_ok = F.col("total_spend") >= F.col("median_spend")
@@ -75,22 +71,24 @@ def report_checkpoints(fact: DataFrame, presets: DataFrame, channel: str = "Goog
     bounds = presets.filter(F.col("preset_id") == preset_id).select("start_date", "end_date").collect()
     if len(bounds) != 1:
         raise ValueError(f"unknown preset {preset_id!r}")
-    period = Scope(bounds[0]["start_date"], bounds[0]["end_date"])
+    in_period = Scope(bounds[0]["start_date"], bounds[0]["end_date"]).predicate()
+    # One pass over the fact table: each segment's totals, and those of the period beside them.
+    measures = {"total_spend": "ad_spend", "total_revenue": "revenue", "total_conversions": "conversions"}
+    segments = cut_lineage(apply_scope(fact, None).groupBy(*SEGMENT).agg(
+        *(F.sum(c).alias(name) for name, c in measures.items()),
+        *(F.sum(F.when(in_period, F.col(c))).alias(f"period_{name}") for name, c in measures.items()),
+        F.count_if(in_period).alias("period_rows"),
+    ))
+    of_period = segments.where("period_rows > 0").select(*SEGMENT, *(F.col(f"period_{name}").alias(name) for name in measures))
     value = "decimal(24,4)"
 
-    def count_check(name, df):
-        return df.agg(F.lit(name).alias("check_name"), F.count("*").cast(value).alias("value"))
+    def checks(rows: DataFrame, **counts) -> DataFrame:
+        figures = rows.agg(*(F.count_if(c).cast(value).alias(name) for name, c in counts.items()))
+        return figures.select(F.explode(F.array(*(F.struct(F.lit(name).alias("check_name"), F.col(name).alias("value")) for name in counts))).alias("c")).select("c.*")
 
-    parts = [
-        count_check("segments_in_channel", roas_by_campaign(fact, Scope(channel=channel))),
-        count_check("segments_all", roas_by_campaign(fact)),
-        count_check("loose_all", underperformers_loose(fact)),
-        count_check("loose_period", underperformers_loose(fact, period)),
-        roas_by_channel(fact).select(
-            F.concat(F.lit("roas:"), F.col("platform")).alias("check_name"), F.col("roas").cast(value).alias("value")
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_channel = with_ratios(segments.groupBy("platform").agg(*(F.sum(name).alias(name) for name in measures)))
+    return (
+        checks(flag_columns(with_ratios(segments)), segments_in_channel=F.col("platform") == channel, segments_all=F.lit(True), loose_all=F.col("is_loose"))
+        .unionByName(checks(flag_columns(with_ratios(of_period)), loose_period=F.col("is_loose")))
+        .unionByName(per_channel.select(F.concat(F.lit("roas:"), F.col("platform")).alias("check_name"), F.col("roas").cast(value).alias("value")))
+    )

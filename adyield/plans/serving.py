@@ -1,22 +1,29 @@
 """Answering logged report requests, and materialising report bundles.
 
-Requests are answered set-wise, never one Spark job per request.  Requests are
-reduced to their distinct scopes, and each scope's figures come from running
-totals: per channel over a dense day calendar (channels x days, bounded by the
-calendar), and per segment at the scopes' boundary days only.  A scope's total is
-its running total at its last day minus the one at the day before its first: for
-channels two equi-join lookups, for segments one join of the scopes' boundary marks
-(+1 / -1 per channel and boundary) followed by a signed sum per (scope, segment).
-Per-scope percentiles then run over the segments present in each scope.
+Requests are answered set-wise, never one Spark job per request.  Their bounds are cut to the days
+with data, which leaves few distinct scopes, and each scope's figures come from tables whose size is
+set by the calendar:
+
+* Channel figures are running totals per channel and day: the total at a scope's last day minus the
+  one at the day before its first.
+* A scope's segments are counted without looking at any one of them.  A segment has rows in the scope
+  if one of its days with data is the first since the scope's start, so it is enough to know, per
+  channel, start and day, how many segments have their first day since that start.
+* Only the underperformer report needs each segment's totals in each scope, for the percentiles.
+  They are differences of running totals at the scopes' boundary days.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.exact import percentile_units, rounded_ratio
+from adyield.functions.exact import exact_percentiles, rounded_ratio
 from adyield.functions.parsing import parse_iso_day
+from adyield.operators.cuts import THRESHOLDS
 from adyield.operators.scope import DEFAULT_END, DEFAULT_START, Scope
 from adyield.plans.dashboard import segment_days
 from adyield.plans.routes import SERVED, route
@@ -79,8 +86,8 @@ class _Calendar:
             F.min("event_date").alias("d0"), F.max("event_date").alias("d1"), F.collect_set("platform").alias("p")
         ).first()
         self.empty = info["d0"] is None
-        self.d0 = F.lit(info["d0"] or DEFAULT_START)
-        self.d1 = F.lit(info["d1"] or DEFAULT_START)
+        self.first, self.last = info["d0"] or DEFAULT_START, info["d1"] or DEFAULT_START
+        self.d0, self.d1 = F.lit(self.first), F.lit(self.last)
         self.platforms = F.array(*[F.lit(p) for p in sorted(info["p"] or [])]).cast("array<string>")
         week_first = F.row_number().over(Window.partitionBy("platform", F.trunc("event_date", "week")).orderBy("event_date")) == 1
         per_day = per_day.withColumns({"days": F.lit(1), "week_firsts": week_first.cast("int")})
@@ -89,30 +96,31 @@ class _Calendar:
         self.channels = _dense_running(per_day, ["platform"], self.d0, self.d1, self.channel_measures)
         self.fact = fact
 
+    def segment_days(self) -> DataFrame:
+        """Spend and revenue per segment and day with data, with the segment's day before (_before) and after (_after)."""
+        by_segment = Window.partitionBy(*SEGMENT).orderBy("event_date")
+        return segment_days(self.fact).select(
+            *SEGMENT, "event_date", F.col("ad_spend").alias("spend"), "revenue",
+            F.lag("event_date").over(by_segment).alias("_before"), F.lead("event_date").over(by_segment).alias("_after"),
+        )
+
     def segments_at(self, days: list) -> DataFrame:
-        """Per segment, running spend, revenue and row counts at each of `days`.
+        """Per segment, running spend, revenue and number of days with data at each of `days` (ascending).
 
-        Each segment-day row carries its running total until the segment's next day
-        with data; it is emitted once for every requested day in that interval.  A
-        segment appears at a day only from its first day with data on; lookups
-        before that find nothing and count as zero.
+        A segment-day row carries its running total until the segment's next day with data, and is
+        emitted once for each requested day in between.  Before its first day a segment does not appear.
         """
-        seg_day = segment_days(self.fact).select(
-            *SEGMENT, "event_date", F.col("ad_spend").alias("spend"), "revenue", F.lit(1).alias("rows")
+        upto = Window.partitionBy(*SEGMENT).orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
+        running = self.segment_days().withColumns(
+            {"rows": F.count("*").over(upto), **{m: F.sum(m).over(upto) for m in ("spend", "revenue")}}
         )
-        w = Window.partitionBy(*SEGMENT).orderBy("event_date")
-        upto = w.rowsBetween(Window.unboundedPreceding, 0)
-        running = seg_day.select(
-            *SEGMENT, "event_date",
-            *[F.sum(m).over(upto).alias(m) for m in ("spend", "revenue", "rows")],
-            F.coalesce(F.date_sub(F.lead("event_date").over(w), 1), self.d1).alias("_until"),
-        )
-        # Walk each row's validity interval and keep the requested days (a hashed
-        # set membership test); the intervals of one segment tile its calendar.
-        spans = running.select(
-            *SEGMENT, F.explode(F.sequence("event_date", "_until")).alias("day"), "spend", "revenue", "rows"
-        )
-        return spans.filter(F.col("day").isin(list(days)))
+        # How many requested days lie before each day of the calendar: the rows' share of `days` is one slice.
+        calendar = [self.first + dt.timedelta(days=i) for i in range((self.last - self.first).days + 2)]
+        before = F.lit([bisect_left(days, day) for day in calendar])
+        place = lambda day: before[F.date_diff(day, self.d0)]
+        begin, end = place(F.col("event_date")), place(F.coalesce("_after", F.date_add(self.d1, 1)))
+        wanted = F.slice(F.lit(days), begin + 1, end - begin)
+        return running.select(*SEGMENT, F.explode(wanted).alias("day"), "spend", "revenue", "rows")
 
 
 def _clamped(scopes: DataFrame, cal: _Calendar) -> DataFrame:
@@ -148,16 +156,30 @@ def channel_figures(scopes: DataFrame, cal: _Calendar) -> DataFrame:
     )
 
 
-def segment_figures(scopes: DataFrame, cal: _Calendar) -> DataFrame:
-    """Per scope: segments with rows and the size of the loose underperformer cut.
-
-    Each scope marks its two boundary days per channel, +1 at its last day and -1 at
-    the day before its first.  Joining the marks to the segments' running totals on
-    (channel, day) and summing sign x total per (scope, segment) gives each present
-    segment's totals in the scope; segments without rows in it sum to zero rows.
+def segment_counts(scopes: DataFrame, cal: _Calendar) -> DataFrame:
+    """Per scope: segments with rows."""
+    pairs = _channel_pairs(scopes, cal).withColumn("start", F.date_add("_lo", 1))
+    # Days with the same day before them count together: at most one row per channel and pair of days.
+    gaps = cal.segment_days().groupBy("platform", "event_date", "_before").agg(F.count("*").alias("n"))
+    since = F.coalesce(F.date_add("_before", 1), cal.d0)
+    first = gaps.select("platform", "event_date", "n", F.explode(F.sequence(since, "event_date")).alias("start"))
+    first = first.join(pairs.select("platform", "start").distinct(), ["platform", "start"], "left_semi")
+    first = first.groupBy("platform", "start", "event_date").agg(F.sum("n").alias("n"))
+    by_start = Window.partitionBy("platform", "start").orderBy("event_date")
+    until = F.coalesce(F.date_sub(F.lead("event_date").over(by_start), 1), cal.d1)
+    seen = first.select("platform", "start", "event_date", until.alias("until"), F.sum("n").over(by_start).alias("segments"))
+    seen = seen.select("platform", "start", F.explode(F.sequence("event_date", "until")).alias("_hi"), "segments")
+    return pairs.join(seen, ["platform", "start", "_hi"]).groupBy(*SCOPE_KEY).agg(F.sum("segments").cast("bigint").alias("segments"))
+
+
+def loose_counts(scopes: DataFrame, cal: _Calendar) -> DataFrame:
+    """Per scope: the size of the loose underperformer cut.
+
+    Each scope marks its two boundary days per channel, +1 at its last day and -1 at the day before
+    its first.  Joining the marks to the segments' running totals on (channel, day) and summing
+    sign x total per (scope, segment) gives each segment's totals in the scope.
     """
-    bounds = _channel_pairs(scopes, cal)
-    marks = bounds.select(
+    marks = _channel_pairs(scopes, cal).select(
         *SCOPE_KEY, "platform",
         F.explode(F.array(
             F.struct(F.col("_hi").alias("day"), F.lit(1).alias("sign")),
@@ -165,38 +187,32 @@ def segment_figures(scopes: DataFrame, cal: _Calendar) -> DataFrame:
         )).alias("m"),
     ).select(*SCOPE_KEY, "platform", "m.day", "m.sign")
     # The distinct boundary days in use: at most one per calendar day.
-    days = [r["day"] for r in marks.select("day").distinct().collect()]
-    running = cal.segments_at(sorted(days))
-    hits = running.join(marks, ["platform", "day"])
+    days = sorted(r["day"] for r in marks.select("day").distinct().collect())
+    if not days:
+        return scopes.select(*SCOPE_KEY, F.lit(0).cast("bigint").alias("loose"))
     signed = lambda c: F.sum(F.col("sign") * F.col(c))
-    per = hits.groupBy(*SCOPE_KEY, *SEGMENT).agg(
+    per = cal.segments_at(days).join(marks, ["platform", "day"]).groupBy(*SCOPE_KEY, *SEGMENT).agg(
         signed("rows").alias("rows"),
         signed("spend").cast(SPEND_SUM).alias("total_spend"),
         signed("revenue").cast(REVENUE_SUM).alias("total_revenue"),
     )
-    present = per.filter(F.col("rows") > 0).withColumn(
-        "roas", rounded_ratio(F.col("total_revenue"), F.col("total_spend"), 4)
-    )
-    thresholds = present.groupBy(*SCOPE_KEY).agg(
-        F.count("*").cast("bigint").alias("segments"),
-        percentile_units(F.col("total_spend"), 2, 0.5).alias("_ms"),
-        percentile_units(F.col("roas"), 4, 0.5).alias("_mr"),
-    )
+    present = per.filter(F.col("rows") > 0).withColumn("roas", rounded_ratio(F.col("total_revenue"), F.col("total_spend"), 4))
+    medians = exact_percentiles(present, {"_ms": THRESHOLDS["median_spend"], "_mr": THRESHOLDS["median_roas"]}, SCOPE_KEY)
     loose = (F.col("total_spend") >= F.col("_ms")) & (F.col("roas") < F.col("_mr"))
-    return present.join(thresholds, SCOPE_KEY).groupBy(*SCOPE_KEY).agg(
-        F.max("segments").alias("segments"), F.count_if(loose).cast("bigint").alias("loose")
-    )
+    return present.join(medians, SCOPE_KEY).groupBy(*SCOPE_KEY).agg(F.count_if(loose).cast("bigint").alias("loose"))
 
 
 def serve_report_requests(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """Per request: route, status and the number of rows its report returns under its scope."""
-    resolved = resolve_requests(requests)
-    ok = resolved.filter(F.col("status") == 200)
     cal = _Calendar(fact)
+    resolved = resolve_requests(requests).withColumns({"_s": F.greatest("_s", cal.d0), "_e": F.least("_e", cal.d1)})
+    ok = resolved.filter(F.col("status") == 200)
+    of_route = lambda name: ok.filter(F.col("route") == name).select(*SCOPE_KEY).distinct()
     scopes = ok.select(*SCOPE_KEY).distinct()
-    seg_scopes = ok.filter(F.col("route").isin("/roas-by-campaign", "/underperformers")).select(*SCOPE_KEY).distinct()
-    figures = scopes.join(channel_figures(scopes, cal), SCOPE_KEY, "left").join(
-        segment_figures(seg_scopes, cal), SCOPE_KEY, "left"
+    figures = (
+        scopes.join(channel_figures(scopes, cal), SCOPE_KEY, "left")
+        .join(segment_counts(of_route("/roas-by-campaign"), cal), SCOPE_KEY, "left")
+        .join(loose_counts(of_route("/underperformers"), cal), SCOPE_KEY, "left")
     )
     figures = figures.fillna(0, subset=["channels", "channel_days", "channel_weeks", "segments", "loose"])
     answered = resolved.join(figures, SCOPE_KEY, "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adyield.operators.scope import Scope
+from adyield.session import cut_lineage
 
 EXTRACT_SCHEMA = T.StructType(
     [
@@ -64,11 +65,14 @@ MANIFEST_SCHEMA = "route string, start_date string, end_date string, channel str
 def write_report(spark: SparkSession, report: DataFrame, route: str, scope: Scope, sort_key: Column, path: str) -> DataFrame:
     """Write a report as an envelope folder; return its manifest read back.
 
-    path/results holds the rows as JSON lines in report order (a distributed,
-    range-partitioned write; part files sort in row order), path/manifest one row
-    with the route, applied bounds, channel and row count, counted on the same pass as
-    the write, and path/envelope the whole envelope as one JSON document.
+    path/results holds the rows as JSON lines in report order (a distributed, range-partitioned write;
+    part files sort in row order), path/manifest one row with the route, applied bounds, channel and
+    row count, and path/envelope the whole envelope as one JSON document.  The report is computed once.
     """
+    return _write_stored(spark, cut_lineage(report), route, scope, sort_key, path)
+
+
+def _write_stored(spark: SparkSession, report: DataFrame, route: str, scope: Scope, sort_key: Column, path: str) -> DataFrame:
     seen = Observation(f"report_{abs(hash(path))}")
     ordered = report.orderBy(sort_key).observe(seen, F.count(F.lit(1)).alias("n"))
     ordered.write.mode("errorifexists").options(**_JSON).json(f"{path}/results")
@@ -97,5 +101,6 @@ def write_document(report: DataFrame, route: str, scope: Scope, sort_key: Column
 
 def export_report_json(spark: SparkSession, report: DataFrame, route: str, scope: Scope, sort_key: Column, path: str) -> DataFrame:
     """Write a report as an envelope folder; return the envelope as one row, its rows as JSON text."""
-    write_report(spark, report, route, scope, sort_key, path)
+    report = cut_lineage(report)
+    _write_stored(spark, report, route, scope, sort_key, path)
     return envelope(report, route, scope, sort_key)

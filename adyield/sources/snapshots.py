@@ -59,9 +59,9 @@ class FactStore:
         _, name, rows = names[-1].split("~")
         return name, int(rows)
 
-    def has_snapshot(self, name: str) -> bool:
-        """True when a snapshot called name, or an attempt of it (name-a<attempt>), is committed."""
-        return any(c.split("~")[1] == name or c.split("~")[1].startswith(name + "-a") for c in self.commits())
+    def committed(self) -> set[str]:
+        """The names of all committed snapshots, without the ending -a<attempt>."""
+        return {c.split("~")[1].rsplit("-a", 1)[0] for c in self.commits()}
 
     def write(self, df: DataFrame, name: str | None = None) -> tuple[str, int]:
         """Write df as a new snapshot and make it current; returns (name, rows written)."""
@@ -106,11 +106,13 @@ class FactStore:
         folders, and a folder left by a failed attempt is never committed or read.
         """
         df.write.mode("append").partitionBy("snapshot").parquet(self.snapshots_dir)
-        counts = {}
+        # A snapshot without rows has no folder.
+        paths = [path for path in map(self.snapshot_path, names) if self._fs.exists(self._Path(path))]
+        counts = dict.fromkeys(names, 0)
+        if paths:
+            written = self.spark.read.schema(df.schema).option("basePath", self.snapshots_dir).parquet(*paths)
+            counts |= {r["snapshot"]: r["count"] for r in written.groupBy("snapshot").count().collect()}
         for name in names:
-            path = self.snapshot_path(name)
-            # Row counts come from the Parquet footers of the folder just written.
-            counts[name] = self.spark.read.parquet(path).count() if self._fs.exists(self._Path(path)) else 0
             self.commit(name, counts[name])
         return counts
 

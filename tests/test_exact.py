@@ -6,7 +6,10 @@ import random
 
 from pyspark.sql import functions as F
 
-from adyield.functions.exact import pct_change, rounded_ratio
+from fractions import Fraction
+
+from adyield.functions.exact import change_contribution, exact_percentiles, pct_change, rounded_ratio
+
 
 def expected(n, d, places):
     if d == 0:
@@ -47,3 +50,43 @@ def test_unrepresentable_ratio_fails_instead_of_wrapping(spark):
     if spark.conf.get("spark.sql.ansi.enabled") == "true":
         with pytest.raises(Exception):
             df.select(rounded_ratio(F.col("n"), F.col("d"), 4)).collect()
+
+
+def test_change_contribution_equals_fractions(spark):
+    """Made-up weeks in cents: small ones with ties and losses, and weekly spend of 30 billion."""
+    rnd = random.Random(12)
+    rows = [(15, 10, 0, 0, 20, 20, 0), (0, 0, 1, 0, 8, 1_000_000, 5), (0, 0, 0, 0, 1, 1, 0), (5, 0, 0, 0, 10_000_000, 1, 0), (0, 0, 5, 0, 1, 10_000_000, 0)]
+    for top in (30, 10**6, 3 * 10**12):
+        for _ in range(150):
+            s, p = rnd.randint(1, top), rnd.randint(1, top)
+            rows.append((rnd.randint(0, 4 * s), rnd.randint(0, s), rnd.randint(0, 4 * p), rnd.randint(0, p), s, p, rnd.randint(0, 5 * p)))
+    names = ["r", "a", "pr", "pa", "s", "p", "v"]
+    df = spark.createDataFrame([tuple(Decimal(x).scaleb(-2) for x in row) for row in rows], ", ".join(f"{n} decimal(24,2)" for n in names))
+    got = [x.c for x in df.select(change_contribution(*(F.col(n) for n in names)).alias("c")).collect()]
+    for (r, a, pr, pa, s, p, v), c in zip(rows, got):
+        exact = Fraction(r * p - v * a, s * p) - Fraction(pr * p - v * pa, p * p)
+        away = (2 * abs(exact) * 10**6 + 1) // 2 * (1 if exact >= 0 else -1)
+        assert c == Decimal(int(away)).scaleb(-6), (r, a, pr, pa, s, p, v)
+
+
+def test_percentiles_equal_sorted_values(spark):
+    """Made-up values: many, with one value on a third of the rows, a few, equal ones, and none."""
+    rnd = random.Random(13)
+    groups = {
+        "many": [rnd.choice([777, rnd.randint(-10**9, 10**9), rnd.randint(0, 50)]) for _ in range(40_000)],
+        "large": [10**15 + i for i in range(4)], "two": [1, 4], "one": [5], "same": [3] * 9, "none": [None, None], "some": [None, 1, 2, None, 9],
+    }
+    df = spark.createDataFrame([(k, None if x is None else Decimal(x).scaleb(-2)) for k, xs in groups.items() for x in xs], "k string, x decimal(24,2)")
+    wanted = {"q1": ("x", 2, 0.25), "q2": ("x", 2, 0.5), "q3": ("x", 2, 0.75), "low": ("x", 2, 0.0), "high": ("x", 2, 1.0)}
+
+    def expected(values):
+        xs = sorted(x for x in values if x is not None)
+        for q in (1, 2, 3, 0, 4):
+            place, rest = divmod((len(xs) - 1) * q, 4)
+            yield (Decimal(4 * xs[place] + rest * (xs[min(place + 1, len(xs) - 1)] - xs[place])) / 400) if xs else None
+
+    for row in exact_percentiles(df.repartition(6), wanted, ["k"]).collect():
+        assert row.rows == len(groups[row.k]) and [row[n] for n in wanted] == list(expected(groups[row.k])), row.k
+    whole = exact_percentiles(df, wanted).first()
+    assert [whole[n] for n in wanted] == list(expected([x for xs in groups.values() for x in xs]))
+    assert exact_percentiles(df.limit(0), wanted).first().q1 is None
