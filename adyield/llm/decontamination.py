@@ -89,7 +89,7 @@ class ItemMatcher:
 
     @staticmethod
     def _verify(text: str, item: str, start: int, budget: int) -> tuple[int, int, int] | None:
-        """Distance, start and end of the item near `start`, beginning and ending at word borders."""
+        """Distance, start and end of the item near `start`.  Items too short for any edit must be whole words."""
         if start >= 0 and text.startswith(item, start):
             found = 0, start, start + len(item)
         else:

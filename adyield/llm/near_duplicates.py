@@ -218,7 +218,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
             pairs = cut_lineage(with_groups(with_groups(pairs, groups, "a"), groups, "b").where("a_group != b_group").select("a", "b", "bits"))
 
     component = with_groups(classes, groups, "first").select("set_key", F.col("first_group").alias("component"))
-    own = F.coalesce("component", "doc_id")
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return signed.join(component, "set_key", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"), F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept")
     )

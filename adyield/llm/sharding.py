@@ -52,6 +52,7 @@ def shard_by_size(docs: DataFrame, shards: int, ranges: int = 256) -> DataFrame:
     Slots number a shard's rows from 0 without gaps, in key order.  Shards differ in size by at
     most about one record.  Null texts count as empty; repeated rows are placed one by one; a null
     id sorts first.  An empty table gives no rows.
+    Rows with equal texts lie side by side; such a group is split only where it crosses a shard's border.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     records = docs.select(F.col("doc_id").alias("id"), record_size("text").alias("size"), F.crc32(text.cast("binary")).alias("check"))

@@ -109,13 +109,16 @@ def fit_ordinal(
     return params[:n_terms], params[n_terms] + np.concatenate([[0], np.cumsum(np.exp(params[n_terms + 1:]))])
 
 
-def train_severity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> SeverityModel:
+def train_severity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS,
+                         max_terms: int = MAX_TERMS, min_documents: int = MIN_DOCUMENTS) -> SeverityModel:
     """Fit the model on about max_rows labelled documents at most (docs: doc_id, text; labels: doc_id, toxic).
 
     Labels only say whether a document is toxic.  Toxic documents are graded from 1 upwards by how often
     they use terms that set toxic documents apart, in groups of equal size.  Labels without an id or
     a value are left out; of repeated labels the highest counts.  Without toxic or without clean
-    labels the model knows no terms, and documents are clean unless every label is toxic.
+    labels the model knows no terms, and documents are clean unless every label is toxic.  The model
+    has weights for the max_terms terms that set toxic documents apart most, of those in at least
+    min_documents of the labelled documents; every text is scored whole.
     """
     rated = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
     picked = F.broadcast(bounded_sample(rated, "doc_id", max_rows))
@@ -131,11 +134,11 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRA
     counted = (
         known.select(F.explode(terms("text")).alias("term"), toxic.alias("toxic"))
         .groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-        .where(F.col("n") >= MIN_DOCUMENTS)
+        .where(F.col("n") >= min_documents)
         .withColumn("lift", (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share + 1))
     )
     # Terms that clean documents use as often tell nothing, and would fill the driver's memory.
-    chosen = counted.where("lift > 0").orderBy(F.desc("lift"), "term").limit(MAX_TERMS).collect()
+    chosen = counted.where("lift > 0").orderBy(F.desc("lift"), "term").limit(max_terms).collect()
     index = {r["term"]: i for i, r in enumerate(chosen)}
     marked = np.array([r["toxic"] > 0.5 * r["n"] for r in chosen], dtype=bool)
 

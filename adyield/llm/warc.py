@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,13 @@ DERIVED_TYPE = (
 )
 
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
+BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*(?:>|\Z)", re.I)
 TAG = re.compile(r"</?[a-z!?][^>]*(?:>|\Z)", re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+TITLE, TITLE_END = re.compile(r"<title\b[^>]*(?:>|\Z)", re.I), re.compile(r"</title\s*>", re.I)
+LINK = re.compile(r"<a\b([^>]*)(?:>|\Z)", re.I)
+HREF = re.compile(r"\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+))", re.I)
+CHUNK_SIZE = re.compile(rb"[ \t]*([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n", re.I)
+PIECE = 1 << 16
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
@@ -50,6 +54,51 @@ def parse_headers(head: bytes) -> tuple[str, list[tuple[str, str]]]:
     return first, fields
 
 
+def without_chunks(body: bytes) -> bytes:
+    """A chunked body in one piece, up to the first chunk that is cut off or malformed; any other body as it is."""
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        end = size.end() + int(size[1], 16)
+        parts.append(body[size.end():end])
+        if end == size.end():
+            break
+        at = end + (2 if body[end:end + 2] == b"\r\n" else 1)
+    return b"".join(parts) if parts else body
+
+
+def unpacked(body: bytes) -> bytes:
+    """A body packed by gzip or deflate, as far as it can be unpacked; any other body as it is."""
+    for window in (47, -15):  # a gzip or zlib header, then none
+        out, rest = [], body
+        while rest:
+            packer, before = zlib.decompressobj(window), len(out)
+            try:
+                for i in range(0, len(rest), PIECE):
+                    out.append(packer.decompress(rest[i:i + PIECE]))
+                    if packer.eof:
+                        break
+            except zlib.error:
+                break
+            # More packed parts can follow one another.
+            rest = packer.unused_data + rest[i + PIECE:] if packer.eof and len(out) > before else b""
+        if any(out):
+            return b"".join(out)
+    return body
+
+
+def page_title(page: str) -> str:
+    start = TITLE.search(page)
+    end = start and TITLE_END.search(page, start.end())
+    return one_line(html.unescape(page[start.end():end.start()])) if end else ""
+
+
+def link_targets(shown: str) -> list[str]:
+    """The distinct targets of all links, in order."""
+    found = (HREF.search(link[1]) for link in LINK.finditer(shown))
+    targets = (one_line(html.unescape(href[1] or href[2] or href[3] or "")) for href in found if href)
+    return [target for target in dict.fromkeys(targets) if target]
+
+
 def visible_text(shown: str) -> str:
     """The text of HTML without hidden parts: a line per block, without markup."""
     text = html.unescape(TAG.sub("", BREAK.sub("\n", shown.replace("\n", " ").replace("\r", " "))))
@@ -71,19 +120,22 @@ def derive(record: bytes | None) -> list[dict]:
     block = rest[: int(length)] if length.isdigit() else rest.removesuffix(b"\r\n\r\n")
     http_head, _, body = block.partition(b"\r\n\r\n")
     status, http = parse_headers(http_head)
+    coding = {n.lower(): v.lower() for n, v in http}
+    if "chunked" in coding.get("transfer-encoding", ""):
+        body = without_chunks(body)
     kind = next((v for n, v in http if n.lower() == "content-type"), "text/html")
     charset = CHARSET.search(kind)
+    payload = warc.get("warc-payload-digest") or digest(body)
+    if any(name in coding.get("content-encoding", "") for name in ("gzip", "deflate")):
+        body = unpacked(body)
     try:
         page = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         page = body.decode("utf-8", "replace")
     is_html = "html" in kind.lower()
-    payload = warc.get("warc-payload-digest") or digest(body)
-    title = TITLE.search(page) if is_html else None
     shown = HIDDEN.sub(" ", page) if is_html else ""
-    links = [one_line(html.unescape(a or b or c)) for a, b, c in LINK.findall(shown)]
-    about = [("http-status", status), *((f"http-header-{n}", v) for n, v in http), ("title", one_line(html.unescape(title[1])) if title else "")]
-    about += [("outlink", link) for link in dict.fromkeys(links) if link]
+    about = [("http-status", status), *((f"http-header-{n}", v) for n, v in http), ("title", page_title(page) if is_html else "")]
+    about += [("outlink", link) for link in link_targets(shown)]
     blocks = {
         "metadata": ("application/warc-fields", "".join(f"{n}: {one_line(v)}\r\n" for n, v in about if v)),
         "conversion": ("text/plain; charset=utf-8", visible_text(shown) if is_html else page if kind.lower().startswith("text/") else ""),
@@ -123,7 +175,10 @@ def derived_records(record: Column | str) -> Column:
 
 
 def build_derivatives(responses: DataFrame, key: str) -> DataFrame:
-    """A row per derived record of responses (key, record); key goes along unchanged."""
+    """A row per derived record of responses (key, record); key goes along unchanged.
+
+    Chunked and compressed pages are unpacked first.  Repeated rows give repeated records.
+    """
     return responses.select(F.col(key), F.explode(derived_records("record")).alias("_derived")).select(key, "_derived.*")
 
 

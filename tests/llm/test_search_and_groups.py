@@ -1,10 +1,13 @@
 """Near duplicates, components, top-k search, shards, tokens, WARC records and the language model."""
 
 import base64
+import gzip
 import hashlib
 import math
 import os
 import random
+import time
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -140,6 +143,33 @@ def test_derivatives_refer_to_their_source(spark, scratch):
     assert written.count(b"WARC/1.1\r\n") == 2 and written.endswith(b"\r\n\r\n")
 
 
+def test_packed_chunked_and_endless_pages():
+    """Made-up pages: packed, in chunks, cut off, wrongly labelled, and with a megabyte of tags that never end."""
+    page = ("<title>T</title><p>" + " ".join(f"word{i}" for i in range(30_000)) + "<a title='x' href=/n>next</a>").encode()
+    text = page.decode().split("<p>")[1].split("<a")[0] + "next"
+
+    def derived(body, *headers):
+        http = "\r\n".join(["HTTP/1.1 200 OK", "Content-Type: text/html", *headers]).encode() + b"\r\n\r\n" + body
+        head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:1>\r\nContent-Length: {len(http)}\r\n\r\n".encode()
+        return [r["block"] for r in warc.derive(head + http)]
+
+    packed, chunked = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
+    chunks = lambda body: b"".join(b"%x;a=b\r\n%s\r\n" % (len(body[i:i + 999]), body[i:i + 999]) for i in range(0, len(body), 999)) + b"0\r\n\r\n"
+    zipped = gzip.compress(page[:500]) + gzip.compress(page[500:])
+    for body, *headers in (
+        (page,), (zipped, packed), (chunks(page), chunked), (chunks(zipped), packed, chunked), (page, packed, chunked),
+        (zlib.compress(page), "Content-Encoding: deflate"), (zlib.compress(page)[2:-4], "Content-Encoding: deflate"),
+    ):
+        about, shown = derived(body, *headers)
+        assert shown == text and "title: T\r\noutlink: /n\r\n" in about
+    broken = derived(gzip.compress(page, mtime=0)[:-9_000], packed)[1]
+    assert len(broken) > 1_000 and text.startswith(broken)
+    for tag in ("<a ", "<a href=", "<p ", "<title>", "<title ", "<!-- ", "</p"):
+        start = time.process_time()
+        assert len(derived(tag.encode() * (1_000_000 // len(tag)))) == 2
+        assert time.process_time() - start < 3, tag
+
+
 def test_language_model_is_normalised_and_counts_are_right(spark):
     rng = random.Random(11)
     words = [f"w{int(rng.paretovariate(0.7))}" for _ in range(3000)]
