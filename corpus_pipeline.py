@@ -40,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document with its token ids."""
+    """Every document with its token ids, which replace a column of that name."""
     return docs.withColumn("token_ids", byte_bpe.encode("text", tokenizer_file()))
 
 
