@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm import byte_bpe, decontamination, katz, licenses, merkle, near_duplicates, ngram_join, quality, sharding, topk, toxicity, vector_codes
+from adyield.llm import byte_bpe, decontamination, katz_corpus, licenses, merkle, near_duplicates, ngram_join, quality, sharding, topk, toxicity, vector_codes
 from adyield.llm.sampling import fold
 from adyield.session import cut_lineage
 from adyield.sources.tables import read_table
@@ -79,11 +79,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document by a model of three-word runs trained on nine tenths of them."""
-    docs = read_table(spark, data_dir, "documents")
-    held_out = fold("doc_id", 10) == 0
-    model = katz.train(docs.where(~held_out), order=3)
-    return katz.score(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    docs = read_table(spark, data_dir, "documents").withColumn("training", fold("doc_id", 10) != 0)
+    return katz_corpus.score_corpus(docs, order=3).select(
+        "doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 

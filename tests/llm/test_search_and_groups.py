@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from adyield.llm import byte_bpe, katz, near_duplicates, sharding, topk, warc
+from adyield.llm import byte_bpe, katz, katz_corpus, near_duplicates, sharding, topk, warc
 from adyield.llm.components import connected_components
 
 
@@ -253,3 +253,28 @@ def test_longer_runs_back_off_to_shorter_ones(spark):
         path = [katz.START] * 2 + [katz._token(w.encode()) for w in text.split()] + [katz.END]
         assert found[i] == pytest.approx(sum(math.log10(p(tuple(path[k - 2:k + 1]))) for k in range(2, len(path))))
     assert found[0] > found[1] + 0.1
+
+
+@pytest.mark.parametrize("order, block_tokens", [(2, 2_000_000), (3, 300)])
+def test_blocks_score_like_the_tables_of_the_model(spark, order, block_tokens):
+    """Made-up texts in one block or many, with copies, empty texts, a repeated id and rows without one."""
+    rng = random.Random(14)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.8))}" for _ in range(rng.randrange(40))) for _ in range(150)]
+    texts += [None, "", " A\u00a0a  a", *["a b a c a"] * 30]
+    rows = [(i, t, i % 10 != 0, "x") for i, t in enumerate(texts)] + [(7, "w1 w2 new", False, "x"), (None, "w1", None, "x"), (None, "w1 w1", False, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean, score string")
+    model = katz.train(docs.where("training"), order)
+    want = {r.doc_id: r for r in katz.score(docs, model).collect()}
+    found = katz_corpus.score_corpus(docs, order, block_tokens).collect()
+    assert len(found) == len(want) == len(texts) + 1
+    for r in found:
+        same = want[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (same.n_tokens, same.n_known, model.n_tokens)
+        assert (r.score, r.base_score) == pytest.approx((same.score, same.base_score))
+
+
+def test_blocks_without_training_texts_or_rows(spark):
+    docs = spark.createDataFrame([(1, "a b", False), (2, None, None)], "doc_id long, text string, training boolean")
+    rows = {r.doc_id: r for r in katz_corpus.score_corpus(docs).collect()}
+    assert (rows[1].n_tokens, rows[1].n_known, rows[1].train_tokens, rows[1].score) == (3, 0, 0, 0.0) and rows[2].n_tokens == 1
+    assert katz_corpus.score_corpus(docs.where("doc_id > 5")).count() == 0
