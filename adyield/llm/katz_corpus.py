@@ -37,37 +37,55 @@ ANSWER = "block string, part long, data binary, counts array<long>, types array<
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Columns of 8-byte values, compressed byte by byte: the high bytes of small numbers take no room."""
-    sizes = np.array([len(columns), *(len(c) for c in columns)], np.int64).tobytes()
-    kinds = bytes(c.dtype.kind == "f" for c in columns)
-    planes = [np.ascontiguousarray(c.astype(float if f else np.int64).view(np.uint8).reshape(-1, 8).T).tobytes() for c, f in zip(columns, kinds)]
-    return zstandard.compress(b"".join([sizes, kinds, *planes]), 1)
+    """Columns of whole numbers or doubles, compressed byte by byte; high bytes that no number uses are left out."""
+    header, planes = [len(columns)], []
+    for column in columns:
+        is_float = column.dtype.kind == "f"
+        column = column.astype(float if is_float else np.int64)
+        width = 8 if is_float or not len(column) or column.min() < 0 else max(1, (int(column.max()).bit_length() + 7) // 8)
+        header += [len(column), width, is_float]
+        planes.append(np.ascontiguousarray(column.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes())
+    return zstandard.compress(b"".join([np.array(header, np.int64).tobytes(), *planes]), 1)
 
 
 def unpack(data: bytes) -> list[np.ndarray]:
     raw = zstandard.decompress(data)
     n = int(np.frombuffer(raw, np.int64, 1)[0])
-    sizes, kinds = np.frombuffer(raw, np.int64, n, 8), raw[8 * (n + 1):8 * (n + 1) + n]
-    at, columns = 8 * (n + 1) + n, []
-    for size, is_float in zip(sizes.tolist(), kinds):
-        plane = np.frombuffer(raw, np.uint8, 8 * size, at).reshape(8, size)
-        columns.append(np.ascontiguousarray(plane.T).reshape(-1).view(float if is_float else np.int64))
-        at += 8 * size
+    at, columns = 8 * (1 + 3 * n), []
+    for size, width, is_float in np.frombuffer(raw, np.int64, 3 * n, 8).reshape(n, 3).tolist():
+        column = np.zeros((size, 8), np.uint8)
+        column[:, :width] = np.frombuffer(raw, np.uint8, width * size, at).reshape(width, size).T
+        columns.append(column.reshape(-1).view(float if is_float else np.int64))
+        at += width * size
     return columns
 
 
+def _ranked(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct value, in ascending order, and the number of the value at each place."""
+    order = np.argsort(key)
+    ascending = key[order]
+    new = np.ones(len(key), bool)
+    new[1:] = ascending[1:] != ascending[:-1]
+    number = np.empty(len(key), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return order[new], number
+
+
 def numbered(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first place of each distinct row, in ascending order of rows, and the number of each row's value."""
-    number = np.zeros(len(columns[0]), np.int64)
-    first = number[:1]
+    """A place of each distinct row, in ascending order of rows, and the number of the row at each place."""
+    key, size = np.zeros(len(columns[0]), np.int64), 1
+    if not len(key):
+        return key, key
     for column in columns:
-        low = int(column.min()) if len(column) else 0
-        width = int(column.max()) - low + 1 if len(column) else 1
+        low, width = int(column.min()), int(column.max()) - int(column.min()) + 1
         if width >= 1 << 31:
-            column = np.unique(column, return_inverse=True)[1]
-            low, width = 0, len(column)
-        _, first, number = np.unique(number * width + (column - low), return_index=True, return_inverse=True)
-    return first, number
+            column, low = _ranked(column)[1], 0
+            width = int(column.max()) + 1
+        if size * width >= 1 << 62:
+            key = _ranked(key)[1]
+            size = int(key.max()) + 1
+        key, size = key * width + (column - low), size * width
+    return _ranked(key)
 
 
 def _parts_of(columns: list[np.ndarray], parts: int) -> np.ndarray:
@@ -124,7 +142,7 @@ class _Block:
         columns = [self.words[self.tokens[self.places - i]] for i in range(k - 1, -1, -1)]
         first, number = numbered(*columns)
         part = _parts_of([c[first] for c in (columns[:-1] or columns)], parts)
-        order = np.argsort(part, kind="stable")
+        order = np.argsort(part.astype(np.int16) if parts < 1 << 15 else part, kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return first[order], back[number], np.searchsorted(part[order], np.arange(parts + 1)), columns
@@ -141,7 +159,7 @@ def _questions(batches: Iterator[pa.RecordBatch], k: int, order: int, parts: int
             sent = [*(c[first] for c in columns), counts]
             if k > 1:
                 shorter = b.runs(k - 1, parts)[1][first]
-                sent += [b.known[-3][shorter], b.known[-2][shorter]]
+                sent += [b.known[1][shorter], b.known[2][shorter]]
             for p in range(parts):
                 if ends[p] < ends[p + 1]:
                     share = pack(*(c[ends[p]:ends[p + 1]] for c in sent))
@@ -158,10 +176,14 @@ def _answers(questions: pa.Table, k: int, parts: int, shares: list[float]) -> pa
     if k == 1:
         rank = np.empty_like(count)
         rank[np.argsort(-count, kind="stable")] = np.arange(len(count))
-        replies = [(rank * parts + questions.column("part")[0].as_py())[number], count[number]]
+        replies = [(rank * parts + questions.column("part")[0].as_py() + 1)[number], count[number]]
     else:
-        context_first, context = numbered(*columns[:k - 1])
-        of_run, n = context[first], len(context_first)
+        # Runs are in ascending order, so those of one context are neighbours.
+        new = np.zeros(len(first), bool)
+        for c in columns[:k - 1]:
+            new[1:] |= c[first[1:]] != c[first[:-1]]
+        of_run = np.cumsum(new)
+        context, n = of_run[number], int(of_run[-1]) + 1
         total = np.bincount(of_run, count, n).astype(np.int64) + 1
         seen = count > 0
         lower = _kept(columns[k + 1][first], shares) / columns[k + 2][first]
@@ -190,53 +212,65 @@ def _kept(count: np.ndarray, shares: list[float]) -> np.ndarray:
     return count * np.array([1.0, *shares, 1.0])[np.minimum(count, CUTOFF + 1)]
 
 
-def _learn(block: pa.Table, answers: pa.Table, k: int, order: int, parts: int, shares: list[float], total: int, unknown: float) -> pa.Table:
-    """The block with what it now knows of its runs of k tokens: count, context's total and log10 probability."""
-    b = _Block(block.column("data")[0].as_py(), order)
+def _log_p(count: np.ndarray, totals: np.ndarray, shares: list[float], unseen: np.ndarray) -> np.ndarray:
+    """log10 probabilities of runs: from the counts of those in training texts, as given for the others."""
+    p = np.log10(np.maximum(_kept(count, shares), 1e-300) / totals)
+    p[count == 0] = unseen
+    return p
+
+
+def _joined(answers: pa.Table) -> list[np.ndarray]:
+    """A block's answers, part after part."""
     replies = sorted(zip(answers.column("part").to_pylist(), answers.column("data").to_pylist()))
-    columns = [np.concatenate(c) for c in zip(*(unpack(data) for _, data in replies))]
+    return [np.concatenate(c) for c in zip(*(unpack(data) for _, data in replies))]
+
+
+def _learn_words(block: pa.Table, answers: pa.Table, order: int, parts: int, total: int, unknown: float) -> pa.Table:
+    """The block with its words' new numbers and, for its single words, count, context's total and log10 p of unseen ones."""
+    b = _Block(block.column("data")[0].as_py(), order)
+    ids, counts = _joined(answers)
+    word = b.tokens[b.places][b.runs(1, parts)[0]]
+    # Start tokens are no runs of their own; they get number 0, which is no word's.
+    b.words, by_word = np.zeros(len(b.words), np.int64), np.zeros(len(b.words), np.int64)
+    b.words[word], by_word[word] = ids, counts
+    count = by_word[b.tokens[b.places][b.runs(1, parts)[0]]]
+    data = pack(b.words, b.tokens, b.ends, b.training, by_word, count, np.full(len(count), total + 1), np.full(np.sum(count == 0), unknown))
+    return pa.table({"block": block.column("block"), "ids": block.column("ids"), "data": pa.array([data], pa.binary())})
+
+
+def _learn_runs(b: _Block, answers: pa.Table, k: int, parts: int, shorter_shares: list[float], shares: list[float]) -> tuple:
+    """For the block's runs of k tokens: count, context's total, log10 p of unseen ones, and the run at each place."""
+    count, totals, covered, *few = _joined(answers)
     first, number, _, _ = b.runs(k, parts)
-    if k == 1:
-        # Words take their new numbers, which changes the order of runs; start tokens get one below all others.
-        ids, counts = columns
-        numbers = np.full(len(b.words), -1)
-        word = b.tokens[b.places][first]
-        numbers[word] = ids
-        by_word = np.zeros(len(b.words), np.int64)
-        by_word[word] = counts
-        b.words = numbers
-        first, _, _, _ = b.runs(1, parts)
-        count = by_word[b.tokens[b.places][first]]
-        totals = np.full(len(count), total + 1)
-        p = np.where(count > 0, np.log10(np.maximum(_kept(count, shares), 1e-300) / (total + 1)), unknown)
-        known = [by_word]
-    else:
-        count, totals, covered, *few = columns
-        shorter = b.known[-1][b.runs(k - 1, parts)[1][first]]
-        p = np.log10(np.maximum(_kept(count, shares), 1e-300) / totals)
-        taken = 1 + sum((1 - s) * r * n for r, (s, n) in enumerate(zip(shares, few), 1))
-        unseen = count == 0
-        p[unseen] = np.log10(taken / (1 - covered) / totals[unseen]) + shorter[unseen]
-        known = b.known[:1]
-    data = pack(b.words, b.tokens, b.ends, b.training, *known, count, totals, p)
+    unseen = count == 0
+    shorter = _log_p(*b.known[1:3], shorter_shares, b.known[3])[b.runs(k - 1, parts)[1][first[unseen]]]
+    taken = 1 + sum((1 - s) * r * n for r, (s, n) in enumerate(zip(shares, few), 1))
+    return count, totals, np.log10(taken / (1 - covered) / totals[unseen]) + shorter, number
+
+
+def _learn(block: pa.Table, answers: pa.Table, k: int, order: int, parts: int, shorter_shares: list[float], shares: list[float]) -> pa.Table:
+    b = _Block(block.column("data")[0].as_py(), order)
+    *known, _ = _learn_runs(b, answers, k, parts, shorter_shares, shares)
+    data = pack(b.words, b.tokens, b.ends, b.training, b.known[0], *known)
     return pa.table({"block": block.column("block"), "ids": block.column("ids"), "data": pa.array([data], pa.binary())})
 
 
-def _scores(batches: Iterator[pa.RecordBatch], order: int, parts: int, total: int, types: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for ids, data in zip(batch.column("ids"), batch.column("data")):
-            b = _Block(data.as_py(), order)
-            doc, n = b.doc[b.places], len(b.ends)
-            count = b.known[0][b.tokens[b.places]]
-            base = np.log10((count + 0.1) / (total + 0.1 * (types + 1)))
-            p = b.known[-1][b.runs(order, parts)[1]]
-            tokens, known = np.bincount(doc, minlength=n), np.bincount(doc, count > 0, n).astype(np.int64)
-            columns = [ids.values, pa.array(tokens), pa.array(known), pa.array(np.bincount(doc, base, n)), pa.array(np.bincount(doc, p, n))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+def _scores(block: pa.Table, answers: pa.Table, order: int, parts: int, shorter_shares: list[float], shares: list[float], total: int, types: int) -> pa.Table:
+    """A row per document of the block, from the answers for its longest runs."""
+    b = _Block(block.column("data")[0].as_py(), order)
+    count, totals, unseen, number = _learn_runs(b, answers, order, parts, shorter_shares, shares)
+    p = _log_p(count, totals, shares, unseen)[number]
+    doc, n = b.doc[b.places], len(b.ends)
+    seen = b.known[0][b.tokens[b.places]]
+    base = np.log10((seen + 0.1) / (total + 0.1 * (types + 1)))
+    return pa.table({
+        "doc_id": block.column("ids").combine_chunks().flatten(), "n_tokens": np.bincount(doc, minlength=n),
+        "n_known": np.bincount(doc, seen > 0, n).astype(np.int64), "base_score": np.bincount(doc, base, n), "score": np.bincount(doc, p, n),
+    })
 
 
 def score_corpus(docs: DataFrame, order: int = 3, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """Score every text of docs (doc_id, text, training) by the runs of up to `order` tokens in its training rows.
+    """Score every text of docs (doc_id, text, training) by the runs of up to `order` (2 or more) tokens in its training rows.
 
     A row per doc_id: n_tokens, n_known (tokens that training texts hold), train_tokens, base_score and
     score, as in `katz.score` with a model from `katz.train`.  Null and empty texts consist of the end
@@ -248,22 +282,23 @@ def score_corpus(docs: DataFrame, order: int = 3, block_tokens: int = BLOCK_TOKE
     size = state.agg(F.sum(F.length("data"))).first()[0] or 0
     # A token takes two to three bytes in a block.
     parts = max(8, math.ceil(size / 2.5 / RUNS_PER_PART))
-    shares, total, types, unknown = [], 0, 0, 0.0
+    shares, total, types = [], 0, 0
     for k in range(1, order + 1):
         questions = state.select("block", "data").mapInArrow(partial(_questions, k=k, order=order, parts=parts), "block string, part long, data binary")
         answers = cut_lineage(questions.groupBy("part").applyInArrow(lambda asked: _answers(asked, k, parts, shares), ANSWER))
         seen = answers.select(F.explode(F.arrays_zip("counts", "types")).alias("_c")).groupBy("_c.counts").agg(F.sum("_c.types").alias("n"))
         # N tokens have at most sqrt(2 N) different counts.
         seen = Counter({r["counts"]: r["n"] for r in seen.collect()})
-        shares = good_turing(seen)
+        shorter_shares, shares = shares, good_turing(seen)
+        both = state.groupBy("block").cogroup(answers.select("block", "part", "data").groupBy("block"))
         if k == 1:
             total, types = sum(c * n for c, n in seen.items()), sum(seen.values())
             left = 1 + sum((1 - s) * r * seen[r] for r, s in enumerate(shares, 1))
             unknown = math.log10(left / (total + 1))
-        state = cut_lineage(state.groupBy("block").cogroup(answers.select("block", "part", "data").groupBy("block")).applyInArrow(
-            lambda block, replies: _learn(block, replies, k, order, parts, shares, total, unknown), shape
-        ))
+            state = cut_lineage(both.applyInArrow(lambda block, found: _learn_words(block, found, order, parts, total, unknown), shape))
+        elif k < order:
+            state = cut_lineage(both.applyInArrow(lambda block, found: _learn(block, found, k, order, parts, shorter_shares, shares), shape))
     columns = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
-    scored = state.select("ids", "data").mapInArrow(partial(_scores, order=order, parts=parts, total=total, types=types), columns)
+    scored = both.applyInArrow(lambda block, found: _scores(block, found, order, parts, shorter_shares, shares, total, types), columns)
     sums = scored.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     return sums.withColumn("train_tokens", F.lit(total).cast("long"))
