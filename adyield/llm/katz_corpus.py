@@ -25,14 +25,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adyield.llm.katz import CUTOFF, _token, good_turing
-from adyield.session import cut_lineage
+from adyield.session import work_dir
 
-BLOCK_TOKENS = 2_000_000
-RUNS_PER_PART = 2_000_000
+BLOCK_TOKENS = 1_000_000
+RUNS_PER_PART = 1_000_000
 ANSWER = "block string, part long, data binary, counts array<long>, types array<long>"
 
 
@@ -269,6 +269,23 @@ def _scores(block: pa.Table, answers: pa.Table, order: int, parts: int, shorter_
     })
 
 
+class _Steps:
+    """Tables of one run, in a new folder of its own under the shared folder."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder = spark, work_dir(spark, "blocks")
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def remove(self, *names: str) -> None:
+        """Remove tables that this run wrote and whose successor is complete."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def score_corpus(docs: DataFrame, order: int = 3, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Score every text of docs (doc_id, text, training) by the runs of up to `order` (2 or more) tokens in its training rows.
 
@@ -278,14 +295,15 @@ def score_corpus(docs: DataFrame, order: int = 3, block_tokens: int = BLOCK_TOKE
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     shape = f"block string, ids array<{kind}>, data binary"
-    state = cut_lineage(docs.select("doc_id", "text", "training").mapInArrow(partial(_blocks, order=order, block_tokens=block_tokens), shape))
+    steps = _Steps(docs.sparkSession)
+    state = steps.write(docs.select("doc_id", "text", "training").mapInArrow(partial(_blocks, order=order, block_tokens=block_tokens), shape), "blocks-0")
     size = state.agg(F.sum(F.length("data"))).first()[0] or 0
     # A token takes two to three bytes in a block.
     parts = max(8, math.ceil(size / 2.5 / RUNS_PER_PART))
     shares, total, types = [], 0, 0
     for k in range(1, order + 1):
         questions = state.select("block", "data").mapInArrow(partial(_questions, k=k, order=order, parts=parts), "block string, part long, data binary")
-        answers = cut_lineage(questions.groupBy("part").applyInArrow(lambda asked: _answers(asked, k, parts, shares), ANSWER))
+        answers = steps.write(questions.groupBy("part").applyInArrow(lambda asked: _answers(asked, k, parts, shares), ANSWER), f"answers-{k}")
         seen = answers.select(F.explode(F.arrays_zip("counts", "types")).alias("_c")).groupBy("_c.counts").agg(F.sum("_c.types").alias("n"))
         # N tokens have at most sqrt(2 N) different counts.
         seen = Counter({r["counts"]: r["n"] for r in seen.collect()})
@@ -295,9 +313,12 @@ def score_corpus(docs: DataFrame, order: int = 3, block_tokens: int = BLOCK_TOKE
             total, types = sum(c * n for c, n in seen.items()), sum(seen.values())
             left = 1 + sum((1 - s) * r * seen[r] for r, s in enumerate(shares, 1))
             unknown = math.log10(left / (total + 1))
-            state = cut_lineage(both.applyInArrow(lambda block, found: _learn_words(block, found, order, parts, total, unknown), shape))
+            learned = both.applyInArrow(lambda block, found: _learn_words(block, found, order, parts, total, unknown), shape)
         elif k < order:
-            state = cut_lineage(both.applyInArrow(lambda block, found: _learn(block, found, k, order, parts, shorter_shares, shares), shape))
+            learned = both.applyInArrow(lambda block, found: _learn(block, found, k, order, parts, shorter_shares, shares), shape)
+        if k < order:
+            state = steps.write(learned, f"blocks-{k}")
+            steps.remove(f"blocks-{k - 1}", f"answers-{k}")
     columns = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
     scored = both.applyInArrow(lambda block, found: _scores(block, found, order, parts, shorter_shares, shares, total, types), columns)
     sums = scored.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
