@@ -24,11 +24,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm.katz import CUTOFF, _token, good_turing
+from adyield.llm.katz import CUTOFF, END, START, _token, good_turing
 from adyield.session import work_dir
 
 BLOCK_TOKENS = 1_000_000
@@ -62,8 +63,21 @@ def unpack(data: bytes) -> list[np.ndarray]:
 
 def _ranked(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place of each distinct value, in ascending order, and the number of the value at each place."""
-    order = np.argsort(key)
-    ascending = key[order]
+    bits = len(key).bit_length()
+    top = int(key.max()) if len(key) and key.min() >= 0 else 1 << 62
+    if top < 2 * len(key):
+        place = np.full(top + 1, -1)
+        place[key] = np.arange(len(key))
+        found = place >= 0
+        return place[found], (np.cumsum(found) - 1)[key]
+    if top.bit_length() + bits < 63:
+        # Values that carry their places sort three times as fast as places by value.
+        ascending = np.sort(key << bits | np.arange(len(key)))
+        order = ascending & ((1 << bits) - 1)
+        ascending >>= bits
+    else:
+        order = np.argsort(key)
+        ascending = key[order]
     new = np.ones(len(key), bool)
     new[1:] = ascending[1:] != ascending[:-1]
     number = np.empty(len(key), np.int64)
@@ -76,14 +90,15 @@ def numbered(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     key, size = np.zeros(len(columns[0]), np.int64), 1
     if not len(key):
         return key, key
+    most = 1 << 62 - len(key).bit_length()
     for column in columns:
         low, width = int(column.min()), int(column.max()) - int(column.min()) + 1
-        if width >= 1 << 31:
-            column, low = _ranked(column)[1], 0
-            width = int(column.max()) + 1
-        if size * width >= 1 << 62:
+        if size > 1 and size * width >= most:
             key = _ranked(key)[1]
             size = int(key.max()) + 1
+        if size * width >= most:
+            column, low = _ranked(column)[1], 0
+            width = int(column.max()) + 1
         key, size = key * width + (column - low), size * width
     return _ranked(key)
 
@@ -96,32 +111,54 @@ def _parts_of(columns: list[np.ndarray], parts: int) -> np.ndarray:
     return (mixed % np.uint64(parts)).astype(np.int64)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with about `size` bytes of text at a time, or one longer text."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+        bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for start, end in zip(bounds, bounds[1:]):
+            if start < end:
+                yield batch.slice(start, end - start)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in a row, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    found, doc = split.flatten(), pc.list_parent_indices(split)
+    # White space at a text's borders gives empty words.
+    full = pc.greater(pc.binary_length(found), 0)
+    return found.filter(full), np.bincount(doc.filter(full).to_numpy(), minlength=len(texts))
+
+
+def _block_data(words: list[pa.Array], counts: list[np.ndarray], training: list[bool], order: int) -> bytes:
+    """The hashes of the distinct words, and the texts as numbers of words: order - 1 start tokens before each, an end token after it."""
+    encoded, count = pa.concat_arrays(words).dictionary_encode(), np.concatenate(counts)
+    hashes = [START, END, *map(_token, encoded.dictionary.cast(pa.binary()).to_pylist())]
+    ends = np.cumsum(count + order)
+    tokens = np.zeros(ends[-1], np.int32)
+    tokens[np.arange(len(encoded)) + np.repeat(np.arange(len(count)) * order + order - 1, count)] = encoded.indices.to_numpy() + 2
+    tokens[ends - 1] = 1
+    return pack(np.array(hashes, np.int64), tokens, ends, np.array(training, np.int64))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], order: int, block_tokens: int) -> Iterator[pa.RecordBatch]:
     """Blocks of documents: their ids, and as data the numbered words, the texts' ends and training marks."""
-    fresh = lambda: ({b"\t": 0, b" ": 1}, [], [], [], [])
-    words, tokens, ends, training, ids = fresh()
-    size = 0
+    words, counts, training, ids = [], [], [], []
 
     def block() -> pa.RecordBatch:
-        hashes = np.array([_token(w) for w in words], np.int64)
-        data = pack(hashes, np.concatenate(tokens), np.array(ends, np.int64), np.array(training, np.int64))
+        data = _block_data(words, counts, training, order)
         return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.array([ids], pa.list_(kind)), pa.array([data], pa.binary())], ["block", "ids", "data"])
 
-    for batch in batches:
-        kind = batch.column("doc_id").type
-        for i, text, train in zip(batch.column("doc_id"), batch.column("text"), batch.column("training")):
-            found = (text.as_py() or "").encode("utf-8", "replace").lower().split()
-            for w in set(found).difference(words):
-                words[w] = len(words)
-            tokens.append(np.array([0] * (order - 1) + [words[w] for w in found] + [1], np.int32))
-            size += len(tokens[-1])
-            ends.append(size)
-            training.append(bool(train.as_py()))
-            ids.append(i.as_py())
-            if size >= block_tokens:
-                yield block()
-                words, tokens, ends, training, ids = fresh()
-                size = 0
+    for rows in _slices(batches, max(1, block_tokens // 2)):
+        kind = rows.column("doc_id").type
+        found, count = _words(rows.column("text"))
+        words.append(found)
+        counts.append(count)
+        training += rows.column("training").fill_null(False).to_pylist()
+        ids += rows.column("doc_id").to_pylist()
+        if sum(map(len, words)) + order * len(ids) >= block_tokens:
+            yield block()
+            words, counts, training, ids = [], [], [], []
     if ids:
         yield block()
 
@@ -137,29 +174,29 @@ class _Block:
         self.places = np.flatnonzero(np.arange(len(self.tokens)) - starts >= order - 1)
 
     def runs(self, k: int, parts: int):
-        """Of the distinct runs of k tokens: a place of each, the number of the run at each place, the
-        ends of the parts' shares; runs are in ascending order of part and words."""
-        columns = [self.words[self.tokens[self.places - i]] for i in range(k - 1, -1, -1)]
-        first, number = numbered(*columns)
-        part = _parts_of([c[first] for c in (columns[:-1] or columns)], parts)
+        """Of the distinct runs of k tokens: a place of each, the number of the run at each place, the ends
+        of the parts' shares, and the words; runs are in ascending order of part and tokens."""
+        tokens = [self.tokens[self.places - i] for i in range(k - 1, -1, -1)]
+        first, number = numbered(*tokens)
+        runs = [self.words[t[first]] for t in tokens]
+        part = _parts_of(runs[:-1] or runs, parts)
         order = np.argsort(part.astype(np.int16) if parts < 1 << 15 else part, kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return first[order], back[number], np.searchsorted(part[order], np.arange(parts + 1)), columns
+        return first[order], back[number], np.searchsorted(part[order], np.arange(parts + 1)), [r[order] for r in runs]
 
 
 def _questions(batches: Iterator[pa.RecordBatch], k: int, order: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Each block's runs of k tokens for each part: the words, their count in the block's training texts
-    and, beyond single words, the count and the context's total of the run without its first token."""
+    and, beyond single words, the count of the run without its first token."""
     for batch in batches:
         for name, data in zip(batch.column("block"), batch.column("data")):
             b = _Block(data.as_py(), order)
-            first, number, ends, columns = b.runs(k, parts)
+            first, number, ends, words = b.runs(k, parts)
             counts = np.bincount(number, b.training[b.doc[b.places]], len(first)).astype(np.int64)
-            sent = [*(c[first] for c in columns), counts]
+            sent = [*words, counts]
             if k > 1:
-                shorter = b.runs(k - 1, parts)[1][first]
-                sent += [b.known[1][shorter], b.known[2][shorter]]
+                sent.append(b.known[1][b.runs(k - 1, parts)[1][first]])
             for p in range(parts):
                 if ends[p] < ends[p + 1]:
                     share = pack(*(c[ends[p]:ends[p + 1]] for c in sent))
@@ -186,8 +223,8 @@ def _answers(questions: pa.Table, k: int, parts: int, shares: list[float]) -> pa
         context, n = of_run[number], int(of_run[-1]) + 1
         total = np.bincount(of_run, count, n).astype(np.int64) + 1
         seen = count > 0
-        lower = _kept(columns[k + 1][first], shares) / columns[k + 2][first]
-        covered = np.bincount(of_run[seen], lower[seen], n)
+        # All runs of a context have the same total once their first token is gone, by which the blocks divide.
+        covered = np.bincount(of_run[seen], _kept(columns[k + 1][first[seen]], shares), n)
         few = [np.bincount(of_run[count == r], minlength=n) for r in range(1, CUTOFF + 1)]
         replies = [count[number], total[context]]
     rows, at = [], 0
@@ -233,6 +270,10 @@ def _learn_words(block: pa.Table, answers: pa.Table, order: int, parts: int, tot
     # Start tokens are no runs of their own; they get number 0, which is no word's.
     b.words, by_word = np.zeros(len(b.words), np.int64), np.zeros(len(b.words), np.int64)
     b.words[word], by_word[word] = ids, counts
+    # Tokens in the words' order make sorted runs, which take less space.
+    ascending = np.argsort(b.words)
+    b.words, by_word = b.words[ascending], by_word[ascending]
+    b.tokens = np.argsort(ascending)[b.tokens]
     count = by_word[b.tokens[b.places][b.runs(1, parts)[0]]]
     data = pack(b.words, b.tokens, b.ends, b.training, by_word, count, np.full(len(count), total + 1), np.full(np.sum(count == 0), unknown))
     return pa.table({"block": block.column("block"), "ids": block.column("ids"), "data": pa.array([data], pa.binary())})
@@ -243,9 +284,10 @@ def _learn_runs(b: _Block, answers: pa.Table, k: int, parts: int, shorter_shares
     count, totals, covered, *few = _joined(answers)
     first, number, _, _ = b.runs(k, parts)
     unseen = count == 0
-    shorter = _log_p(*b.known[1:3], shorter_shares, b.known[3])[b.runs(k - 1, parts)[1][first[unseen]]]
+    shorter = b.runs(k - 1, parts)[1][first[unseen]]
     taken = 1 + sum((1 - s) * r * n for r, (s, n) in enumerate(zip(shares, few), 1))
-    return count, totals, np.log10(taken / (1 - covered) / totals[unseen]) + shorter, number
+    weight = taken / (1 - covered / b.known[2][shorter]) / totals[unseen]
+    return count, totals, np.log10(weight) + _log_p(*b.known[1:3], shorter_shares, b.known[3])[shorter], number
 
 
 def _learn(block: pa.Table, answers: pa.Table, k: int, order: int, parts: int, shorter_shares: list[float], shares: list[float]) -> pa.Table:
