@@ -15,11 +15,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.operators import audit, cleaning, cuts, kpis, labels, moves, reports, scope, uploads
+from adyield.operators import audit, cleaning, cuts, kpis, labels, moves, reports, scope, spellings, uploads
 from adyield.operators.scope import Scope
 from adyield.plans import dashboard as dash
 from adyield.plans import loads, periods, reconcile, routes, serving
-from adyield.session import work_dir
+from adyield.session import cut_lineage, work_dir
 from adyield.sources import exports, snapshots
 from adyield.sources.tables import read_table
 
@@ -188,6 +188,11 @@ def spend_response(spark: SparkSession, data_dir: str, within: Scope | None = No
     return moves.spend_response(_fact(spark, data_dir), within)
 
 
+def channel_like_for_like(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
+    """ROAS of every two channels over the markets both serve, weighted alike."""
+    return moves.channel_like_for_like(_fact(spark, data_dir), within)
+
+
 def dashboard_tables(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Every row of the dashboard's five tables for the full scope, as JSON with its table and position."""
     return dash.dashboard_tables(_fact(spark, data_dir), within).rows()
@@ -378,6 +383,14 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.replace_table(spark, _fact(spark, data_dir), work_dir(spark, "fact-table"))
 
 
+def unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact table with one spelling per dimension value; every stored value and its spelling there."""
+    fact = _fact(spark, data_dir)
+    found = cut_lineage(spellings.canonical_spellings(fact))
+    snapshots.replace_table(spark, spellings.with_canonical_values(fact, found), work_dir(spark, "fact-table"))
+    return found
+
+
 def load_ads_file(spark: SparkSession, data_dir: str, file_id: int | None = None) -> DataFrame:
     """Load one upload (by default the latest upload that loads cleanly) as the whole table."""
     landing, raw = _landing(spark, data_dir), _raw(spark, data_dir)

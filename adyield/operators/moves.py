@@ -85,3 +85,25 @@ def reload_impact(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.select(
         "level", *SEGMENT, change.alias("change"), *(f"{side}_{name}" for name in measures for side in ("old", "new")), *ratios
     ).filter("change is not null")
+
+
+def channel_like_for_like(fact: DataFrame, scope: Scope | None = None) -> DataFrame:
+    """ROAS of every two channels over the markets where both spend, with the same weights for both.
+
+    A market is a campaign type, industry and country; it weighs what both channels spend there, so
+    neither looks better for serving better markets.  Repeated observations count.
+    """
+    market = [c for c in SEGMENT if c != "platform"]
+    spending = apply_scope(fact, scope).groupBy(*SEGMENT).agg(F.sum("ad_spend").alias("spend"), F.sum("revenue").alias("revenue")).filter("spend > 0")
+    # The join sees one row per channel and market, however many observations these have.
+    a, b = (spending.select(*(F.col(c).alias(f"{c}_{side}") for c in spending.columns)) for side in "ab")
+    both = F.col("platform_a") < F.col("platform_b")
+    for c in market:
+        both = both & F.col(f"{c}_a").eqNullSafe(F.col(f"{c}_b"))
+    weight = F.col("spend_a") + F.col("spend_b")
+    mean = lambda side: F.sum(
+        weight.cast("double") * F.col(f"revenue_{side}").cast("double") / F.col(f"spend_{side}").cast("double")
+    ) / F.sum(weight.cast("double"))
+    return a.join(b, both).groupBy("platform_a", "platform_b").agg(
+        F.count("*").alias("shared_markets"), F.sum(weight).cast(REVENUE_SUM).alias("shared_spend"), mean("a").alias("roas_a"), mean("b").alias("roas_b")
+    )
