@@ -193,6 +193,11 @@ def channel_like_for_like(spark: SparkSession, data_dir: str, within: Scope | No
     return moves.channel_like_for_like(_fact(spark, data_dir), within)
 
 
+def waste_pockets(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
+    """Where weak return sits: the channels, markets or combinations that bound it best."""
+    return moves.waste_pockets(_fact(spark, data_dir), within)
+
+
 def dashboard_tables(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Every row of the dashboard's five tables for the full scope, as JSON with its table and position."""
     return dash.dashboard_tables(_fact(spark, data_dir), within).rows()

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adyield.functions.exact import rounded_ratio
+from adyield.functions.exact import rounded_ratio, units
 from adyield.operators.cuts import flag_columns, thresholds_scalar
 from adyield.operators.reports import segment_totals, totals
 from adyield.operators.scope import Scope, apply_scope
 from adyield.schema import CPA_OUT, REVENUE_SUM, ROAS_OUT, SEGMENT, SPEND_SUM
+from adyield.session import cut_lineage
 
 MARKET = ["industry", "country"]
 
@@ -107,3 +108,42 @@ def channel_like_for_like(fact: DataFrame, scope: Scope | None = None) -> DataFr
     return a.join(b, both).groupBy("platform_a", "platform_b").agg(
         F.count("*").alias("shared_markets"), F.sum(weight).cast(REVENUE_SUM).alias("shared_spend"), mean("a").alias("roas_a"), mean("b").alias("roas_b")
     )
+
+
+def waste_pockets(fact: DataFrame, scope: Scope | None = None) -> DataFrame:
+    """The slices of the business that bound weak return best.
+
+    A slice fixes one to four of the segment's dimensions (the others are null) and holds all rows with
+    those values.  Its shortfall is what its spend would have earned more at the average ROAS of the
+    scope.  A slice is returned if its shortfall is positive, above that of every wider slice around it
+    and no less than that of any narrower one inside it.  Shortfalls are compared as exact fractions.
+    A scope without spend has no such slices.
+    """
+    sets = range(1, 1 << len(SEGMENT))
+    fixed = lambda mask, value: F.struct(F.lit(mask).alias("mask"), *((value(c) if mask >> i & 1 else F.lit(None).cast("string")).alias(c) for i, c in enumerate(SEGMENT)))
+    segments = apply_scope(fact, scope).groupBy(*SEGMENT).agg(F.sum("ad_spend").alias("spend"), F.sum("revenue").alias("revenue"))
+    slices = cut_lineage(
+        segments.select(F.explode(F.array(*(fixed(m, F.col) for m in sets))).alias("slice"), "spend", "revenue")
+        .groupBy("slice").agg(F.sum("spend").cast(SPEND_SUM).alias("total_spend"), F.sum("revenue").cast(REVENUE_SUM).alias("total_revenue"))
+    )
+    # The slices that fix the platform alone make up the whole scope.
+    whole = slices.filter("slice.mask = 1").agg(F.sum("total_spend").alias("spend"), F.sum("total_revenue").alias("revenue")).first()
+    spend, revenue = units(F.lit(whole.spend), 2), units(F.lit(whole.revenue), 2)
+    # The shortfall in cents, times the scope's spend.
+    short = slices.withColumn("_short", units(F.col("total_spend"), 2) * revenue - units(F.col("total_revenue"), 2) * spend)
+    within = F.array(*(
+        F.when((F.col("slice.mask") != m) & (F.col("slice.mask").bitwiseAND(m) == m), fixed(m, lambda c: F.col(f"slice.{c}"))) for m in sets
+    ))
+    around = short.select(F.col("slice").alias("_inner"), F.col("_short").alias("_inner_short"), F.explode(F.array_compact(within)).alias("_outer"))
+    inside = around.groupBy("_outer").agg(F.max("_inner_short").alias("_most_inside"))
+    wider = around.join(short.select(F.col("slice").alias("_outer"), F.col("_short").alias("_outer_short")), "_outer").groupBy("_inner").agg(F.max("_outer_short").alias("_most_around"))
+    best = (
+        short.filter("_short > 0").join(inside, F.col("slice") == F.col("_outer"), "left").join(wider, F.col("slice") == F.col("_inner"), "left")
+        .filter("(_most_inside is null or _short >= _most_inside) and (_most_around is null or _short > _most_around)")
+    )
+    doubled = 2 * F.col("_short") + spend
+    shortfall = (doubled - doubled % (2 * spend)) / (2 * spend) / 100
+    return best.select(
+        *(F.col(f"slice.{c}").alias(c) for c in SEGMENT), "total_spend", "total_revenue",
+        rounded_ratio(F.col("total_revenue"), F.col("total_spend"), 4).cast(ROAS_OUT).alias("roas"), shortfall.cast(REVENUE_SUM).alias("shortfall"),
+    )

@@ -1,8 +1,10 @@
-"""Merging uploads, unifying spellings and comparing channels, on made-up rows against plain Python."""
+"""Merging uploads, unifying spellings, comparing channels and bounding waste, on made-up rows against plain Python."""
 
 import random
 from collections import Counter, defaultdict
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +101,34 @@ def test_channels_are_compared_over_shared_markets(spark):
     assert (r.platform_a, r.platform_b, r.shared_markets, r.shared_spend) == ("A", "B", 2, Decimal(500))
     assert (r.roas_a, r.roas_b) == (pytest.approx((400 * 2 + 100 * 4) / 500), pytest.approx((400 * 1 + 100 * 6) / 500))
     assert moves.channel_like_for_like(fact, Scope(channel="A")).count() == 0
+
+
+def test_waste_pockets_equal_comparing_all_slices(spark):
+    rng = random.Random(8)
+    rows = [
+        ("2024-01-01", rng.choice("AB"), rng.choice(["Search", "Video"]), f"{rng.randrange(5) * 10}.00", 1, f"{rng.randrange(9) * 10}.01", rng.choice("xy"), rng.choice("uvw"))
+        for _ in range(60)
+    ]
+    sums = defaultdict(lambda: [Decimal(0), Decimal(0)])
+    for _, platform, kind, spend, _, revenue, industry, country in rows:
+        values = (platform, kind, industry, country)
+        for size in range(5):
+            for fixed in combinations(range(4), size):
+                s = sums[tuple(v if i in fixed else None for i, v in enumerate(values))]
+                s[0] += Decimal(spend)
+                s[1] += Decimal(revenue)
+    spend, revenue = sums.pop((None,) * 4)
+    short = {k: Fraction(s) * Fraction(revenue) / Fraction(spend) - Fraction(r) for k, (s, r) in sums.items()}
+    inside = lambda a, b: a != b and all(y in (None, x) for x, y in zip(a, b))
+    want = {
+        k for k, v in short.items()
+        if v > 0 and all(v > short[o] for o in short if inside(k, o)) and all(v >= short[o] for o in short if inside(o, k))
+    }
+    found = {tuple(r)[:4]: r for r in moves.waste_pockets(fact_rows(spark, rows)).collect()}
+    assert set(found) == want and want
+    for k, r in found.items():
+        assert [r.total_spend, r.total_revenue] == sums[k]
+        assert r.roas == (r.total_revenue / r.total_spend).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        assert r.shortfall == Decimal(int(short[k] * 100 + Fraction(1, 2))) / 100
+    assert moves.waste_pockets(fact_rows(spark, rows), Scope(channel="none")).count() == 0
+    assert moves.waste_pockets(fact_rows(spark, [("2024-01-01", "A", "Search", "0.00", 1, "5.00")])).count() == 0
