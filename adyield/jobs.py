@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.operators import audit, cleaning, cuts, kpis, labels, moves, reports, scope, spellings, uploads
+from adyield.operators import audit, cleaning, cuts, forecast, kpis, labels, moves, reports, scope, spellings, uploads
 from adyield.operators.scope import Scope
 from adyield.plans import dashboard as dash
 from adyield.plans import loads, periods, reconcile, routes, serving
@@ -198,6 +198,11 @@ def waste_pockets(spark: SparkSession, data_dir: str, within: Scope | None = Non
     return moves.waste_pockets(_fact(spark, data_dir), within)
 
 
+def revenue_forecast(spark: SparkSession, data_dir: str, within: Scope | None = None, horizon: int = 28) -> DataFrame:
+    """Daily spend and revenue per channel for the coming weeks, with a backtest on the last ones."""
+    return forecast.revenue_forecast(_fact(spark, data_dir), within, horizon)
+
+
 def dashboard_tables(spark: SparkSession, data_dir: str, within: Scope | None = None) -> DataFrame:
     """Every row of the dashboard's five tables for the full scope, as JSON with its table and position."""
     return dash.dashboard_tables(_fact(spark, data_dir), within).rows()
