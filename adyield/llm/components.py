@@ -14,15 +14,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     links has the long columns a and b.  Alternating star steps hang every node's larger neighbours,
     then its smaller ones, on the smallest node around, until each node has one link, to the
     smallest node of its component.  Nodes that are their component's smallest are listed too.
+    Joins merge sorted rows: a hash table of all nodes would have to pass through the driver.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        large = both.where("v > u").join(low.hint("merge"), "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("low"))
-        small = large.join(low, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        small = large.join(low.hint("merge"), "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         edges = cut_lineage(small.unionByName(low.select("u", F.col("low").alias("v"))).distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:

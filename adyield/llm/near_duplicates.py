@@ -14,12 +14,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adyield.llm.batches import column_function
+from adyield.llm.bitmaps import values_of
 from adyield.llm.components import connected_components
 from adyield.session import cut_lineage
 
@@ -27,8 +27,6 @@ BANDS, BAND_ROWS = 40, 5  # a pair with similarity 0.8 shares no band with a cha
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
 FULL_BITS = 1024
-FILTER_BITS = 1 << 24
-PART_BITS = 1 << 15  # of one row of Spark's bitmap functions
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
@@ -117,33 +115,12 @@ def _may_be_similar(a: str, b: str, percent: int, deviations: float = 6.0) -> Co
     )
 
 
-def _slot(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
-
-
-def _in_bitmap(ids: DataFrame):
-    """A test of slots against the slots of ids, by a bitmap of FILTER_BITS bits whatever the number of ids."""
-    slots = ids.select(_slot("id").alias("slot"))
-    parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
-    bitmap = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), dtype=np.uint8)
-    for row in parts:
-        bitmap[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
-    flat = bitmap.ravel()
-
-    def known(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy() - 1
-        return pd.Series((flat[at >> 3] >> (at & 7)) & 1 == 1)
-
-    return F.pandas_udf(known, "boolean")
-
-
 def _confirmed(pairs: DataFrame, docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    sets = column_function(lambda text: shingle_set(text, words_per_shingle).view(np.int64), "array<long>")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # The bitmap keeps most texts that are not needed out of the shuffle; the join keeps out the rest.
-    marked = docs.select(F.col("doc_id").alias("id"), "text").where(_in_bitmap(ids)(_slot("id")))
-    full = marked.join(ids, "id").select("id", sets("text").alias("set"))
+    sets = values_of(ids, "id", lambda text: shingle_set(text, words_per_shingle).view(np.int64), "array<long>")
+    full = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), sets("doc_id", "text").alias("set"))
+    full = cut_lineage(full.where("set is not null")).hint("merge")
     both = pairs.join(full.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
         full.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"
     )

@@ -11,6 +11,9 @@ three steps:
 3. In a block, DivideSkip finds the partners of each document: its short lists are merged with a heap,
    and documents that occur there often enough are probed for in its long lists by binary search.
 
+Tables with a row per document are merged, never broadcast: their compressed files look small, but
+as a hash table they would fill the driver.
+
 Only links between parts that are not yet connected are looked for.  That leaves out no link which
 would join two groups, and a large group of copies costs little more than its size.
 """
@@ -29,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adyield.llm.batches import column_function
-from adyield.llm.bitmaps import likely_among
+from adyield.llm.bitmaps import values_of
 from adyield.llm.components import connected_components
 from adyield.llm.near_duplicates import shingle_set
 from adyield.session import cut_lineage
@@ -95,7 +98,7 @@ def _with_possible_partners(listed: DataFrame) -> DataFrame:
     # Ranges of n-gram and document split the list of a frequent n-gram over several tasks.
     rows = rows.repartitionByRange("gram", "doc_id").sortWithinPartitions("gram").mapInArrow(_on_several_lists, "doc_id long")
     shared = rows.groupBy("doc_id").agg(F.count("*").alias("shared"))
-    return shared.join(listed.select("doc_id", "needed"), "doc_id").where("shared >= needed").select("doc_id").distinct()
+    return shared.join(listed.select("doc_id", "needed").hint("merge"), "doc_id").where("shared >= needed").select("doc_id").distinct()
 
 
 def divide_skip(lists: list[np.ndarray], needed: int, skip: int) -> Iterator[tuple[int, int]]:
@@ -163,7 +166,7 @@ def _links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    return cut_lineage(blocks.join(sets, "doc_id").groupBy("region", "i", "j").applyInArrow(search, LINK_TYPE))
+    return cut_lineage(blocks.join(sets.hint("merge"), "doc_id").groupBy("region", "i", "j").applyInArrow(search, LINK_TYPE))
 
 
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
@@ -188,7 +191,7 @@ def _chunk(count: Column) -> Column:
 def similar_links(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Links (a, b) that connect all sets (doc_id, grams: sorted distinct longs) with similar ones, directly or through others."""
     regions = cut_lineage(_regions(sets, percent))
-    sized = regions.join(regions.groupBy("region").agg(F.count("*").alias("size")), "region")
+    sized = regions.join(regions.groupBy("region").agg(F.count("*").alias("size")).hint("merge"), "region")
     # Each chunk also gets the region's first document, which most members of a large group resemble.
     first = sized.where("doc_id = region").select(
         "region", "doc_id", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / BLOCK_DOCS) - 1)).alias("i")
@@ -201,7 +204,7 @@ def similar_links(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
         return links
     # What is not connected with the first document by now meets every other chunk of its region.
     groups = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
-    large = cut_lineage(large.join(groups, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")))
+    large = cut_lineage(large.join(groups.hint("merge"), "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")))
     apart = large.where("part != region")
     counts = apart.groupBy("region").agg(F.count("*").alias("apart"))
     chunked = large.join(counts, "region").withColumns({"chunk": _chunk(F.col("size")), "own": _chunk(F.col("apart"))})
@@ -228,13 +231,14 @@ def jaccard_groups(docs: DataFrame, words: int = NGRAM_WORDS, percent: int = SIM
     usable = summaries.where("doc_id is not null and n_shingles > 0")
     classes = cut_lineage(usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
 
-    possible = cut_lineage(_with_possible_partners(usable).join(classes, "doc_id", "left_semi"))
-    grams = column_function(lambda text: shingle_set(text, words).view(np.int64), "array<long>")
-    sets = docs.where(likely_among(possible, "doc_id")).join(possible, "doc_id", "left_semi").select("doc_id", grams("text").alias("grams"))
+    possible = cut_lineage(_with_possible_partners(usable).join(classes.hint("merge"), "doc_id", "left_semi"))
+    # The few other documents that get a set too add only true links.
+    grams = values_of(possible, "doc_id", lambda text: shingle_set(text, words).view(np.int64), "array<long>")
+    sets = docs.where("doc_id is not null").select("doc_id", grams("doc_id", "text").alias("grams"))
     groups = connected_components(similar_links(cut_lineage(sets.where(F.size("grams") > 0)), percent))
 
-    component = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    component = classes.join(groups.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")
     )
-    found = summaries.select("doc_id", "n_shingles", "set_key").join(component, "set_key", "left")
+    found = summaries.select("doc_id", "n_shingles", "set_key").join(component.hint("merge"), "set_key", "left")
     return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))

@@ -129,3 +129,11 @@ def test_vector_codes_equal_plain_search(spark):
     odd = spark.createDataFrame([(1, [1.0, math.nan]), (2, [0.5, -0.001]), (3, [0.5])], "vec_id long, v array<double>")
     coded, _ = vector_codes.compress_vectors(odd.select("vec_id", topk.whole_number_vector("v").alias("vector")), parts=4)
     assert {r.vec_id: (r.code, r.error) for r in coded.collect()} == {2: ([0, 0, 0, 0], 0), 3: ([0, 1, 0, 0], 0)}
+
+
+def test_tables_of_documents_are_never_broadcast(spark):
+    """They would have to fit into the driver as hash tables, however small their files are."""
+    texts = [f"made up words {i // 2} in a text of some length with number {i // 2}" for i in range(40)]
+    found = ngram_join.jaccard_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i // 2 * 2) for i in range(40)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
