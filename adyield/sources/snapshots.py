@@ -104,14 +104,12 @@ class FactStore:
 
         Names must be new (for example carry an attempt id): the write only adds
         folders, and a folder left by a failed attempt is never committed or read.
+        df is read twice, to count its rows and to write them.
         """
-        df.write.mode("append").partitionBy("snapshot").parquet(self.snapshots_dir)
         # A snapshot without rows has no folder.
-        paths = [path for path in map(self.snapshot_path, names) if self._fs.exists(self._Path(path))]
-        counts = dict.fromkeys(names, 0)
-        if paths:
-            written = self.spark.read.schema(df.schema).option("basePath", self.snapshots_dir).parquet(*paths)
-            counts |= {r["snapshot"]: r["count"] for r in written.groupBy("snapshot").count().collect()}
+        counts = dict.fromkeys(names, 0) | {r["snapshot"]: r["count"] for r in df.groupBy("snapshot").count().collect()}
+        # Gathered by snapshot, or else every task would write a file for each snapshot.
+        df.hint("rebalance", "snapshot").write.mode("append").partitionBy("snapshot").parquet(self.snapshots_dir)
         for name in names:
             self.commit(name, counts[name])
         return counts

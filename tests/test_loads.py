@@ -1,5 +1,6 @@
 """Snapshots, loads, CSV reading, exports and the arrival streams."""
 
+import glob
 import json
 import os
 import time
@@ -243,3 +244,10 @@ def test_fact_extract_lines_hold_exactly_eight_fields(spark, scratch):
     assert len(lines) == 8
     assert all(set(x) == {"event_date", "platform", "campaign_type", "industry", "country", "ad_spend", "conversions", "revenue"} for x in lines)
     assert all(isinstance(x["ad_spend"], (int, float)) and isinstance(x["conversions"], int) for x in lines)
+
+
+def test_each_snapshot_of_many_is_gathered_before_it_is_written(spark, scratch):
+    store = snapshots.FactStore(spark, scratch)
+    rows = spark.range(0, 240, 1, 8).select("id", F.concat(F.lit("s"), (F.col("id") % 3).cast("string")).alias("snapshot"))
+    assert store.write_many(rows, ["s0", "s1", "s2", "s3"]) == {"s0": 80, "s1": 80, "s2": 80, "s3": 0}
+    assert [len(glob.glob(f"{store.snapshot_path(name)}/*.parquet")) for name in ("s0", "s1", "s2")] == [1, 1, 1]
