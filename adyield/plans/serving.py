@@ -10,7 +10,8 @@ set by the calendar:
   if one of its days with data is the first since the scope's start, so it is enough to know, per
   channel, start and day, how many segments have their first day since that start.
 * Only the underperformer report needs each segment's totals in each scope, for the percentiles.
-  They are differences of running totals at the scopes' boundary days.
+  They are differences of running totals at the scopes' boundary days, taken where the totals of
+  those days are, so that no row per scope and segment is ever made.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from __future__ import annotations
 import datetime as dt
 from bisect import bisect_left
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.exact import exact_percentiles, rounded_ratio
+from adyield.functions.exact import units
 from adyield.functions.parsing import parse_iso_day
-from adyield.operators.cuts import THRESHOLDS
 from adyield.operators.scope import DEFAULT_END, DEFAULT_START, Scope
 from adyield.plans.dashboard import segment_days
 from adyield.plans.routes import SERVED, route
@@ -33,6 +35,9 @@ from adyield.sources.exports import write_report
 
 SCOPE_KEY = ["_s", "_e", "_all", "_ch"]
 
+# Running totals (segments x days) in one stretch of the calendar; a task holds two stretches, 24 bytes a total.
+STRETCH_TOTALS = 1 << 19
+
 
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """Each request with its status (404 unknown route, 500 bad bound, else 200) and scope."""
@@ -172,34 +177,84 @@ def segment_counts(scopes: DataFrame, cal: _Calendar) -> DataFrame:
     return pairs.join(seen, ["platform", "start", "_hi"]).groupBy(*SCOPE_KEY).agg(F.sum("segments").cast("bigint").alias("segments"))
 
 
+def _twice_median(values: np.ndarray) -> int:
+    middle = [(len(values) - 1) // 2, len(values) // 2]
+    return int(np.partition(values, middle)[middle].sum())
+
+
+def _roas_units(revenue: np.ndarray, spend: np.ndarray) -> np.ndarray:
+    """revenue / spend in ten-thousandths, rounded half away from zero; spend is never 0.
+
+    Both are whole cents below 2**53.  Long division, two digits at a time, keeps within 64 bits.
+    """
+    divisor = np.abs(spend)
+    quotient, rest = np.divmod(np.abs(revenue), divisor)
+    for _ in range(2):
+        digits, rest = np.divmod(rest * 100, divisor)
+        quotient = quotient * 100 + digits
+    quotient += 2 * rest >= divisor
+    return np.where((revenue < 0) != (spend < 0), -quotient, quotient)
+
+
+def _loose_cut(spend: np.ndarray, revenue: np.ndarray) -> int:
+    """How many segments spend the median or more and have a ROAS below the median."""
+    rated = spend != 0
+    if not rated.any():
+        return 0
+    roas = _roas_units(revenue[rated], spend[rated])
+    return int(np.count_nonzero((2 * spend[rated] >= _twice_median(spend)) & (2 * roas < _twice_median(roas))))
+
+
+def _loose_of_scopes(scopes: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+    """The loose cut's size for scopes (SCOPE_KEY, lo, hi) from the running totals of the days they use."""
+    loose = np.zeros(len(scopes), dtype=np.int64)
+    if len(totals):
+        days = np.unique(scopes[["lo", "hi"]].to_numpy())
+        number = totals.groupby(SEGMENT, dropna=False, sort=False).ngroup().to_numpy()
+        day, segment = np.concatenate(totals["day"].to_list()), np.repeat(number, totals["day"].str.len())
+        place = np.minimum(np.searchsorted(days, day), len(days) - 1)
+        used = days[place] == day
+        # Running totals by measure, day and segment; before its first day a segment has none.
+        table = np.zeros((3, len(days), number.max() + 1), dtype=np.int64)
+        for i, measure in enumerate(["rows", "spend", "revenue"]):
+            table[i, place[used], segment[used]] = np.concatenate(totals[measure].to_list())[used]
+        channel = np.empty(table.shape[2], dtype=object)
+        channel[number] = totals["platform"].to_numpy()
+        lo, hi = (np.searchsorted(days, scopes[c].to_numpy()) for c in ("lo", "hi"))
+        for (every, name), rows in scopes.groupby(["_all", "_ch"]).indices.items():
+            part = table if every else table[:, :, channel == name]
+            for i in rows:
+                present, spend, revenue = part[:, hi[i]] - part[:, lo[i]]
+                loose[i] = _loose_cut(spend[present > 0], revenue[present > 0])
+    return scopes[SCOPE_KEY].assign(loose=loose)
+
+
 def loose_counts(scopes: DataFrame, cal: _Calendar) -> DataFrame:
     """Per scope: the size of the loose underperformer cut.
 
-    Each scope marks its two boundary days per channel, +1 at its last day and -1 at the day before
-    its first.  Joining the marks to the segments' running totals on (channel, day) and summing
-    sign x total per (scope, segment) gives each segment's totals in the scope.
+    A segment's totals in a scope are its running totals at the scope's last day minus those at the
+    day before its first.  Scopes whose two days lie in the same two stretches of the calendar are
+    answered together, so the running totals are sent once per pair of stretches, not once per scope.
     """
-    marks = _channel_pairs(scopes, cal).select(
-        *SCOPE_KEY, "platform",
-        F.explode(F.array(
-            F.struct(F.col("_hi").alias("day"), F.lit(1).alias("sign")),
-            F.struct(F.col("_lo").alias("day"), F.lit(-1).alias("sign")),
-        )).alias("m"),
-    ).select(*SCOPE_KEY, "platform", "m.day", "m.sign")
+    number = lambda day: F.date_diff(day, cal.d0) + 1
+    bounds = _clamped(scopes, cal).select(*SCOPE_KEY, "_lo", "_hi")
     # The distinct boundary days in use: at most one per calendar day.
-    days = sorted(r["day"] for r in marks.select("day").distinct().collect())
+    days = sorted(r["day"] for r in bounds.select(F.explode(F.array("_lo", "_hi")).alias("day")).distinct().collect())
     if not days:
         return scopes.select(*SCOPE_KEY, F.lit(0).cast("bigint").alias("loose"))
-    signed = lambda c: F.sum(F.col("sign") * F.col(c))
-    per = cal.segments_at(days).join(marks, ["platform", "day"]).groupBy(*SCOPE_KEY, *SEGMENT).agg(
-        signed("rows").alias("rows"),
-        signed("spend").cast(SPEND_SUM).alias("total_spend"),
-        signed("revenue").cast(REVENUE_SUM).alias("total_revenue"),
+    segments = cal.fact.agg(F.approx_count_distinct(F.xxhash64(*SEGMENT))).first()[0]
+    stretch = lambda day: F.floor(day / max(1, STRETCH_TOTALS // max(1, segments))).cast("int")
+    bounds = bounds.select(*SCOPE_KEY, number(F.col("_lo")).alias("lo"), number(F.col("_hi")).alias("hi"))
+    bounds = bounds.withColumns({"from": stretch(F.col("lo")), "to": stretch(F.col("hi"))})
+    totals = cal.segments_at(days).select(
+        *SEGMENT, number(F.col("day")).alias("day"), "rows", *(units(F.col(m), 2).cast("bigint").alias(m) for m in ("spend", "revenue"))
+    )
+    totals = totals.groupBy(*SEGMENT, stretch(F.col("day")).alias("stretch")).agg(F.collect_list(F.struct("day", "rows", "spend", "revenue")).alias("t"))
+    wanted = bounds.select(F.col("from").alias("first"), F.col("to").alias("last"), F.explode(F.array("from", "to")).alias("stretch")).distinct()
+    totals = totals.join(wanted, "stretch").select("first", "last", *SEGMENT, *(F.col(f"t.{c}").alias(c) for c in ("day", "rows", "spend", "revenue")))
+    return bounds.groupBy("from", "to").cogroup(totals.groupBy("first", "last")).applyInPandas(
+        _loose_of_scopes, "_s date, _e date, _all boolean, _ch string, loose bigint"
     )
-    present = per.filter(F.col("rows") > 0).withColumn("roas", rounded_ratio(F.col("total_revenue"), F.col("total_spend"), 4))
-    medians = exact_percentiles(present, {"_ms": THRESHOLDS["median_spend"], "_mr": THRESHOLDS["median_roas"]}, SCOPE_KEY)
-    loose = (F.col("total_spend") >= F.col("_ms")) & (F.col("roas") < F.col("_mr"))
-    return present.join(medians, SCOPE_KEY).groupBy(*SCOPE_KEY).agg(F.count_if(loose).cast("bigint").alias("loose"))
 
 
 def serve_report_requests(requests: DataFrame, fact: DataFrame) -> DataFrame:

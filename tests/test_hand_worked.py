@@ -2,9 +2,11 @@
 
 import datetime as dt
 import random
+import re
 from decimal import ROUND_HALF_UP, Decimal
 from statistics import median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,3 +164,23 @@ def test_jobs_of_a_batch_do_not_grow_with_its_uploads(spark, scratch):
         handle(landing, 0)
         assert len(arrivals.FactStore(spark, root).commits()) == count
     assert 0 < started[1] <= started[0]
+
+
+def test_underperformer_counts_shuffle_no_row_per_scope_and_segment(spark, fact, capsys):
+    cal = serving._Calendar(fact)
+    scopes = spark.createDataFrame([(day("2024-01-01"), day("2024-02-10"), True, "")], "_s date, _e date, _all boolean, _ch string")
+    serving.loose_counts(scopes, cal).explain()
+    shuffles = re.findall(r"hashpartitioning\((.*)", capsys.readouterr().out)
+    assert shuffles and not any("_s#" in keys and "country#" in keys for keys in shuffles)
+
+
+def test_loose_cut_is_exact_in_whole_cents():
+    """Sums near the largest that are supported, halves that round away from zero, and segments without spend."""
+    spend = np.array([2**53 - 1, 2**53 - 3, 20000, 20000, 0, 3])
+    revenue = np.array([2**53 - 2, 1, 1, -1, 5, 2])
+    rated = spend != 0
+    exact = [(D(int(r)) / D(int(s))).quantize(D("0.0001"), ROUND_HALF_UP) for r, s in zip(revenue[rated], spend[rated])]
+    assert [D(int(u)).scaleb(-4) for u in serving._roas_units(revenue[rated], spend[rated])] == exact
+    assert exact[2:4] == [D("0.0001"), D("-0.0001")]
+    assert serving._loose_cut(spend, revenue) == sum(s >= 20000 and r < median(exact) for s, r in zip(spend[rated], exact))
+    assert serving._loose_cut(np.array([0, 0]), np.array([1, 2])) == 0
