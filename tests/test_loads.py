@@ -105,6 +105,15 @@ def test_read_csv_by_header_name(spark, scratch):
     assert got[2].industry == 'Real Estate, "Prime"' and got[2].roas == "4.0" and got[2].platform == "Google Ads"
 
 
+def test_read_csv_finds_columns_once_per_upload(spark, scratch):
+    os.makedirs(f"{scratch}/uploads/file_id=1")
+    write_csv(f"{scratch}/uploads/file_id=1/a.csv", CSV_HEADER, [["1"] * 14])
+    uploads = spark.createDataFrame([(1, CSV_HEADER)], "file_id bigint, header array<string>")
+    plan = csv_files.read_ads_csv(spark, f"{scratch}/uploads", uploads)._jdf.queryExecution().optimizedPlan().toString()
+    per_line, below_join = plan.split("Join Inner")
+    assert "array_position" not in per_line and "array_position" in below_join
+
+
 def test_export_fact_json_round_trip(spark, scratch):
     fact = fact_rows(spark, EDGE_ROWS)
     back = exports.export_fact_json(spark, fact, os.path.join(scratch, "extract"))
