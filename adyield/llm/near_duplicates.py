@@ -158,6 +158,10 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
         named = groups.select(F.col("node").alias(column), F.col("component").alias("_component"))
         return rows.join(named, column, "left").withColumn(f"{column}_group", F.coalesce("_component", column)).drop("_component")
 
+    def linked(groups: DataFrame) -> DataFrame:
+        """One link per document of the groups found so far, which later links only have to extend."""
+        return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
     members = known.select("doc_id", F.explode("bands").alias("band"))
     bands = members.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
     members = cut_lineage(members.join(bands, "band").select("band", "low", "high", "doc_id"))
@@ -167,8 +171,8 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
     links = similar(members.where("low != doc_id").groupBy("doc_id").agg(F.min("low").alias("a")).select("a", F.col("doc_id").alias("b")))
     groups = connected_components(links)
     apart = with_groups(with_groups(members, groups, "doc_id"), groups, "high").where("doc_id_group != high_group")
-    links = links.unionByName(similar(apart.groupBy("doc_id").agg(F.max("high").alias("b")).select(F.col("doc_id").alias("a"), "b")))
-    groups = connected_components(links)
+    links = similar(apart.groupBy("doc_id").agg(F.max("high").alias("b")).select(F.col("doc_id").alias("a"), "b"))
+    groups = connected_components(linked(groups).unionByName(links))
 
     # Then only members of one band in different groups are left to compare.
     grouped = with_groups(with_groups(members, groups, "doc_id"), groups, "low").select(
@@ -190,8 +194,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
         chosen = pairs.select("a", "b") if every_pair else pairs.groupBy("a").agg(F.min(F.struct("bits", "b")).alias("_nearest")).select("a", "_nearest.b")
         more = _confirmed(chosen, docs, words_per_shingle, percent)
         if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = connected_components(links)
+            groups = connected_components(linked(groups).unionByName(more))
             pairs = cut_lineage(with_groups(with_groups(pairs, groups, "a"), groups, "b").where("a_group != b_group").select("a", "b", "bits"))
 
     component = with_groups(classes, groups, "first").select("set_key", F.col("first_group").alias("component"))

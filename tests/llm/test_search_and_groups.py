@@ -38,6 +38,17 @@ def test_components_equal_a_plain_search(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_need_few_stages(spark):
+    """Every round runs over few rows at its end, so its stages decide how long it takes."""
+    links = spark.createDataFrame([(1, i) for i in range(2, 40)], "a long, b long")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("components", "")
+    connected_components(links)
+    stages = {s for job in tracker.getJobIdsForGroup("components") for s in tracker.getJobInfo(job).stageIds}
+    spark.sparkContext.setJobGroup("others", "")
+    assert len(stages) <= 30
+
+
 def test_near_duplicates_equal_brute_force(spark):
     """Made-up families of copies with growing numbers of changed words, and odd rows."""
     rng = random.Random(3)
